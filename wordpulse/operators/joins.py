@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count shipped to every task as a broadcast side.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark `df` for broadcast when it has at most `max_rows` rows.
+
+    The count runs as its own small job. Beyond the bound the frame is
+    returned unchanged and joins shuffle both sides, with adaptive execution
+    splitting any skewed partition.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
