@@ -16,6 +16,7 @@ from wordpulse.operators import aggregates as agg
 from wordpulse.operators.records import record_lines, record_words
 from wordpulse.operators.topk import as_ranked_list, rank_top_k, top_k_global
 from wordpulse.operators.windows import hour_start, window_start
+from wordpulse.session import run_dir
 from wordpulse.sources.tables import read_table
 
 TOPIC = "chat-lines"
@@ -78,9 +79,28 @@ def length_stats_hourly_frame(spark: SparkSession, root: str) -> DataFrame:
     return per_hour.filter(F.col("word_count") > 0)
 
 
-def length_stats_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Overall mean word length merged from the hourly (sum, count) summaries."""
-    return agg.merge_length_stats(length_stats_hourly_frame(spark, root))
+def length_stats_hourly(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the hourly length summary table and return it as written.
+
+    Later runs merge it with their own summaries through `length_stats_merge`.
+    """
+    target = output or f"{run_dir(spark, 'length_stats_hourly')}/hourly"
+    length_stats_hourly_frame(spark, root).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def length_stats_merge(spark: SparkSession, root: str, summaries: list[str] | None = None) -> DataFrame:
+    """Overall mean word length merged from hourly (sum, count) summaries.
+
+    Without `summaries` the hourly summary of the topic is computed here;
+    otherwise the summary tables at those paths (from any number of runs,
+    shards or periods) are merged.
+    """
+    if summaries:
+        stats = spark.read.parquet(*summaries)
+    else:
+        stats = length_stats_hourly_frame(spark, root)
+    return agg.merge_length_stats(stats)
 
 
 def longest_word(spark: SparkSession, root: str) -> DataFrame:
@@ -197,3 +217,134 @@ def word_length_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences and distinct words per word length over the whole topic."""
     hist = agg.length_histogram(record_words(_records(spark, root), TOPIC))
     return hist.select(F.col("length").cast("int"), "occurrences", "distinct_words")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the input tables (registered as views under their
+# names) that state what the queries above return. DuckDB cannot repair
+# ill-formed UTF-8, but words are ASCII runs: its blob-to-text cast spells
+# every non-ASCII byte and the backslash as a \xNN escape, so blanking those
+# escapes leaves exactly the word characters of the repaired text.
+
+CHAT_WORDS_CTE = r"""
+recs AS (
+  SELECT DISTINCT "partition", "offset", key, value, "timestamp" AS ts
+  FROM topic_records WHERE topic = 'chat-lines'),
+lines AS (
+  SELECT "partition", "offset", ts,
+         coalesce(regexp_replace(key::VARCHAR, '\\x[0-9A-F]{2}', ' ', 'g'), '') || ' ' ||
+         coalesce(regexp_replace(value::VARCHAR, '\\x[0-9A-F]{2}', ' ', 'g'), '') AS line
+  FROM recs),
+words AS (
+  SELECT "partition", "offset", ts, unnest(regexp_extract_all(line, '[A-Za-z0-9_]+')) AS word FROM lines),
+windowed AS (
+  SELECT to_timestamp(floor(epoch(ts) / 5) * 5) AS window_start, word FROM words)
+"""
+
+VALUE_WORDS_CTE = r"""
+vrecs AS (
+  SELECT DISTINCT "partition", "offset", key, value, "timestamp" AS ts
+  FROM topic_records WHERE topic = 'chat-lines'),
+vlines AS (
+  SELECT ts, decode(key) AS key, coalesce(regexp_replace(value::VARCHAR, '\\x[0-9A-F]{2}', ' ', 'g'), '') AS line
+  FROM vrecs),
+vwords AS (
+  SELECT ts, key, unnest(regexp_extract_all(line, '[A-Za-z0-9_]+')) AS word FROM vlines)
+"""
+
+WORD_COUNT_SQL = f"WITH {CHAT_WORDS_CTE} SELECT word, count(*) AS count FROM words GROUP BY word"
+
+WORD_COUNT_PER_WINDOW_SQL = f"""WITH {CHAT_WORDS_CTE}
+SELECT window_start, window_start + INTERVAL 5 SECOND AS window_end, word, count(*) AS count
+FROM windowed GROUP BY ALL"""
+
+AVG_WORD_LENGTH_SQL = f"WITH {CHAT_WORDS_CTE} SELECT coalesce(avg(length(word)), 'NaN'::DOUBLE) AS avg_length FROM words"
+
+AVG_WORD_LENGTH_NO_DEFAULT_SQL = f"""WITH {CHAT_WORDS_CTE}
+SELECT avg(length(word)) AS avg_length FROM words HAVING count(*) > 0"""
+
+LENGTH_STATS_HOURLY_SQL = f"""WITH {CHAT_WORDS_CTE}
+SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour_start,
+       sum(length(word))::BIGINT AS sum_length, count(*) AS word_count
+FROM words GROUP BY ALL"""
+
+LENGTH_STATS_MERGE_SQL = f"""WITH {CHAT_WORDS_CTE}
+SELECT coalesce(sum(length(word)), 0)::BIGINT AS sum_length, count(*)::BIGINT AS word_count,
+       CASE WHEN count(*) > 0 THEN sum(length(word)) / count(*) ELSE 'NaN'::DOUBLE END AS avg_length
+FROM words"""
+
+LONGEST_WORD_SQL = f"""WITH {CHAT_WORDS_CTE}
+SELECT word, length(word)::INT AS length FROM words ORDER BY length(word) DESC, word LIMIT 1"""
+
+LONGEST_WORD_PER_WINDOW_SQL = f"""WITH {CHAT_WORDS_CTE}
+SELECT window_start, word, length(word)::INT AS length FROM windowed
+QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY length(word) DESC, word) = 1"""
+
+AVG_WORD_LENGTH_PER_WINDOW_SQL = f"""WITH {CHAT_WORDS_CTE}
+SELECT window_start, count(*) AS word_count, avg(length(word)) AS avg_length FROM windowed GROUP BY ALL"""
+
+TOP_K_WORDS_PER_WINDOW_SQL = f"""WITH {CHAT_WORDS_CTE},
+counts AS (SELECT window_start, word, count(*) AS count FROM windowed GROUP BY ALL)
+SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word)::INT AS rank, word, count
+FROM counts QUALIFY rank <= 5"""
+
+TOP_K_LIST_SQL = f"""WITH ranked AS ({TOP_K_WORDS_PER_WINDOW_SQL})
+SELECT window_start, list({{'word': word, 'count': count}} ORDER BY rank) AS top_words FROM ranked GROUP BY window_start"""
+
+TOP_K_WORDS_HOURLY_SQL = f"""WITH {CHAT_WORDS_CTE},
+counts AS (SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS window_start, word, count(*) AS count FROM words GROUP BY ALL)
+SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word)::INT AS rank, word, count
+FROM counts QUALIFY rank <= 10"""
+
+TOP_K_WORDS_OVERALL_SQL = f"""WITH {CHAT_WORDS_CTE},
+counts AS (SELECT word, count(*) AS count FROM words GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY count DESC, word)::INT AS rank, word, count FROM counts QUALIFY rank <= 5"""
+
+TOP_K_WORDS_VALUES_ONLY_SQL = f"""WITH {VALUE_WORDS_CTE},
+counts AS (SELECT to_timestamp(floor(epoch(ts) / 5) * 5) AS window_start, word, count(*) AS count FROM vwords GROUP BY ALL)
+SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word)::INT AS rank, word, count
+FROM counts QUALIFY rank <= 5"""
+
+TOP_K_WORDS_PER_KEY_SQL = f"""WITH {VALUE_WORDS_CTE},
+counts AS (SELECT key, word, count(*) AS count FROM vwords GROUP BY ALL)
+SELECT key, row_number() OVER (PARTITION BY key ORDER BY count DESC, word)::INT AS rank, word, count
+FROM counts QUALIFY rank <= 5"""
+
+WORD_STATS_PER_KEY_SQL = f"""WITH {VALUE_WORDS_CTE}
+SELECT key, count(*) AS records,
+       sum(len(regexp_extract_all(line, '[A-Za-z0-9_]+')))::BIGINT AS words,
+       CASE WHEN sum(len(regexp_extract_all(line, '[A-Za-z0-9_]+'))) > 0
+            THEN sum(length(regexp_replace(line, '[^A-Za-z0-9_]', '', 'g')))
+                 / sum(len(regexp_extract_all(line, '[A-Za-z0-9_]+'))) END AS avg_length
+FROM vlines GROUP BY key"""
+
+WORD_STATS_PER_TOPIC_SQL = r"""WITH recs AS (
+  SELECT DISTINCT topic, "partition", "offset", key, value FROM topic_records),
+lines AS (
+  SELECT topic, coalesce(regexp_replace(key::VARCHAR, '\\x[0-9A-F]{2}', ' ', 'g'), '') || ' ' ||
+                coalesce(regexp_replace(value::VARCHAR, '\\x[0-9A-F]{2}', ' ', 'g'), '') AS line FROM recs),
+words AS (SELECT topic, unnest(regexp_extract_all(line, '[A-Za-z0-9_]+')) AS word FROM lines),
+per_topic AS (SELECT topic, count(*) AS records FROM lines GROUP BY topic),
+stats AS (
+  SELECT topic, count(*) AS words, count(DISTINCT word) AS distinct_words, sum(length(word)) AS sum_length
+  FROM words GROUP BY topic),
+longest AS (
+  SELECT topic, word AS longest_word FROM words
+  QUALIFY row_number() OVER (PARTITION BY topic ORDER BY length(word) DESC, word) = 1)
+SELECT p.topic, p.records, coalesce(s.words, 0)::BIGINT AS words, coalesce(s.distinct_words, 0)::BIGINT AS distinct_words,
+       CASE WHEN coalesce(s.words, 0) > 0 THEN s.sum_length / s.words ELSE 'NaN'::DOUBLE END AS avg_length,
+       l.longest_word
+FROM per_topic p LEFT JOIN stats s USING (topic) LEFT JOIN longest l USING (topic)"""
+
+WINDOW_ACTIVITY_SQL = f"""WITH {CHAT_WORDS_CTE},
+traffic AS (
+  SELECT to_timestamp(floor(epoch(ts) / 5) * 5) AS window_start, count(*) AS records,
+         sum(len(regexp_extract_all(line, '[A-Za-z0-9_]+')))::BIGINT AS words
+  FROM lines GROUP BY ALL),
+vocab AS (SELECT window_start, count(DISTINCT word) AS distinct_words FROM windowed GROUP BY ALL)
+SELECT t.window_start, t.records, t.words, coalesce(v.distinct_words, 0)::BIGINT AS distinct_words
+FROM traffic t LEFT JOIN vocab v USING (window_start)"""
+
+WORD_LENGTH_HISTOGRAM_SQL = f"""WITH {CHAT_WORDS_CTE}
+SELECT length(word)::INT AS length, count(*) AS occurrences, count(DISTINCT word) AS distinct_words
+FROM words GROUP BY ALL"""

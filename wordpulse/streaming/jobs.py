@@ -112,6 +112,34 @@ def top_k_words_job(
     return top_k_words_query(timed_words(lines), sink, checkpoint, k, seconds, available_now, processing_time)
 
 
+def window_counts_job(
+    records: DataFrame,
+    sink: TopicSink,
+    checkpoint: str,
+    seconds: int = 5,
+    topic: str | None = None,
+    watermark_delay: str = "0 seconds",
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Publish each window's word counts once, when the watermark passes its end.
+
+    Records arriving after their window closed are dropped (find them with
+    `plans.records.late_by_arrival`).
+    """
+    recs = timed_records(records, topic, "event", watermark_delay)
+    counts = windowed_counts(timed_words(timed_lines(recs)), seconds)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count"
+        )
+        sink.publish(rows.select("*", text_to_bytes("word").alias("key"), long_to_bytes("count").alias("value")), batch_id)
+
+    writer = counts.writeStream.outputMode("append").foreachBatch(publish)
+    return _start(writer, checkpoint, available_now, processing_time)
+
+
 # ------------------------------------------------------------- running results
 
 
