@@ -94,3 +94,39 @@ def unconsumed(records: DataFrame, commits: DataFrame, group: str, topic: str) -
 def unconsumed_records(spark: SparkSession, root: str, group: str = "wordmax", topic: str = "chat-lines") -> DataFrame:
     """The records `group` reads when it restarts."""
     return unconsumed(read_table(spark, root, "topic_records"), read_table(spark, root, "offset_commits"), group, topic)
+
+
+# ------------------------------------------------------------ reference SQL
+
+LATEST_COMMIT_CTE = """
+pos AS (
+  SELECT group_id, topic, "partition", next_offset, committed_at FROM offset_commits
+  QUALIFY row_number() OVER (PARTITION BY group_id, topic, "partition" ORDER BY committed_at DESC, next_offset DESC) = 1)
+"""
+
+CONSUMER_POSITIONS_SQL = f"WITH {LATEST_COMMIT_CTE} SELECT * FROM pos"
+
+CONSUMER_LAG_SQL = f"""WITH {LATEST_COMMIT_CTE},
+ids AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM ids GROUP BY ALL),
+pending AS (
+  SELECT p.group_id, p.topic, p."partition", count(*) AS lag
+  FROM pos p JOIN ids i ON i.topic = p.topic AND i."partition" = p."partition" AND i."offset" >= p.next_offset
+  GROUP BY ALL)
+SELECT p.group_id, p.topic, p."partition", p.next_offset, e.end_offset, coalesce(q.lag, 0)::BIGINT AS lag
+FROM pos p LEFT JOIN ends e USING (topic, "partition") LEFT JOIN pending q USING (group_id, topic, "partition")"""
+
+COMMIT_REWINDS_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, "partition", next_offset, committed_at FROM offset_commits),
+m AS (
+  SELECT c.*, (SELECT max(e.next_offset) FROM c e
+               WHERE e.group_id = c.group_id AND e.topic = c.topic AND e."partition" = c."partition"
+                 AND e.committed_at < c.committed_at) AS prior_max_offset
+  FROM c)
+SELECT * FROM m WHERE next_offset < prior_max_offset"""
+
+UNCONSUMED_RECORD_IDS_SQL = f"""WITH {LATEST_COMMIT_CTE},
+r AS (SELECT DISTINCT "partition", "offset", "timestamp" AS ts FROM topic_records WHERE topic = 'chat-lines'),
+g AS (SELECT "partition", next_offset FROM pos WHERE group_id = 'wordmax' AND topic = 'chat-lines')
+SELECT r."partition", r."offset", r.ts FROM r LEFT JOIN g USING ("partition")
+WHERE g.next_offset IS NULL OR r."offset" >= g.next_offset"""

@@ -88,3 +88,38 @@ def file_word_stats(files: DataFrame) -> DataFrame:
 def file_word_stats_job(spark: SparkSession, root: str) -> DataFrame:
     """Word statistics over all text files of the landing folder."""
     return file_word_stats(read_table(spark, root, "landed_files"))
+
+
+# ------------------------------------------------------------ reference SQL
+
+DATA_FILES_CTE = r"""
+f AS (
+  SELECT path, modificationTime, content FROM landed_files
+  WHERE NOT starts_with(regexp_extract(path, '[^/]*$'), '_') AND NOT starts_with(regexp_extract(path, '[^/]*$'), '.'))
+"""
+
+FILE_WORD_STATS_SQL = rf"""WITH {DATA_FILES_CTE},
+w AS (SELECT unnest(regexp_extract_all(regexp_replace(content::VARCHAR, '\\x[0-9A-F]{{2}}', ' ', 'g'), '[A-Za-z0-9_]+')) AS word FROM f)
+SELECT count(*)::BIGINT AS word_count, coalesce(sum(length(word)), 0)::BIGINT AS sum_length,
+       CASE WHEN count(*) > 0 THEN sum(length(word)) / count(*) ELSE 'NaN'::DOUBLE END AS avg_length,
+       (SELECT word FROM w ORDER BY length(word) DESC, word LIMIT 1) AS longest_word
+FROM w"""
+
+LANDED_FILE_AUDIT_SQL = rf"""WITH {DATA_FILES_CTE},
+t AS (SELECT path, content, regexp_replace(content::VARCHAR, '\\x0D\\x0A', chr(1), 'g') AS s FROM f),
+c AS (
+  SELECT path, content,
+         length(s) - length(replace(s, chr(1), '')) AS crlf,
+         (length(s) - length(replace(s, '\x0D', ''))) // 4 AS cr,
+         (length(s) - length(replace(s, '\x0A', ''))) // 4 AS lf
+  FROM t)
+SELECT path, octet_length(content)::BIGINT AS bytes,
+       (crlf + cr + lf + CASE WHEN octet_length(content) > 0
+                              AND NOT (content::VARCHAR LIKE '%\x0A' OR content::VARCHAR LIKE '%\x0D') THEN 1 ELSE 0 END)::BIGINT AS lines,
+       starts_with(hex(content), 'EFBBBF') AS has_bom,
+       try(decode(content)) IS NOT NULL AS valid_utf8,
+       CASE WHEN (crlf > 0)::INT + (cr > 0)::INT + (lf > 0)::INT = 0 THEN 'none'
+            WHEN (crlf > 0)::INT + (cr > 0)::INT + (lf > 0)::INT > 1 THEN 'mixed'
+            WHEN crlf > 0 THEN 'CRLF' WHEN cr > 0 THEN 'CR' ELSE 'LF' END AS line_end,
+       content::VARCHAR LIKE '%\x0A' OR content::VARCHAR LIKE '%\x0D' AS final_line_end
+FROM c"""

@@ -75,3 +75,19 @@ def roundtrip_word_count(outbox: DataFrame, topic: str = "seed-lines") -> DataFr
 def outbox_roundtrip_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Word counts of the producer topic's outbox rows, keys included."""
     return roundtrip_word_count(read_table(spark, root, "outbox"))
+
+
+# ------------------------------------------------------------ reference SQL
+
+OUTBOX_PUBLISH_SQL = """
+SELECT topic, CASE WHEN key IS NOT NULL THEN from_hex(lpad(hex(key), 16, '0')) END AS key,
+       encode(value) AS value, batch_id, queued_at
+FROM (SELECT DISTINCT batch_id, key, value, topic, queued_at FROM outbox) WHERE topic IS NOT NULL"""
+
+OUTBOX_ROUNDTRIP_WORD_COUNT_SQL = r"""
+WITH r AS (SELECT DISTINCT batch_id, key, value, topic, queued_at FROM outbox WHERE topic = 'seed-lines'),
+l AS (
+  SELECT coalesce(regexp_replace(from_hex(lpad(hex(key), 16, '0'))::VARCHAR, '\\x[0-9A-F]{2}', ' ', 'g'), '')
+         || ' ' || coalesce(value, '') AS line FROM r),
+w AS (SELECT unnest(regexp_extract_all(line, '[A-Za-z0-9_]+')) AS word FROM l)
+SELECT word, count(*) AS count FROM w GROUP BY word"""

@@ -162,3 +162,50 @@ def late_records(spark: SparkSession, root: str, output: str | None = None) -> D
     target = output or f"{run_dir(spark, 'late_records')}/late"
     late_by_arrival(_records(spark, root)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the input tables; see plans.words for the escape
+# rule that recovers word characters from undecodable bytes.
+
+TOPIC_REDELIVERIES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies FROM topic_records GROUP BY ALL HAVING count(*) >= 2"""
+
+RECORD_QUALITY_REPORT_SQL = r"""
+WITH d AS (
+  SELECT topic, "partition", "offset", key, value, "timestamp" AS ts, count(*) AS copies
+  FROM topic_records GROUP BY ALL)
+SELECT topic, sum(copies)::BIGINT AS rows, count(*) AS records,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE octet_length(key) = 0) AS empty_keys,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE octet_length(value) = 0) AS empty_values,
+       count(*) FILTER (WHERE key IS NOT NULL AND try(decode(key)) IS NULL) AS invalid_keys,
+       count(*) FILTER (WHERE value IS NOT NULL AND try(decode(value)) IS NULL) AS invalid_values,
+       count(*) FILTER (WHERE NOT regexp_matches(
+           coalesce(regexp_replace(key::VARCHAR, '\\x[0-9A-F]{2}', ' ', 'g'), '') || ' ' ||
+           coalesce(regexp_replace(value::VARCHAR, '\\x[0-9A-F]{2}', ' ', 'g'), ''), '[A-Za-z0-9_]')) AS wordless,
+       min(ts) AS min_ts, max(ts) AS max_ts
+FROM d GROUP BY topic"""
+
+MALFORMED_RECORD_QUARANTINE_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM topic_records),
+v AS (
+  SELECT *, key IS NULL OR try(decode(key)) IS NOT NULL AS key_valid,
+         value IS NULL OR try(decode(value)) IS NOT NULL AS value_valid FROM d)
+SELECT topic, "partition", "offset", key_valid, value_valid, key, value FROM v WHERE NOT (key_valid AND value_valid)"""
+
+LATE_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp" AS ts FROM topic_records WHERE topic = 'chat-lines'),
+m AS (
+  SELECT "partition", "offset", ts, to_timestamp(floor(epoch(ts) / 5) * 5) AS window_start,
+         max(ts) OVER (PARTITION BY "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
+  FROM r)
+SELECT * FROM m WHERE watermark >= window_start + INTERVAL 5 SECOND"""
+
+SEED_RECORDS_KEYS_SQL = """
+SELECT DISTINCT "partition", "offset",
+       CASE WHEN octet_length(key) = 8 THEN (('0x' || hex(key))::UBIGINT::HUGEINT
+            - CASE WHEN hex(key) >= '8' THEN 18446744073709551616 ELSE 0 END)::BIGINT END AS key_long,
+       key IS NULL OR octet_length(key) = 8 AS key_ok
+FROM topic_records WHERE topic = 'seed-lines'"""

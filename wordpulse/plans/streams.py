@@ -18,6 +18,7 @@ from wordpulse.operators import aggregates as agg
 from wordpulse.operators.records import record_words
 from wordpulse.operators.topk import rank_top_k
 from wordpulse.operators.windows import window_start
+from wordpulse.plans import consumers, words
 from wordpulse.plans.consumers import unconsumed
 from wordpulse.session import run_dir
 from wordpulse.sources.tables import read_table, stream_table
@@ -180,3 +181,39 @@ def top_k_words_processing_time(spark: SparkSession, root: str, seconds: int = 5
     except AnalysisException:
         return spark.createDataFrame([], "window_start timestamp, rank int, word string, count bigint")
     return published.select("window_start", "rank", "word", "count")
+
+
+# ------------------------------------------------------------ reference SQL
+# Final results of the jobs over the whole table; see plans.words.
+
+LONGEST_WORD_JOB_SQL = f"""WITH {words.CHAT_WORDS_CTE}
+SELECT ''::BLOB AS key, encode(word) AS value, word, length(word)::INT AS length
+FROM words ORDER BY length(word) DESC, word LIMIT 1"""
+
+AVG_WORD_LENGTH_JOB_SQL = f"""WITH {words.CHAT_WORDS_CTE},
+s AS (SELECT coalesce(sum(length(word)), 0)::BIGINT AS sum_length, count(*)::BIGINT AS word_count FROM words),
+a AS (SELECT *, CASE WHEN word_count > 0 THEN sum_length / word_count ELSE 'NaN'::DOUBLE END AS avg_length FROM s)
+SELECT ''::BLOB AS key, from_hex(lpad(hex(avg_length::BIT::BIGINT), 16, '0')) AS value, avg_length, word_count, sum_length
+FROM a"""
+
+AVG_WORD_LENGTH_WITHOUT_DEFAULTS_JOB_SQL = f"""WITH {words.CHAT_WORDS_CTE},
+a AS (SELECT count(*)::BIGINT AS word_count, avg(length(word)) AS avg_length FROM words HAVING count(*) > 0)
+SELECT ''::BLOB AS key, from_hex(lpad(hex(avg_length::BIT::BIGINT), 16, '0')) AS value, avg_length, word_count FROM a"""
+
+RUNNING_WORD_COUNT_TABLE_SQL = words.WORD_COUNT_SQL
+
+TOP_K_WORDS_RESUME_JOB_SQL = f"""WITH {consumers.LATEST_COMMIT_CTE},
+g AS (SELECT "partition", next_offset FROM pos WHERE group_id = 'wordtop-5s' AND topic = 'chat-lines'),
+r AS (
+  SELECT DISTINCT "partition", "offset", key, value, "timestamp" AS ts
+  FROM topic_records LEFT JOIN g USING ("partition")
+  WHERE topic = 'chat-lines' AND (g.next_offset IS NULL OR "offset" >= g.next_offset)),
+w AS (
+  SELECT to_timestamp(floor(epoch(ts) / 5) * 5) AS window_start,
+         unnest(regexp_extract_all(
+           coalesce(regexp_replace(key::VARCHAR, '\\\\x[0-9A-F]{{2}}', ' ', 'g'), '') || ' ' ||
+           coalesce(regexp_replace(value::VARCHAR, '\\\\x[0-9A-F]{{2}}', ' ', 'g'), ''), '[A-Za-z0-9_]+')) AS word
+  FROM r),
+counts AS (SELECT window_start, word, count(*) AS count FROM w GROUP BY ALL)
+SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word)::INT AS rank, word, count
+FROM counts QUALIFY rank <= 5"""

@@ -24,7 +24,13 @@ from wordpulse.sources.topics import TopicSink
 from wordpulse.streaming.tables import insert_new, table_exists, upsert
 from wordpulse.streaming.words import timed_lines, timed_records, timed_words
 
-EMPTY_KEY = F.encode(F.lit(""), "UTF-8")
+
+
+def empty_key():
+    """Zero bytes: the key running results are published under (never null)."""
+    return F.encode(F.lit(""), "UTF-8")
+
+
 # Batch id under which a bounded run publishes its closing default value.
 FINAL_BATCH_ID = -1
 
@@ -173,7 +179,7 @@ def longest_word_job(
 
     def shape(batch: DataFrame) -> DataFrame:
         return batch.select(
-            EMPTY_KEY.alias("key"),
+            empty_key().alias("key"),
             text_to_bytes("best.word").alias("value"),
             F.col("best.word").alias("word"),
             (-F.col("best.neg_length")).cast("int").alias("length"),
@@ -222,7 +228,7 @@ def avg_word_length_job(
     def shape(batch: DataFrame) -> DataFrame:
         avg = mean_length("sum_length", "word_count")
         return batch.select(
-            EMPTY_KEY.alias("key"),
+            empty_key().alias("key"),
             double_to_bytes(avg).alias("value"),
             avg.alias("avg_length"),
             "word_count",
@@ -240,7 +246,7 @@ def finish_avg_word_length(spark: SparkSession, sink: TopicSink, checkpoint: str
     if without_defaults or table_exists(spark, f"{checkpoint.rstrip('/')}/published"):
         return
     default = spark.range(1).select(
-        EMPTY_KEY.alias("key"),
+        empty_key().alias("key"),
         double_to_bytes(F.lit(float("nan"))).alias("value"),
         F.lit(float("nan")).alias("avg_length"),
         F.lit(0).cast("long").alias("word_count"),
