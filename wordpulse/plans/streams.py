@@ -34,6 +34,14 @@ def _await(query) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+def _stop_between_batches(query, timeout_s: float = 60.0) -> None:
+    """Stop a query while no micro-batch is running, so no publish is cut short."""
+    deadline = time.time() + timeout_s
+    while query.isActive and query.status.get("isTriggerActive") and time.time() < deadline:
+        time.sleep(0.1)
+    query.stop()
+
+
 def latest_published(published: DataFrame) -> DataFrame:
     """The rows of the latest micro-batch a running job published.
 
@@ -175,7 +183,7 @@ def top_k_words_processing_time(spark: SparkSession, root: str, seconds: int = 5
                 break
             time.sleep(0.5)
     finally:
-        query.stop()
+        _stop_between_batches(query)
     try:
         published = read_published(spark, sink.folder)
     except AnalysisException:
