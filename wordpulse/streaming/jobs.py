@@ -153,9 +153,17 @@ def _publish_running(sink: TopicSink, shape, marker: str | None):
     """foreachBatch function publishing the running result rows of a batch."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sink.publish(shape(batch), batch_id)
-        if marker is not None:
-            batch.sparkSession.range(1).write.mode("overwrite").parquet(marker)
+        # Spark calls this for empty micro-batches too; a running result is
+        # one row, so caching it for the emptiness check is cheap.
+        rows = shape(batch).persist()
+        try:
+            if rows.isEmpty():
+                return
+            sink.publish(rows, batch_id)
+            if marker is not None:
+                batch.sparkSession.range(1).write.mode("overwrite").parquet(marker)
+        finally:
+            rows.unpersist()
 
     return publish
 
