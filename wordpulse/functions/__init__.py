@@ -7,7 +7,6 @@ from wordpulse.functions.text import (
     has_word,
     is_valid_utf8,
     key_value_line,
-    longest_in,
     value_line,
     word_array,
     word_chars_of,
@@ -25,7 +24,6 @@ __all__ = [
     "is_valid_utf8",
     "key_value_line",
     "long_to_bytes",
-    "longest_in",
     "text_to_bytes",
     "value_line",
     "word_array",

@@ -58,14 +58,18 @@ def word_array(line: Column | str) -> Column:
     return F.regexp_extract_all(as_column(line), F.lit(WORD_PATTERN), 0)
 
 
-def word_count_of(line: Column | str) -> Column:
-    """Number of word occurrences in a line, without materialising them."""
-    return F.size(word_array(line))
+def word_count_of(words: Column | str) -> Column:
+    """Number of word occurrences in an array made by `word_array`."""
+    return F.size(as_column(words))
 
 
-def word_chars_of(line: Column | str) -> Column:
-    """Total length of the words in a line: the number of word characters."""
-    return F.length(F.regexp_replace(as_column(line), NON_WORD_PATTERN, ""))
+def word_chars_of(words: Column | str) -> Column:
+    """Total length of the words in an array made by `word_array`.
+
+    Joining the extracted words and measuring the result is cheaper than a
+    second regular-expression pass over the line.
+    """
+    return F.length(F.array_join(as_column(words), ""))
 
 
 def has_word(line: Column | str) -> Column:
@@ -73,18 +77,6 @@ def has_word(line: Column | str) -> Column:
     return as_column(line).rlike(WORD_PATTERN)
 
 
-def longest_in(words: Column | str) -> Column:
-    """Longest word of an array, ties to the smallest by code point; null if empty.
-
-    Orders (-length, word) structs so one array_min picks the winner.
-    """
-    ranked = F.transform(
-        as_column(words),
-        lambda w: F.struct((-F.length(w)).alias("neg_length"), w.alias("word")),
-    )
-    return F.array_min(ranked)["word"]
-
-
 def _as_text(col: Column | str) -> Column:
     """Decode binary input; text input passes through unchanged.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordpulse.functions.text import decode_utf8, is_valid_utf8, longest_in, word_array, word_chars_of, word_count_of
+from wordpulse.functions.text import decode_utf8, is_valid_utf8, word_array
 from wordpulse.operators import aggregates as agg
 from wordpulse.operators.files import data_files, file_lines
 from wordpulse.sources.tables import read_table
@@ -63,19 +63,11 @@ def landed_file_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def file_word_stats(files: DataFrame) -> DataFrame:
     """Word count, total and mean length, and longest word over all data files."""
-    text = data_files(files).select(decode_utf8("content").alias("text"))
-    per_file = text.select(
-        word_count_of("text").alias("n"),
-        word_chars_of("text").alias("chars"),
-        F.struct(
-            (-F.length(longest_in(word_array("text")))).alias("neg_length"),
-            longest_in(word_array("text")).alias("word"),
-        ).alias("best"),
-    )
-    totals = per_file.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("word_count"),
-        F.coalesce(F.sum("chars"), F.lit(0)).cast("long").alias("sum_length"),
-        F.min(F.when(F.col("best.word").isNotNull(), F.col("best"))).alias("best"),
+    words = data_files(files).select(F.explode(word_array(decode_utf8("content"))).alias("word"))
+    totals = words.agg(
+        F.count(F.lit(1)).alias("word_count"),
+        F.coalesce(F.sum(F.length("word")), F.lit(0)).cast("long").alias("sum_length"),
+        F.min(F.struct((-F.length("word")).alias("neg_length"), F.col("word").alias("word"))).alias("best"),
     )
     return totals.select(
         "word_count",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordpulse.functions.text import longest_in, word_array, word_chars_of, word_count_of
+from wordpulse.functions.text import word_array, word_chars_of, word_count_of
 from wordpulse.operators import aggregates as agg
 from wordpulse.operators.records import record_lines, record_words
 from wordpulse.operators.topk import as_ranked_list, rank_top_k, top_k_global
@@ -57,12 +57,17 @@ def avg_word_length_no_default(spark: SparkSession, root: str) -> DataFrame:
     return _mean_of_lines(spark, root, default_when_empty=False)
 
 
+def _line_words(spark: SparkSession, root: str, carry: list[str] | None = None, include_key: bool = True) -> DataFrame:
+    """(carry..., words array) per distinct record; per-line totals come from
+    the array, so no row per word is made."""
+    lines = record_lines(_records(spark, root), TOPIC, include_key, carry=carry or [])
+    return lines.select(*(carry or []), word_array("line").alias("words"))
+
+
 def _mean_of_lines(spark: SparkSession, root: str, default_when_empty: bool) -> DataFrame:
-    # Totals per line come from string functions, so no row per word is made.
-    lines = record_lines(_records(spark, root), TOPIC)
-    stats = lines.agg(
-        F.coalesce(F.sum(word_chars_of("line")), F.lit(0)).cast("long").alias("sum_length"),
-        F.coalesce(F.sum(word_count_of("line")), F.lit(0)).cast("long").alias("word_count"),
+    stats = _line_words(spark, root).agg(
+        F.coalesce(F.sum(word_chars_of("words")), F.lit(0)).cast("long").alias("sum_length"),
+        F.coalesce(F.sum(word_count_of("words")), F.lit(0)).cast("long").alias("word_count"),
     )
     if not default_when_empty:
         stats = stats.filter(F.col("word_count") > 0)
@@ -71,10 +76,9 @@ def _mean_of_lines(spark: SparkSession, root: str, default_when_empty: bool) ->
 
 def length_stats_hourly_frame(spark: SparkSession, root: str) -> DataFrame:
     """(hour_start, sum_length, word_count) for every hour holding a word."""
-    lines = record_lines(_records(spark, root), TOPIC, carry=["ts"])
-    per_hour = lines.groupBy(hour_start("ts").alias("hour_start")).agg(
-        F.sum(word_chars_of("line")).cast("long").alias("sum_length"),
-        F.sum(word_count_of("line")).cast("long").alias("word_count"),
+    per_hour = _line_words(spark, root, ["ts"]).groupBy(hour_start("ts").alias("hour_start")).agg(
+        F.sum(word_chars_of("words")).cast("long").alias("sum_length"),
+        F.sum(word_count_of("words")).cast("long").alias("word_count"),
     )
     return per_hour.filter(F.col("word_count") > 0)
 
@@ -105,26 +109,19 @@ def length_stats_merge(spark: SparkSession, root: str, summaries: list[str] | No
 
 def longest_word(spark: SparkSession, root: str) -> DataFrame:
     """The longest word of the topic, ties to the smallest by code point."""
-    lines = record_lines(_records(spark, root), TOPIC)
-    per_line = lines.select(longest_in(word_array("line")).alias("word")).filter(F.col("word").isNotNull())
-    return agg.longest_word(per_line)
+    return agg.longest_word(record_words(_records(spark, root), TOPIC))
 
 
 def longest_word_per_window(spark: SparkSession, root: str, seconds: int = 5) -> DataFrame:
     """The longest word of each tumbling window."""
-    lines = record_lines(_records(spark, root), TOPIC, carry=["ts"])
-    per_line = lines.select(
-        window_start("ts", seconds).alias("window_start"), longest_in(word_array("line")).alias("word")
-    ).filter(F.col("word").isNotNull())
-    return agg.longest_word(per_line, ["window_start"])
+    return agg.longest_word(_windowed_words(spark, root, seconds), ["window_start"])
 
 
 def avg_word_length_per_window(spark: SparkSession, root: str, seconds: int = 5) -> DataFrame:
     """Word count and mean word length of each tumbling window with words."""
-    lines = record_lines(_records(spark, root), TOPIC, carry=["ts"])
-    per_window = lines.groupBy(window_start("ts", seconds).alias("window_start")).agg(
-        F.sum(word_chars_of("line")).cast("long").alias("sum_length"),
-        F.sum(word_count_of("line")).cast("long").alias("word_count"),
+    per_window = _line_words(spark, root, ["ts"]).groupBy(window_start("ts", seconds).alias("window_start")).agg(
+        F.sum(word_chars_of("words")).cast("long").alias("sum_length"),
+        F.sum(word_count_of("words")).cast("long").alias("word_count"),
     )
     return per_window.filter(F.col("word_count") > 0).select(
         "window_start", "word_count", agg.mean_length("sum_length", "word_count").alias("avg_length")
@@ -165,11 +162,10 @@ def top_k_words_per_key(spark: SparkSession, root: str, k: int = 5) -> DataFrame
 
 def word_stats_per_key(spark: SparkSession, root: str) -> DataFrame:
     """Records, value words and their mean length for each message key."""
-    lines = record_lines(_records(spark, root), TOPIC, include_key=False, carry=["key"])
-    per_key = lines.groupBy("key").agg(
+    per_key = _line_words(spark, root, ["key"], include_key=False).groupBy("key").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(word_count_of("line")).cast("long").alias("words"),
-        F.sum(word_chars_of("line")).cast("long").alias("sum_length"),
+        F.sum(word_count_of("words")).cast("long").alias("words"),
+        F.sum(word_chars_of("words")).cast("long").alias("sum_length"),
     )
     return per_key.select("key", "records", "words", agg.mean_length("sum_length", "words", empty=None).alias("avg_length"))
 
@@ -199,14 +195,12 @@ def word_stats_per_topic(spark: SparkSession, root: str) -> DataFrame:
 
 def window_activity(spark: SparkSession, root: str, seconds: int = 5) -> DataFrame:
     """Records, word occurrences and distinct words per tumbling window."""
-    lines = record_lines(_records(spark, root), TOPIC, carry=["ts"]).select(
-        window_start("ts", seconds).alias("window_start"), "line"
-    )
+    lines = _line_words(spark, root, ["ts"]).select(window_start("ts", seconds).alias("window_start"), "words")
     traffic = lines.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(word_count_of("line")).cast("long").alias("words"),
+        F.sum(word_count_of("words")).cast("long").alias("words"),
     )
-    words = lines.select("window_start", F.explode(word_array("line")).alias("word"))
+    words = lines.select("window_start", F.explode("words").alias("word"))
     distinct = words.distinct().groupBy("window_start").agg(F.count(F.lit(1)).alias("distinct_words"))
     return traffic.join(distinct, "window_start", "left").select(
         "window_start", "records", "words", F.coalesce(F.col("distinct_words"), F.lit(0)).cast("long").alias("distinct_words")

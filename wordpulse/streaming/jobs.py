@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordpulse.functions.text import decode_utf8, word_chars_of, word_count_of
+from wordpulse.functions.text import decode_utf8, word_array, word_chars_of, word_count_of
 from wordpulse.functions.wire import double_to_bytes, long_to_bytes, text_to_bytes
 from wordpulse.operators.aggregates import mean_length
 from wordpulse.operators.files import data_files, split_lines
@@ -206,9 +206,10 @@ def running_length_stats(records: DataFrame, topic: str | None = None, deduplica
     nothing in update mode.
     """
     recs = timed_records(records, topic, deduplicate=deduplicate)
-    per_record = timed_lines(recs).select(
-        word_count_of("line").alias("n"), word_chars_of("line").alias("chars")
-    ).filter(F.col("n") > 0)
+    arrays = timed_lines(recs).select(word_array("line").alias("words"))
+    per_record = arrays.select(word_count_of("words").alias("n"), word_chars_of("words").alias("chars")).filter(
+        F.col("n") > 0
+    )
     return per_record.groupBy(F.lit("").alias("name")).agg(
         F.sum("chars").cast("long").alias("sum_length"), F.sum("n").cast("long").alias("word_count")
     )
