@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duckdb_over
-from wordpulse.plans import consumers, files, outbox, records, streams, words
+from wordpulse.plans import consumers, encodings, files, outbox, records, streams, words
 
 CASES = [
     (words.word_count, words.WORD_COUNT_SQL),
@@ -43,6 +43,10 @@ CASES = [
     (streams.avg_word_length_without_defaults_job, streams.AVG_WORD_LENGTH_WITHOUT_DEFAULTS_JOB_SQL),
     (streams.running_word_count_table, streams.RUNNING_WORD_COUNT_TABLE_SQL),
     (streams.top_k_words_resume_job, streams.TOP_K_WORDS_RESUME_JOB_SQL),
+    (encodings.topic_sink_long, encodings.TOPIC_SINK_LONG_SQL),
+    (encodings.topic_sink_double, encodings.TOPIC_SINK_DOUBLE_SQL),
+    (encodings.tumbling_windows, encodings.TUMBLING_WINDOWS_SQL),
+    (encodings.top_k_flatten, encodings.TOP_K_FLATTEN_SQL),
 ]
 
 
@@ -63,3 +67,22 @@ def test_unconsumed_record_ids_match_reference_sql(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     got = consumers.unconsumed_records(spark, folder).select("partition", "offset", "ts")
     assert_same(got, duckdb_over(folder), consumers.UNCONSUMED_RECORD_IDS_SQL)
+
+
+def test_string_sink_and_constant_key_bytes(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    raw = {
+        (r.partition, r.offset): (r.key, r.value)
+        for r in spark.read.parquet(f"{folder}/topic_records.parquet").filter("topic = 'chat-lines'").collect()
+    }
+
+    def text(b):
+        return None if b is None else bytes(b).decode("utf-8", "replace")
+
+    for r in encodings.topic_sink_string(spark, folder).collect():
+        key, value = raw[(r.partition, r.offset)]
+        assert (r.key, r.value) == tuple(None if t is None else bytearray(t.encode()) for t in (text(key), text(value)))
+    for r in encodings.constant_key(spark, folder).collect():
+        key, value = raw[(r.partition, r.offset)]
+        assert bytes(r.key) == b""
+        assert bytes(r.value).decode() == (text(key) or "") + " " + (text(value) or "")
