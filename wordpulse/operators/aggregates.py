@@ -66,7 +66,9 @@ def longest_word(words: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Longest word per group; among equally long words the smallest by code point.
 
     min(struct(-length, word)) is an arg-max with a deterministic tie-break
-    that needs only constant state per group. Groups without words give no row.
+    that needs only constant state per group. It plans as a sort-based
+    aggregate whose partial step sorts only each task's own input and ships
+    one row per group. Groups without words give no row.
     """
     best = F.min(F.struct((-F.length("word")).alias("neg_length"), F.col("word").alias("word")))
     return (

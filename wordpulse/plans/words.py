@@ -170,40 +170,51 @@ def word_stats_per_key(spark: SparkSession, root: str) -> DataFrame:
     return per_key.select("key", "records", "words", agg.mean_length("sum_length", "words", empty=None).alias("avg_length"))
 
 
+def _words_and_records(lines: DataFrame, by: list[str]) -> DataFrame:
+    """Per (group, word): occurrences and the number of records starting there.
+
+    Every record yields exactly one row with `first` set (its first word, or a
+    null word when it has none), so records and words are counted in the same
+    aggregation, over one scan and one de-duplication of the input.
+    """
+    exploded = lines.select(*by, F.posexplode_outer(word_array("line")).alias("pos", "word"))
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    return exploded.groupBy(*by, "word").agg(
+        F.count("word").alias("n"), F.count(F.when(first, F.lit(1))).alias("starts")
+    )
+
+
 def word_stats_per_topic(spark: SparkSession, root: str) -> DataFrame:
     """Records, word occurrences, distinct words, mean length and longest word per topic."""
-    lines = record_lines(_records(spark, root), None, carry=["topic"])
-    records = lines.groupBy("topic").agg(F.count(F.lit(1)).alias("records"))
-    per_word = agg.word_count(lines.select("topic", F.explode(word_array("line")).alias("word")), ["topic"])
+    per_word = _words_and_records(record_lines(_records(spark, root), None, carry=["topic"]), ["topic"])
+    real = F.col("word").isNotNull()
     stats = per_word.groupBy("topic").agg(
-        F.sum("count").cast("long").alias("words"),
-        F.count(F.lit(1)).alias("distinct_words"),
-        F.sum(F.length("word") * F.col("count")).cast("long").alias("sum_length"),
-        F.min(F.struct((-F.length("word")).alias("neg_length"), F.col("word").alias("word"))).alias("best"),
+        F.sum("starts").cast("long").alias("records"),
+        F.sum("n").cast("long").alias("words"),
+        F.count("word").alias("distinct_words"),
+        F.sum(F.length("word") * F.col("n")).cast("long").alias("sum_length"),
+        F.min(F.when(real, F.struct((-F.length("word")).alias("neg_length"), F.col("word").alias("word")))).alias("best"),
     )
-    joined = records.join(stats, "topic", "left")
-    words = F.coalesce(F.col("words"), F.lit(0)).cast("long")
-    return joined.select(
+    return stats.select(
         "topic",
         "records",
-        words.alias("words"),
-        F.coalesce(F.col("distinct_words"), F.lit(0)).cast("long").alias("distinct_words"),
-        agg.mean_length(F.coalesce(F.col("sum_length"), F.lit(0)), words).alias("avg_length"),
+        "words",
+        "distinct_words",
+        agg.mean_length(F.coalesce(F.col("sum_length"), F.lit(0)), "words").alias("avg_length"),
         F.col("best.word").alias("longest_word"),
     )
 
 
 def window_activity(spark: SparkSession, root: str, seconds: int = 5) -> DataFrame:
     """Records, word occurrences and distinct words per tumbling window."""
-    lines = _line_words(spark, root, ["ts"]).select(window_start("ts", seconds).alias("window_start"), "words")
-    traffic = lines.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum(word_count_of("words")).cast("long").alias("words"),
+    lines = record_lines(_records(spark, root), TOPIC, carry=["ts"]).select(
+        window_start("ts", seconds).alias("window_start"), "line"
     )
-    words = lines.select("window_start", F.explode("words").alias("word"))
-    distinct = words.distinct().groupBy("window_start").agg(F.count(F.lit(1)).alias("distinct_words"))
-    return traffic.join(distinct, "window_start", "left").select(
-        "window_start", "records", "words", F.coalesce(F.col("distinct_words"), F.lit(0)).cast("long").alias("distinct_words")
+    per_word = _words_and_records(lines, ["window_start"])
+    return per_word.groupBy("window_start").agg(
+        F.sum("starts").cast("long").alias("records"),
+        F.sum("n").cast("long").alias("words"),
+        F.count("word").alias("distinct_words"),
     )
 
 
