@@ -19,7 +19,7 @@ by 60-bit hashes. Documents without words have an empty set and no link.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,13 +47,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     `words` words has its whole sequence as one. Case of A-Z is ignored.
     """
     docs = docs.select("doc_id", "text")
-    order = common_levels(docs, words)
+    known = WordHashes()
+    order = common_levels(docs, "text", lambda text: shingles(text, words, known))
     seen = saved(_shared_starts(docs, words, percent, order), "shingle-starts")
     classes = seen.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.max("n").alias("n"), F.sum("shared").alias("shared"))
     classes = saved(classes, "shingle-classes")
     open_ids = classes.where(F.col("shared") >= 1 + _extra(F.ceil(F.col("n") * percent / 100))).select("first")
     sets = saved(_ordered_sets(docs, words, order, id_filter(open_ids)), "shingle-sets")
-    groups = connected_components(_shared_members(sets, percent))
+    again = common_levels(sets, "members", lambda members: np.frombuffer(members, np.uint64))
+    groups = connected_components(_shared_members(sets, percent, again))
     linked = connected_components(_links(sets, groups, percent))
     named = classes.join(linked, classes["first"] == linked["id"], "left").select("set_key", F.coalesce("component", "first").alias("component_id"))
     documents = seen.where("doc_id is not null").select("doc_id", "n", "set_key")
@@ -68,16 +70,17 @@ def shingles(text: bytes | None, words: int, known: WordHashes) -> np.ndarray:
     return window_hashes(found, words)
 
 
-def common_levels(docs: DataFrame, words: int) -> np.ndarray:
-    """For each of a fixed number of counters, how common its n-grams are (0 to 15).
+def common_levels(docs: DataFrame, column: str, members: Callable[[bytes | None], np.ndarray]) -> np.ndarray:
+    """For each of a fixed number of counters, how common its members are (0 to 15).
 
-    The counters hold all n-grams of the corpus; their number does not depend on it.
+    `members` gives those of a value of `column`. The counters hold all members of
+    all rows; how many counters there are does not depend on them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = WordHashes(), np.zeros(COUNTERS, np.int64)
+        total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            found = [shingles(text, words, known) for text in texts(batch.column("text"))]
+            found = [members(x) for x in texts(batch.column(column))]
             if found:
                 total += np.bincount((np.concatenate(found) & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
         parts = total.astype(np.uint32).reshape(64, -1)
@@ -88,11 +91,12 @@ def common_levels(docs: DataFrame, words: int) -> np.ndarray:
         return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
     schema = "part int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).toPandas().sort_values("part")
+    rows = docs.select(column).mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).toPandas().sort_values("part")
     if rows.empty:
         return np.zeros(COUNTERS, np.uint8)
     total = np.frombuffer(b"".join(rows["counts"]), np.int64)
-    return np.clip(np.log2(np.maximum(total, 1) / max(16, 2 * np.median(total))) + 1, 0, 15).astype(np.uint8)
+    usual = np.median(total)
+    return np.clip(np.log2(np.maximum(total - usual, 1) / (4 + 4 * np.sqrt(usual))) + 1, 0, 15).astype(np.uint8)
 
 
 def ordered_set(found: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -217,27 +221,42 @@ def _ordered_sets(docs: DataFrame, words: int, levels: np.ndarray, table: np.nda
     return placed.mapInArrow(build, "doc_id long, n long, members binary").where("n > 0")
 
 
-def _shared_members(sets: DataFrame, percent: int) -> DataFrame:
-    """Links a, b that connect all documents with a common member among the first ones of both."""
+def _shared_members(sets: DataFrame, percent: int, levels: np.ndarray) -> DataFrame:
+    """Links a, b that connect all documents with a common member among the first ones of both.
+
+    The order is that of `levels`, which knows these sets better than the first one did.
+    Where the owners of a member, by size, leave a gap too wide for similar sets, none
+    below it is similar to one above, and no link crosses it.
+    """
     buckets = 2 * partitions(sets.sparkSession)
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members = [np.frombuffer(m, np.uint64) for m in batch.column("members").to_pylist()]
+            members = [_reordered(np.frombuffer(m, np.uint64), levels) for m in batch.column("members").to_pylist()]
             starts = [m[: len(m) - -(-percent * len(m) // 100) + 1] for m in members]
-            owner = np.repeat(batch.column("doc_id").to_numpy(), [len(s) for s in starts])
-            for part in _dealt(mix(np.concatenate(starts)) if starts else np.empty(0, np.uint64), owner, buckets):
-                yield part.select(SENT[:3])
+            ids, sizes = batch.column("doc_id").to_numpy(), batch.column("n").to_numpy()
+            row = np.repeat(np.arange(len(ids)), [len(s) for s in starts])
+            for part in _dealt(mix(np.concatenate(starts)) if starts else np.empty(0, np.uint64), row, buckets):
+                rows = [np.frombuffer(x, np.int64) for x in part.column("owners").to_pylist()]
+                owners, lengths = (pa.array([values[x].tobytes() for x in rows], pa.binary()) for values in (ids, sizes))
+                yield pa.RecordBatch.from_arrays([part.column("bucket"), part.column("members"), owners, lengths], ["bucket", "members", "owners", "sizes"])
 
     def connect(table: pa.Table) -> pa.Table:
         member, owner = unpacked(table["members"], np.uint32), unpacked(table["owners"], np.int64)
-        order = np.argsort(member)
-        member, owner = member[order], owner[order]
-        same = np.flatnonzero(member[1:] == member[:-1])
+        size = unpacked(table["sizes"], np.int64)
+        order = np.lexsort((size, member))
+        member, owner, size = member[order], owner[order], size[order]
+        same = np.flatnonzero((member[1:] == member[:-1]) & (100 * size[:-1] >= percent * size[1:]))
         a, b = forest(owner[same], owner[same + 1])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return sets.mapInArrow(first, "bucket int, members binary, owners binary").groupBy("bucket").applyInArrow(connect, "a long, b long")
+    return sets.mapInArrow(first, "bucket int, members binary, owners binary, sizes binary").groupBy("bucket").applyInArrow(connect, "a long, b long")
+
+
+def _reordered(members: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The members of a set in the order of other levels."""
+    level = levels[(members & np.uint64(COUNTERS - 1)).astype(np.int64)]
+    return members[np.lexsort((members, level))]
 
 
 def _links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -246,11 +265,12 @@ def _links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     A group too large for one task is cut into parts, and each pair of parts is
     compared in a task of its own.
     """
-    grouped = saved(sets.join(groups, sets["doc_id"] == groups["id"]).select("doc_id", "n", "members", "component"), "shingle-groups")
+    grouped = sets.select("doc_id", "n").join(groups, F.col("doc_id") == groups["id"]).select("id", "n", "component")
     parts = grouped.groupBy("component").agg(F.ceil(F.sum("n") / (GROUP_MEMBERS // 2)).alias("parts")).select("component", F.when(F.col("parts") <= 2, 1).otherwise(F.col("parts")).alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    known = saved(grouped.join(parts, "component").select("id", "component", "parts"), "shingle-groups")
     placed = (
-        grouped.join(parts, "component")
+        sets.join(known, sets["doc_id"] == known["id"])
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         .withColumn("low", F.least("part", "other"))
