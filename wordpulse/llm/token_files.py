@@ -114,7 +114,9 @@ class WordIds(dict):
     """Ids of each word seen lately, as bytes of `width` for each id.
 
     For tokenizers that never join text across white space: a text's ids are then
-    those of its words in turn, and each word needs the tokenizer once only.
+    those of its words in turn, and each word needs the tokenizer once only. So do
+    words that differ by case, if it ignores that, or by one sign at the end. When
+    too many are known, those not seen since the last such time are forgotten.
     """
 
     MOST = 400_000
@@ -122,12 +124,42 @@ class WordIds(dict):
     def __init__(self, tokenizer: Tokenizer, width: int) -> None:
         super().__init__()
         self.tokenizer, self.kind = tokenizer, f"<u{width}"
+        self.old: dict[bytes, bytes] = {}
+        self.any_case = tokenizer.encode("Aa", add_special_tokens=False).ids == tokenizer.encode("aa", add_special_tokens=False).ids
 
-    def __missing__(self, word: bytes) -> bytes:
+    def stem(self, word: bytes) -> bytes:
+        """The part of a word that needs the tokenizer, in small letters if case is ignored."""
+        if word[-1:] in b".," and word[:-1].isalpha() and word.isascii():  # letters and signs never share an id
+            word = word[:-1]
+        return word.lower() if self.any_case and word.isalpha() and word.isascii() else word
+
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Encode all new words of some texts at once, those of letters alone as one text."""
         if len(self) >= self.MOST:
+            self.old = dict(self)
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        value = self[word] = np.array(ids, self.kind).tobytes()
+        new = set().union(*texts) - self.keys()
+        self.update((w, self.old[w]) for w in new & self.old.keys())
+        new = {self.stem(w) for w in new - self.keys()} - self.keys()
+        self.update((w, self.old[w]) for w in new & self.old.keys())
+        new -= self.keys()
+        plain = [w for w in (x.decode() for x in new) if w.isalpha()]
+        found = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
+        word = np.array(found.word_ids, np.int64)
+        if len(plain) and word[-1] + 1 == len(plain):
+            ids = np.array(found.ids, self.kind)
+            ends = np.searchsorted(word, np.arange(len(plain) + 1))
+            self.update((w.encode(), ids[a:b].tobytes()) for w, a, b in zip(plain, ends, ends[1:], strict=False))
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = self.stem(word)
+        if len(stem) < len(word):
+            value = self[stem] + self[word[-1:]]
+        elif stem != word:
+            value = self[stem]
+        else:
+            value = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.kind).tobytes()
+        self[word] = value
         return value
 
 
@@ -156,7 +188,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         known = word_ids(definition, width)
         end = np.array([end_id], f"<u{width}").tobytes()
         for batch in batches:
-            ids = [b"".join(map(known.__getitem__, (t or b"").split())) + end for t in texts(batch.column("text"))]
+            ids = []
+            for at in range(0, len(batch), 2000):
+                words = [(t or b"").split() for t in texts(batch.column("text").slice(at, 2000))]
+                known.learn(words)
+                ids += [b"".join(map(known.__getitem__, w)) + end for w in words]
             place = np.searchsorted(cuts, batch.column("doc_id").to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), batch.column("doc_id"), pa.array(ids, pa.binary())], ["place", "doc_id", "ids"])
 
