@@ -129,3 +129,10 @@ def test_bytes_to_long_needs_eight_bytes(spark):
 def test_split_lines(spark, text, lines):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(split_lines(F.col("t")).alias("l")).first().l == lines
+
+
+def test_other_line_ends_are_text(spark):
+    from wordpulse.operators.files import split_lines
+
+    rows = spark.createDataFrame([("a\n\u2028",), ("a\n\u0085",), ("a\n",)], "t string")
+    assert [r[0] for r in rows.select(split_lines(F.col("t"))).collect()] == [["a", "\u2028"], ["a", "\u0085"], ["a"]]

@@ -166,3 +166,24 @@ def test_file_job_skips_marker_and_hidden_files(spark, scratch):
     run(jobs.file_top_k_words_job(stream, sink, f"{scratch}/c", k=5, available_now=True))
     got = sorted((r.rank, r.word, r["count"]) for r in read_published(spark, sink.folder).collect())
     assert got == [(1, "x", 2), (2, "y", 2)]
+
+
+def test_old_records_of_open_windows_count(spark, scratch):
+    replay = Replay(spark, scratch)
+    sink = TopicSink(topic="topK", folder=f"{scratch}/out")
+    for i, rows in enumerate([[("a", 7)], [("a", 7)], [("a b", 6), ("old", -T0.timestamp())], [("z", 30)], [("late", 8)], [("z", 60)]]):
+        replay.add(rows)
+        if i == 1:  # the first record again, as a redelivery
+            spark.createDataFrame([(None, b"a", "t", 0, 0, at(7), 0)], TOPIC_RECORD).write.parquet(f"{replay.source}/again")
+        run(jobs.top_k_words_job(replay.stream(), sink, f"{scratch}/c", include_key=False, available_now=True))
+    got = {(r.window_start.second, r.word, r["count"]) for r in read_published(spark, sink.folder).collect()}
+    assert got == {(5, "a", 3), (5, "b", 1), (30, "z", 1)}
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    from wordpulse.plans import streams
+
+    rows = [(None, f"w{i} x".encode(), "chat-lines", 0, i, at(i), 0) for i in range(20)]
+    spark.createDataFrame(rows, TOPIC_RECORD).repartition(4).write.parquet(f"{scratch}/tables/topic_records.parquet")
+    spark.range(3).write.parquet(f"{scratch}/tables/other.parquet")
+    assert streams.running_word_count_table(spark, f"{scratch}/tables").where("word = 'x'").first()["count"] == 20

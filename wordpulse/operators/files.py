@@ -32,7 +32,7 @@ def split_lines(text: Column) -> Column:
     """array<string> of lines: text after the last terminator is a line, a
     terminator at the very end adds none, and empty text has no lines."""
     parts = F.split(text, LINE_BREAK, -1)
-    ends_with_break = text.rlike("[\r\n]$") | (text == F.lit(""))
+    ends_with_break = text.rlike(r"[\r\n]\z") | (text == F.lit(""))
     return F.when(ends_with_break, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
 
 

@@ -40,7 +40,7 @@ def approx_distinct_words_per_window(spark: SparkSession, root: str, seconds: in
 def approx_distinct_keys_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct (non-null) message keys per hour with records."""
     recs = distinct_records(read_table(spark, root, "topic_records"), TOPIC, ["key", "timestamp"])
-    keyed = recs.select(hour_start("timestamp").alias("hour_start"), decode_utf8("key").alias("key"))
+    keyed = recs.select(hour_start("timestamp").alias("hour_start"), F.concat(F.lit("k"), decode_utf8("key")).alias("key"))  # the sketch ignores empty text
     return keyed.groupBy("hour_start").agg(approx_distinct("key").alias("distinct_keys"))
 
 

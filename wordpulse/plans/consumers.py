@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordpulse.operators.joins import broadcast_if_small
 from wordpulse.plans.records import decoded_topic
 from wordpulse.sources.tables import read_table
 
@@ -59,7 +58,7 @@ def lag_of(commits: DataFrame, records: DataFrame) -> DataFrame:
     positions = positions_of(commits)
     idents = record_identities(records)
     ends = idents.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    small = broadcast_if_small(positions.select(*POSITION_KEYS, "next_offset"))
+    small = positions.select(*POSITION_KEYS, "next_offset")
     pending = (
         idents.join(small, ["topic", "partition"])
         .filter(F.col("offset") >= F.col("next_offset"))
@@ -84,7 +83,7 @@ def unconsumed(records: DataFrame, commits: DataFrame, group: str, topic: str) -
     Partitions without a commit by the group are read from the start.
     """
     mine = positions_of(commits.filter((F.col("group_id") == group) & (F.col("topic") == topic)))
-    starts = broadcast_if_small(mine.select("partition", F.col("next_offset").alias("start_offset")))
+    starts = mine.select("partition", F.col("next_offset").alias("start_offset"))
     decoded = decoded_topic(records, topic)
     joined = decoded.join(starts, "partition", "left")
     keep = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))

@@ -33,7 +33,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         is_valid_utf8("content").alias("valid_utf8"),
     )
     breaks = F.col("crlf") + F.col("cr") + F.col("lf")
-    ends = F.col("text").rlike("[\r\n]$")
+    ends = F.col("text").rlike(r"[\r\n]\z")
     unterminated_tail = (F.length("text") > 0) & ~ends
     kinds = (
         (F.col("crlf") > 0).cast("int") + (F.col("cr") > 0).cast("int") + (F.col("lf") > 0).cast("int")

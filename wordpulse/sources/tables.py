@@ -27,10 +27,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one table under `root`: each new file is new input.
 
-    Only the files of this table are picked up, so other tables in the same
-    folder are ignored.
+    The table may be one file or a folder of them. The pattern, which only its own
+    name fits, lets the file source accept either.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+    return reader.parquet(table_path(root, name)[:-1] + "[t]")

@@ -50,7 +50,8 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
 def windowed_counts(words: DataFrame, seconds: int = 5) -> DataFrame:
     """(window, word, count) of a timed word stream; with a watermark on `ts`
     and append mode each window is emitted once, after it closes."""
-    return words.groupBy(F.window("ts", seconds_interval(seconds)).alias("window"), "word").agg(
+    window = F.col("window") if "window" in words.columns else F.window("ts", seconds_interval(seconds)).alias("window")
+    return words.groupBy(window, "word").agg(
         F.count(F.lit(1)).alias("count")
     )
 
@@ -109,7 +110,7 @@ def top_k_words_job(
     processing-time basis only, or a replayed backlog turns late.
     """
     if heartbeat is None:
-        recs = timed_records(records, topic, time_basis, watermark_delay, deduplicate)
+        recs = timed_records(records, topic, time_basis, watermark_delay, deduplicate, seconds)
         lines = timed_lines(recs, include_key)
     else:
         recs = timed_records(records, topic, time_basis, None, deduplicate=False)
@@ -133,7 +134,7 @@ def window_counts_job(
     Records arriving after their window closed are dropped (find them with
     `plans.records.late_by_arrival`).
     """
-    recs = timed_records(records, topic, "event", watermark_delay)
+    recs = timed_records(records, topic, "event", watermark_delay, window_seconds=seconds)
     counts = windowed_counts(timed_words(timed_lines(recs)), seconds)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
