@@ -123,6 +123,7 @@ class Codec:
         self.model = Model.parse(data)
         self.tokenizer = self.model.tokenizer()
         self.known: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}  # those not needed since `known` last grew too large
 
     def words(self, text: str) -> list[str]:
         """The text in parts that no piece reaches across."""
@@ -136,8 +137,10 @@ class Codec:
         """Ids of each text; a null text has none."""
         parts = [self.words(t or "") for t in texts]
         if len(self.known) > self.MOST:
-            self.known = {}
-        new = list({w for p in parts for w in p if w not in self.known})
+            self.known, self.old = {}, self.known
+        new = set().union(*parts) - self.known.keys()
+        self.known.update((w, self.old[w]) for w in new & self.old.keys())
+        new = list(new - self.known.keys())
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, "<i4").tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), "<i4") for p in parts]
