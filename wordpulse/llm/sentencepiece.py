@@ -161,7 +161,7 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
     """`docs` with columns ids, n_tokens and decoded_text added.
 
     The whole text is encoded; decoded_text is made from the ids alone. A null
-    text counts as empty and has no ids. Columns of `docs` with the added names
+    text counts as empty and has no ids. U+2581 in a text comes back as a space. Columns of `docs` with the added names
     are replaced.
     """
     with open(model_file, "rb") as file:
