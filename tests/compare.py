@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["topic_records", "landed_files", "outbox", "offset_commits", "launch_requests"]
+TABLES = ["topic_records", "read_log", "landed_files", "outbox", "offset_commits", "launch_requests"]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

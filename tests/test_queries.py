@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duckdb_over
-from wordpulse.plans import consumers, encodings, files, outbox, records, streams, words
+from wordpulse.plans import consumers, encodings, files, outbox, reading, records, streams, words
 
 CASES = [
     (words.word_count, words.WORD_COUNT_SQL),
@@ -27,6 +27,10 @@ CASES = [
     (words.top_k_words_per_key, words.TOP_K_WORDS_PER_KEY_SQL),
     (words.top_k_words_hourly, words.TOP_K_WORDS_HOURLY_SQL),
     (words.top_k_words_values_only, words.TOP_K_WORDS_VALUES_ONLY_SQL),
+    (words.trending_words_hourly, words.TRENDING_WORDS_HOURLY_SQL),
+    (reading.position_commit_job, reading.POSITION_COMMITS_SQL),
+    (reading.top_k_corrections_job, reading.TOP_K_CORRECTIONS_SQL),
+    (streams.sender_running_stats_job, streams.SENDER_RUNNING_STATS_SQL),
     (records.topic_redeliveries, records.TOPIC_REDELIVERIES_SQL),
     (records.record_quality_report, records.RECORD_QUALITY_REPORT_SQL),
     (records.malformed_record_quarantine, records.MALFORMED_RECORD_QUARANTINE_SQL),

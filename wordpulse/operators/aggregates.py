@@ -20,14 +20,6 @@ def word_count(words: DataFrame, by: list[str] | None = None) -> DataFrame:
     return words.groupBy(*(by or []), "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def length_stats(words: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Exactly mergeable summary per group: total word length and occurrences."""
-    return words.groupBy(*(by or [])).agg(
-        F.sum(F.length("word")).cast("long").alias("sum_length"),
-        F.count(F.lit(1)).alias("word_count"),
-    )
-
-
 def merge_length_stats(stats: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Combine (sum_length, word_count) summaries: sums of sums, never averages.
 
@@ -48,20 +40,6 @@ def mean_length(sum_length: str | Column, word_count: str | Column, empty: float
     return F.when(n > 0, s.cast("double") / n.cast("double")).otherwise(fallback)
 
 
-def avg_word_length(words: DataFrame, default_when_empty: bool = True) -> DataFrame:
-    """Mean length over all occurrences: one row, NaN without words.
-
-    With `default_when_empty=False` empty input gives no row instead.
-    """
-    stats = words.agg(
-        F.sum(F.length("word")).cast("long").alias("sum_length"),
-        F.count(F.lit(1)).alias("word_count"),
-    )
-    if not default_when_empty:
-        stats = stats.filter(F.col("word_count") > 0)
-    return stats.select(mean_length("sum_length", "word_count").alias("avg_length"))
-
-
 def longest_word(words: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Longest word per group; among equally long words the smallest by code point.
 

@@ -44,11 +44,6 @@ def file_lines(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return exploded.select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "line", *extra)
 
 
-def read_landing_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """A landing folder as (path, modificationTime, length, content) rows."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(folder)
-
-
 def stream_landing_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New files of a landing folder as a stream, oldest modification first."""
     from wordpulse.sources.schemas import LANDED_FILE

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_top_k(counts: DataFrame, k: int, by: list[str] | None = None, count_col: str = "count") -> DataFrame:
-    """Keep the k best (word, count) rows of each group and number them 1..k."""
+def rank_top_k(counts: DataFrame, k: int, by: list[str] | None = None, count_col: str = "count", keep: list[str] | None = None) -> DataFrame:
+    """Keep the k best (word, count) rows of each group, with the columns `keep`, and number them 1..k."""
     if k < 1:
         raise ValueError("k must be at least 1")
     order = [F.col(count_col).desc(), F.col("word").asc()]
     window = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
     ranked = counts.withColumn("rank", F.row_number().over(window))
-    return ranked.filter(F.col("rank") <= k).select(*(by or []), F.col("rank").cast("int"), "word", count_col)
+    return ranked.filter(F.col("rank") <= k).select(*(by or []), F.col("rank").cast("int"), "word", count_col, *(keep or []))
 
 
 def top_k_global(counts: DataFrame, k: int, count_col: str = "count") -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordpulse.operators.records import select_topic
 from wordpulse.plans.records import decoded_topic
 from wordpulse.sources.tables import read_table
 
@@ -84,10 +85,9 @@ def unconsumed(records: DataFrame, commits: DataFrame, group: str, topic: str) -
     """
     mine = positions_of(commits.filter((F.col("group_id") == group) & (F.col("topic") == topic)))
     starts = mine.select("partition", F.col("next_offset").alias("start_offset"))
-    decoded = decoded_topic(records, topic)
-    joined = decoded.join(starts, "partition", "left")
+    joined = select_topic(records, topic).join(starts, "partition", "left")
     keep = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
-    return joined.filter(keep).select("partition", "offset", "key", "value", "ts")
+    return decoded_topic(joined.filter(keep), topic).select("partition", "offset", "key", "value", "ts")
 
 
 def unconsumed_records(spark: SparkSession, root: str, group: str = "wordmax", topic: str = "chat-lines") -> DataFrame:

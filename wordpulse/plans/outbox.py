@@ -16,6 +16,7 @@ from wordpulse.operators.records import to_words
 from wordpulse.session import run_dir
 from wordpulse.sources.tables import read_table
 from wordpulse.sources.topics import TopicSink
+from wordpulse.streaming.tables import finish_run, last_run
 
 OUTBOX_COLUMNS = ["batch_id", "key", "value", "topic", "queued_at"]
 
@@ -38,26 +39,30 @@ def outbox_rejects(outbox: DataFrame) -> DataFrame:
     return rows.filter(F.col("topic").isNull()).withColumn("reason", F.lit("no target topic"))
 
 
-def publish_outbox(outbox: DataFrame, sink: TopicSink, rejects_folder: str) -> DataFrame:
+def publish_outbox(outbox: DataFrame, sink: TopicSink, work: str) -> DataFrame:
     """Publish every distinct outbox row to its own topic; set rejects aside.
 
-    A bounded run. With a folder sink the write is an overwrite of one
-    deterministic set of rows, so a rerun after a failure republishes
-    nothing twice. Returns the published messages as written.
+    A bounded run. `work` lists what earlier runs published, and a rerun leaves
+    those rows out. A run that failed between publishing and listing is
+    repeated: a folder sink overwrites its rows, brokers get them again.
+    Returns all messages published so far.
     """
+    spark = outbox.sparkSession
+    run = last_run(spark, work) + 1
     messages = outbox_messages(outbox)
-    outbox_rejects(outbox).write.mode("overwrite").parquet(rejects_folder)
-    sink.publish(messages)
-    if sink.folder:
-        return messages.sparkSession.read.parquet(sink.folder)
-    return messages
-
-
-def outbox_publish_job(spark: SparkSession, root: str, sink: TopicSink | None = None) -> DataFrame:
-    """Publish the outbox table; without a sink, to a new folder of this run."""
-    base = run_dir(spark, "outbox_publish")
-    target = sink or TopicSink(folder=f"{base}/published")
-    published = publish_outbox(read_table(spark, root, "outbox"), target, f"{base}/rejects")
+    if run:
+        messages = messages.subtract(spark.read.parquet(f"{work}/sent").filter(F.col("run") < run).drop("run"))
+    messages.write.mode("overwrite").parquet(f"{work}/sent/run={run}")
+    outbox_rejects(outbox).write.mode("overwrite").parquet(f"{work}/rejects")
+    sink.publish(spark.read.parquet(f"{work}/sent/run={run}").select("topic", "key", "value"), run)
+    finish_run(spark.range(1), work, run)
+    return spark.read.parquet(f"{work}/sent").drop("run")
+
+
+def outbox_publish_job(spark: SparkSession, root: str, sink: TopicSink | None = None, work: str | None = None) -> DataFrame:
+    """Publish the outbox table; without a sink, to a folder. Pass the `work` of an earlier run to go on from it."""
+    work = work or run_dir(spark, "outbox_publish")
+    published = publish_outbox(read_table(spark, root, "outbox"), sink or TopicSink(folder=f"{work}/published"), work)
     return published.select("topic", "key", "value", "batch_id", "queued_at")
 
 

@@ -8,6 +8,7 @@ run; pass `work` to resume an earlier run from its checkpoint instead.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from wordpulse.operators import aggregates as agg
-from wordpulse.operators.records import record_words
+from wordpulse.operators.records import to_lines, to_words
 from wordpulse.operators.topk import rank_top_k
 from wordpulse.operators.windows import window_start
 from wordpulse.plans import consumers, words
@@ -24,6 +25,7 @@ from wordpulse.session import run_dir
 from wordpulse.sources.tables import read_table, stream_table
 from wordpulse.sources.topics import TopicSink, read_published
 from wordpulse.streaming import jobs
+from wordpulse.streaming.tables import finish_run, last_run, table_exists
 
 TOPIC = "chat-lines"
 
@@ -106,6 +108,8 @@ def running_word_count_table(spark: SparkSession, root: str, work: str | None =
     table = f"{work}/word_counts"
     records = stream_table(spark, root, "topic_records")
     _await(jobs.running_word_count_table(records, table, f"{work}/checkpoint", topic=TOPIC, available_now=True))
+    if not table_exists(spark, table):
+        return spark.createDataFrame([], "word string, count bigint")
     return spark.read.parquet(table).select("word", "count")
 
 
@@ -120,47 +124,81 @@ def topic_ingest_table(spark: SparkSession, root: str, work: str | None = None)
     )
 
 
-def resume_top_k(records: DataFrame, commits: DataFrame, group: str, topic: str, k: int = 5, seconds: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Top-k words per window over what `group` has not consumed yet, and the
-    positions to commit once those results are published.
+def resume_top_k(records: DataFrame, commits: DataFrame, work: str, group: str, topic: str = TOPIC, k: int = 5, seconds: int = 5) -> DataFrame:
+    """Top-k words per window over what `group` has not consumed, added to what earlier runs in `work` counted.
 
-    With brokers, the same start positions go to the Kafka source as
-    per-partition `startingOffsets`.
+    The end positions are fixed first and bound the records that count, so
+    records that land meanwhile wait for the next run. Counts are written
+    before the positions are committed, and the next run starts there. With
+    brokers, the positions go to the Kafka source as offsets to start and end at.
     """
-    pending = unconsumed(records, commits, group, topic)
-    words = record_words(
-        pending.select(F.lit(topic).alias("topic"), "partition", "offset", "key", "value", F.col("ts").alias("timestamp")),
-        topic,
-        carry=["ts"],
-    )
-    counts = agg.word_count(words.select(window_start("ts", seconds).alias("window_start"), "word"), ["window_start"])
-    ranked = rank_top_k(counts, k, ["window_start"])
-    positions = pending.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).select(
+    spark = records.sparkSession
+    run = last_run(spark, work) + 1
+    if run:
+        own = spark.read.parquet(f"{work}/commits").filter(F.col("run") < run)
+        commits = commits.unionByName(own.drop("run"))
+    topic_records = records.filter(F.col("topic") == topic)
+    topic_records.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).select(
         F.lit(group).alias("group_id"), F.lit(topic).alias("topic"), "partition", "next_offset",
         F.current_timestamp().alias("committed_at"), F.lit(None).cast("string").alias("metadata"),
-    )
-    return ranked, positions
+    ).write.mode("overwrite").parquet(f"{work}/commits/run={run}")
+    ends = spark.read.parquet(f"{work}/commits/run={run}").select("partition", F.col("next_offset").alias("end_offset"))
+
+    pending = unconsumed(records, commits, group, topic).join(ends, "partition").filter(F.col("offset") < F.col("end_offset"))
+    new = to_words(to_lines(pending, keep=["ts"]), ["ts"])
+    counts = agg.word_count(new.select(window_start("ts", seconds).alias("window_start"), "word"), ["window_start"])
+    counts.write.mode("overwrite").parquet(f"{work}/counts/run={run}")
+    finish_run(spark.range(1), work, run)
+    totals = spark.read.parquet(f"{work}/counts").groupBy("window_start", "word").agg(F.sum("count").alias("count"))
+    return rank_top_k(totals, k, ["window_start"])
 
 
 def top_k_words_resume_job(spark: SparkSession, root: str, group: str = "wordtop-5s", work: str | None = None) -> DataFrame:
-    """Restart top-k words from the group's committed positions; commit the new ones.
+    """Restart top-k words from the group's committed positions and commit the new ones.
 
-    Results are written first and the new positions appended to a commit
-    log after them, so a failure in between rereads rather than loses records.
+    Pass the `work` of an earlier run to go on from its commits.
     """
     work = work or run_dir(spark, "top_k_words_resume_job")
-    ranked, positions = resume_top_k(read_table(spark, root, "topic_records"), read_table(spark, root, "offset_commits"), group, TOPIC)
-    ranked.write.mode("overwrite").parquet(f"{work}/published")
-    positions.write.mode("append").parquet(f"{work}/commits")
-    return spark.read.parquet(f"{work}/published")
+    return resume_top_k(read_table(spark, root, "topic_records"), read_table(spark, root, "offset_commits"), work, group)
+
+
+def sender_running_stats_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream the topic through the job for each sender's longest word and mean word length; the last result of each key."""
+    work = work or run_dir(spark, "sender_running_stats_job")
+    sink = TopicSink(topic="senderStats", folder=f"{work}/published")
+    _await(jobs.sender_stats_job(stream_table(spark, root, "topic_records"), sink, f"{work}/checkpoint", topic=TOPIC, available_now=True))
+    try:
+        published = read_published(spark, sink.folder)
+    except AnalysisException:
+        return spark.createDataFrame([], "key string, longest_word string, avg_length double")
+    last = published.groupBy("key").agg(F.max_by(F.struct("longest_word", "avg_length"), "batch_id").alias("last"))
+    return last.select(F.col("key").cast("string").alias("key"), "last.*")
 
 
-def top_k_words_processing_time(spark: SparkSession, root: str, seconds: int = 5, work: str | None = None, settle_seconds: int = 3) -> DataFrame:
+def landed_lines_publish_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream the landed files' lines to a topic; all messages published."""
+    work = work or run_dir(spark, "landed_lines_publish_job")
+    sink = TopicSink(topic="landedLines", folder=f"{work}/published")
+    _await(jobs.landed_lines_job(stream_table(spark, root, "landed_files"), sink, f"{work}/checkpoint", available_now=True))
+    try:
+        return read_published(spark, sink.folder).select("path", "line_no", "key", "value")
+    except AnalysisException:
+        return spark.createDataFrame([], "path string, line_no bigint, key binary, value binary")
+
+
+def _end_of(progress) -> dt.datetime:
+    """When a micro-batch was over."""
+    start = dt.datetime.fromisoformat(progress["timestamp"].replace("Z", "+00:00"))
+    return start + dt.timedelta(milliseconds=progress["durationMs"].get("triggerExecution", 0))
+
+
+def top_k_words_processing_time(spark: SparkSession, root: str, seconds: int = 5, work: str | None = None) -> DataFrame:
     """The top-k job with windows from the time each record is read.
 
     A `rate` source stamped with the clock keeps the watermark moving while
     the topic is idle, so windows close on time as with a live reader. The
-    run ends once every record is read and its window has closed.
+    first micro-batch reads the whole table; the run ends after the one whose
+    watermark has passed the windows of that batch.
     """
     work = work or run_dir(spark, "top_k_words_processing_time")
     sink = TopicSink(topic="topK", folder=f"{work}/published")
@@ -170,16 +208,17 @@ def top_k_words_processing_time(spark: SparkSession, root: str, seconds: int = 5
         records, sink, f"{work}/checkpoint", seconds=seconds, topic=TOPIC, time_basis="processing",
         heartbeat=heartbeat, processing_time="1 second",
     )
+    closed_at = None
     try:
-        deadline = time.time() + 10 * seconds + 120
-        read_at = None
-        while time.time() < deadline:
-            if query.exception() is not None:
-                raise RuntimeError(f"streaming query failed: {query.exception()}")
-            progress = query.recentProgress
-            if read_at is None and any(p["numInputRows"] > 0 and p["sources"][0]["numInputRows"] > 0 for p in progress):
-                read_at = time.time()
-            if read_at is not None and time.time() > read_at + 2 * seconds + settle_seconds:
+        while True:
+            if query.exception() is not None or not query.isActive:
+                raise RuntimeError(f"streaming query ended early: {query.exception()}")
+            for p in query.recentProgress:
+                if closed_at is None and p["sources"][0]["endOffset"] not in (None, "null"):
+                    closed_at = _end_of(p) + dt.timedelta(seconds=seconds)
+            last = query.lastProgress
+            mark = last and last["eventTime"].get("watermark")
+            if closed_at and mark and dt.datetime.fromisoformat(mark.replace("Z", "+00:00")) >= closed_at:
                 break
             time.sleep(0.5)
     finally:
@@ -225,3 +264,6 @@ w AS (
 counts AS (SELECT window_start, word, count(*) AS count FROM w GROUP BY ALL)
 SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word)::INT AS rank, word, count
 FROM counts QUALIFY rank <= 5"""
+
+SENDER_RUNNING_STATS_SQL = f"""WITH {words.VALUE_WORDS_CTE}
+SELECT key, arg_min(word, (-length(word), word)) AS longest_word, avg(length(word)) AS avg_length FROM vwords GROUP BY key"""

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordpulse.functions.text import word_array, word_chars_of, word_count_of
+from wordpulse.functions.text import decode_utf8, word_array, word_chars_of, word_count_of
 from wordpulse.operators import aggregates as agg
-from wordpulse.operators.records import record_lines, record_words
+from wordpulse.operators.records import IDENTITY, line_column, record_lines, record_words, select_topic, to_lines, to_words
 from wordpulse.operators.topk import as_ranked_list, rank_top_k, top_k_global
 from wordpulse.operators.windows import hour_start, window_start
 from wordpulse.session import run_dir
@@ -57,17 +57,24 @@ def avg_word_length_no_default(spark: SparkSession, root: str) -> DataFrame:
     return _mean_of_lines(spark, root, default_when_empty=False)
 
 
-def _line_words(spark: SparkSession, root: str, carry: list[str] | None = None, include_key: bool = True) -> DataFrame:
-    """(carry..., words array) per distinct record; per-line totals come from
-    the array, so no row per word is made."""
-    lines = record_lines(_records(spark, root), TOPIC, include_key, carry=carry or [])
-    return lines.select(*(carry or []), word_array("line").alias("words"))
+def _line_totals(spark: SparkSession, root: str, carry: list[str] | None = None, include_key: bool = True) -> DataFrame:
+    """(carry..., n_words, n_chars) of each distinct record.
+
+    Totals are taken before copies are dropped, so the shuffle carries a few
+    numbers a record and no text.
+    """
+    sources = {"ts": F.col("timestamp").alias("ts"), "key": decode_utf8("key").alias("key")}
+    lines = select_topic(_records(spark, root), TOPIC).select(
+        *IDENTITY, *[sources[c] for c in carry or []], word_array(line_column(include_key)).alias("words")
+    )
+    totals = lines.select(*IDENTITY, *(carry or []), word_count_of("words").alias("n_words"), word_chars_of("words").alias("n_chars"))
+    return totals.distinct().drop(*IDENTITY)
 
 
 def _mean_of_lines(spark: SparkSession, root: str, default_when_empty: bool) -> DataFrame:
-    stats = _line_words(spark, root).agg(
-        F.coalesce(F.sum(word_chars_of("words")), F.lit(0)).cast("long").alias("sum_length"),
-        F.coalesce(F.sum(word_count_of("words")), F.lit(0)).cast("long").alias("word_count"),
+    stats = _line_totals(spark, root).agg(
+        F.coalesce(F.sum("n_chars"), F.lit(0)).cast("long").alias("sum_length"),
+        F.coalesce(F.sum("n_words"), F.lit(0)).cast("long").alias("word_count"),
     )
     if not default_when_empty:
         stats = stats.filter(F.col("word_count") > 0)
@@ -76,9 +83,9 @@ def _mean_of_lines(spark: SparkSession, root: str, default_when_empty: bool) ->
 
 def length_stats_hourly_frame(spark: SparkSession, root: str) -> DataFrame:
     """(hour_start, sum_length, word_count) for every hour holding a word."""
-    per_hour = _line_words(spark, root, ["ts"]).groupBy(hour_start("ts").alias("hour_start")).agg(
-        F.sum(word_chars_of("words")).cast("long").alias("sum_length"),
-        F.sum(word_count_of("words")).cast("long").alias("word_count"),
+    per_hour = _line_totals(spark, root, ["ts"]).groupBy(hour_start("ts").alias("hour_start")).agg(
+        F.sum("n_chars").cast("long").alias("sum_length"),
+        F.sum("n_words").cast("long").alias("word_count"),
     )
     return per_hour.filter(F.col("word_count") > 0)
 
@@ -108,20 +115,25 @@ def length_stats_merge(spark: SparkSession, root: str, summaries: list[str] | No
 
 
 def longest_word(spark: SparkSession, root: str) -> DataFrame:
-    """The longest word of the topic, ties to the smallest by code point."""
-    return agg.longest_word(record_words(_records(spark, root), TOPIC))
+    """The longest word of the topic, ties to the smallest by code point.
+
+    Copies of a record can't change a maximum, so none are dropped.
+    """
+    lines = to_lines(select_topic(_records(spark, root), TOPIC))
+    return agg.longest_word(to_words(lines))
 
 
 def longest_word_per_window(spark: SparkSession, root: str, seconds: int = 5) -> DataFrame:
-    """The longest word of each tumbling window."""
-    return agg.longest_word(_windowed_words(spark, root, seconds), ["window_start"])
+    """The longest word of each tumbling window; distinct words first, as copies don't matter."""
+    lines = select_topic(_records(spark, root), TOPIC).select(window_start("timestamp", seconds).alias("window_start"), line_column().alias("line"))
+    return agg.longest_word(to_words(lines, ["window_start"]).distinct(), ["window_start"])
 
 
 def avg_word_length_per_window(spark: SparkSession, root: str, seconds: int = 5) -> DataFrame:
     """Word count and mean word length of each tumbling window with words."""
-    per_window = _line_words(spark, root, ["ts"]).groupBy(window_start("ts", seconds).alias("window_start")).agg(
-        F.sum(word_chars_of("words")).cast("long").alias("sum_length"),
-        F.sum(word_count_of("words")).cast("long").alias("word_count"),
+    per_window = _line_totals(spark, root, ["ts"]).groupBy(window_start("ts", seconds).alias("window_start")).agg(
+        F.sum("n_chars").cast("long").alias("sum_length"),
+        F.sum("n_words").cast("long").alias("word_count"),
     )
     return per_window.filter(F.col("word_count") > 0).select(
         "window_start", "word_count", agg.mean_length("sum_length", "word_count").alias("avg_length")
@@ -160,12 +172,31 @@ def top_k_words_per_key(spark: SparkSession, root: str, k: int = 5) -> DataFrame
     return rank_top_k(agg.word_count(words, ["key"]), k, ["key"])
 
 
+def trending_words_hourly(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k words whose use rose most in each hour against the hour before.
+
+    Each hourly count is also the previous count of the next hour, so two
+    grouped sums compare the hours without a join.
+    """
+    counts = agg.word_count(_windowed_words(spark, root, 3600), ["window_start"])
+    here = F.struct(F.col("window_start").alias("hour_start"), F.col("count"), F.lit(0).cast("long").alias("previous_count"))
+    following = F.struct(
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"), F.lit(0).cast("long").alias("count"), F.col("count").alias("previous_count")
+    )
+    hours = counts.select("word", F.inline(F.array(here, following))).groupBy("hour_start", "word").agg(
+        F.sum("count").alias("count"), F.sum("previous_count").alias("previous_count")
+    )
+    rises = hours.withColumn("rise", F.col("count") - F.col("previous_count")).filter("rise > 0")
+    ranked = rank_top_k(rises, k, ["hour_start"], "rise", keep=["count", "previous_count"])
+    return ranked.select("hour_start", "rank", "word", "count", "previous_count")
+
+
 def word_stats_per_key(spark: SparkSession, root: str) -> DataFrame:
     """Records, value words and their mean length for each message key."""
-    per_key = _line_words(spark, root, ["key"], include_key=False).groupBy("key").agg(
+    per_key = _line_totals(spark, root, ["key"], include_key=False).groupBy("key").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(word_count_of("words")).cast("long").alias("words"),
-        F.sum(word_chars_of("words")).cast("long").alias("sum_length"),
+        F.sum("n_words").cast("long").alias("words"),
+        F.sum("n_chars").cast("long").alias("sum_length"),
     )
     return per_key.select("key", "records", "words", agg.mean_length("sum_length", "words", empty=None).alias("avg_length"))
 
@@ -353,3 +384,12 @@ FROM traffic t LEFT JOIN vocab v USING (window_start)"""
 WORD_LENGTH_HISTOGRAM_SQL = f"""WITH {CHAT_WORDS_CTE}
 SELECT length(word)::INT AS length, count(*) AS occurrences, count(DISTINCT word) AS distinct_words
 FROM words GROUP BY ALL"""
+
+TRENDING_WORDS_HOURLY_SQL = f"""WITH {CHAT_WORDS_CTE},
+c AS (SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour_start, word, count(*) AS count FROM words GROUP BY ALL),
+r AS (
+  SELECT c.hour_start, c.word, c.count, coalesce(p.count, 0) AS previous_count
+  FROM c LEFT JOIN c p ON p.word = c.word AND p.hour_start + INTERVAL 1 HOUR = c.hour_start)
+SELECT hour_start, row_number() OVER (PARTITION BY hour_start ORDER BY count - previous_count DESC, word)::INT AS rank,
+       word, count, previous_count
+FROM r WHERE count > previous_count QUALIFY rank <= 10"""

@@ -50,6 +50,17 @@ OFFSET_COMMIT = T.StructType(
     ]
 )
 
+# When each copy of a record reached the reading job, and in which micro-batch.
+READ_LOG = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("batch_at", T.TimestampType()),
+    ]
+)
+
 # Job launch requests with their raw positional arguments.
 LAUNCH_REQUEST = T.StructType(
     [
@@ -62,6 +73,7 @@ LAUNCH_REQUEST = T.StructType(
 
 SCHEMAS = {
     "topic_records": TOPIC_RECORD,
+    "read_log": READ_LOG,
     "landed_files": LANDED_FILE,
     "outbox": OUTBOX,
     "offset_commits": OFFSET_COMMIT,

@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wordpulse.functions.text import decode_utf8, word_array, word_chars_of, word_count_of
 from wordpulse.functions.wire import double_to_bytes, long_to_bytes, text_to_bytes
 from wordpulse.operators.aggregates import mean_length
-from wordpulse.operators.files import data_files, split_lines
+from wordpulse.operators.files import data_files, file_lines, split_lines
+from wordpulse.operators.records import line_column
 from wordpulse.operators.topk import rank_top_k
 from wordpulse.operators.windows import seconds_interval
 from wordpulse.sources.topics import TopicSink
@@ -198,6 +199,36 @@ def longest_word_job(
     return _start(writer, checkpoint, available_now, processing_time)
 
 
+def sender_stats_job(
+    records: DataFrame, sink: TopicSink, checkpoint: str, topic: str | None = None,
+    deduplicate: bool = True, available_now: bool = False, processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep publishing, under each sender's key, the longest word and mean word length of its texts so far.
+
+    A record is reduced to its longest word and two totals before it meets
+    the state, which holds one row a key. Only keys that brought words in a
+    batch are published for it.
+    """
+    recs = timed_records(records, topic, deduplicate=deduplicate)
+    words = recs.select(decode_utf8("key").alias("key"), word_array(line_column(include_key=False)).alias("words")).filter(F.size("words") > 0)
+    order = F.transform("words", lambda w: F.struct((-F.length(w)).alias("neg_length"), w.alias("word")))
+    stats = words.select(
+        "key", F.array_min(order).alias("best"), word_count_of("words").alias("n"), word_chars_of("words").alias("chars")
+    ).groupBy("key").agg(F.min("best").alias("best"), F.sum("chars").alias("sum_length"), F.sum("n").alias("word_count"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        avg = mean_length("sum_length", "word_count")
+        rows = batch.select(
+            text_to_bytes("key").alias("key"),
+            text_to_bytes(F.to_json(F.struct(F.col("best.word").alias("longest_word"), avg.alias("avg_length")))).alias("value"),
+            F.col("best.word").alias("longest_word"),
+            avg.alias("avg_length"),
+        )
+        sink.publish(rows, batch_id)
+
+    return _start(stats.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now, processing_time)
+
+
 def running_length_stats(records: DataFrame, topic: str | None = None, deduplicate: bool = True) -> DataFrame:
     """Running (sum_length, word_count) over all records of a stream.
 
@@ -354,3 +385,16 @@ def file_top_k_words_job(
     """
     words = file_words(files, watermark_delay)
     return top_k_words_query(words, sink, checkpoint, k, seconds, available_now, processing_time)
+
+
+def landed_lines_job(
+    files: DataFrame, sink: TopicSink, checkpoint: str, available_now: bool = False, processing_time: str | None = None
+) -> StreamingQuery:
+    """Publish every line of new text files: the line number as an 8-byte key, the line's UTF-8 bytes as value.
+
+    The checkpoint lists the files already read; a batch repeated after a
+    failure replaces its own lines in a folder sink.
+    """
+    lines = file_lines(files).select("path", "line_no", long_to_bytes("line_no").alias("key"), text_to_bytes("line").alias("value"))
+    writer = lines.writeStream.foreachBatch(sink.publish)
+    return _start(writer, checkpoint, available_now, processing_time)

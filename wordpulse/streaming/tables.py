@@ -1,15 +1,14 @@
 """Keyed Parquet tables updated batch by batch.
 
-A table is partitioned by a bucket column derived from its key, so each
-micro-batch rewrites (upsert) or appends to (insert-if-absent) only the
-buckets its keys touch. Both operations are idempotent per batch: a retried
-batch leaves the table as one successful attempt would.
+A table is partitioned by columns derived from its key, so each micro-batch
+rewrites (upsert) or appends to (insert-if-absent) only the folders its keys
+touch. Both operations are idempotent per batch: a retried batch leaves the
+table as one successful attempt would. Jobs that run again and again keep
+what each run wrote in a folder `run=N` of its own.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -27,21 +26,25 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def bucket_of(keys: list[str], buckets: int) -> Column:
-    """Stable bucket number of a key, 0..buckets-1."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+def last_run(spark: SparkSession, work: str) -> int:
+    """Number of the last finished run of the job that keeps its tables in `work`; -1 before the first."""
+    if not table_exists(spark, f"{work}/runs"):
+        return -1
+    return spark.read.parquet(f"{work}/runs").agg(F.max("run")).first()[0]
 
 
-def _touched(rows: DataFrame, partition_cols: list[str]) -> Column | None:
-    """A filter selecting the partitions `rows` touch, for partition pruning.
+def finish_run(state: DataFrame, work: str, run: int) -> None:
+    """Mark run number `run` as finished, with one row of `state` for the next one.
 
-    The list is bounded by the number of partitions of the table.
+    A run that fails before this point is repeated under the same number and
+    overwrites what it wrote.
     """
-    values = rows.select(*partition_cols).distinct().collect()
-    if not values:
-        return None
-    terms = [reduce(lambda a, b: a & b, [F.col(c) == F.lit(r[c]) for c in partition_cols]) for r in values]
-    return reduce(lambda a, b: a | b, terms)
+    state.write.mode("overwrite").parquet(f"{work}/runs/run={run}")
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    """Stable bucket number of a key, 0..buckets-1."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
 def upsert(rows: DataFrame, path: str, keys: list[str], buckets: int = 64) -> None:
@@ -51,18 +54,22 @@ def upsert(rows: DataFrame, path: str, keys: list[str], buckets: int = 64) -> No
     files it is reading, then swapped in with a dynamic partition overwrite.
     """
     spark = rows.sparkSession
-    incoming = rows.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = _touched(incoming, [BUCKET])
-    if touched is None:
-        return
-    merged = incoming
-    if table_exists(spark, path):
-        current = spark.read.parquet(path).filter(touched)
-        merged = current.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
-    staging = f"{path.rstrip('/')}/{STAGING}"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    incoming = rows.withColumn(BUCKET, bucket_of(keys, buckets)).persist()
+    try:
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` numbers
+        if not touched:
+            return
+        merged = incoming
+        if table_exists(spark, path):
+            current = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
+            merged = current.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
+        staging = f"{path.rstrip('/')}/{STAGING}"
+        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    finally:
+        incoming.unpersist()
     (
         spark.read.parquet(staging)
+        .repartition(BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
@@ -71,14 +78,19 @@ def upsert(rows: DataFrame, path: str, keys: list[str], buckets: int = 64) -> No
 
 
 def insert_new(rows: DataFrame, path: str, keys: list[str], partition_cols: list[str]) -> None:
-    """Append the rows whose keys the table at `path` does not hold yet."""
+    """Append the rows whose keys the table at `path` does not hold yet.
+
+    The join on the partition columns lets Spark skip, while it runs, the
+    folders that no new row falls into.
+    """
     spark = rows.sparkSession
-    incoming = rows.dropDuplicates(keys)
-    fresh = incoming
-    if table_exists(spark, path):
-        touched = _touched(incoming, partition_cols)
-        if touched is None:
-            return
-        current = spark.read.parquet(path).filter(touched).select(*keys)
-        fresh = incoming.join(current, keys, "left_anti")
-    fresh.write.mode("append").partitionBy(*partition_cols).parquet(path)
+    incoming = rows.dropDuplicates(keys).persist()
+    try:
+        fresh = incoming
+        if table_exists(spark, path):
+            touched = incoming.select(*partition_cols).distinct()
+            current = spark.read.parquet(path).join(touched, partition_cols, "left_semi").select(*keys)
+            fresh = incoming.join(current, keys, "left_anti")
+        fresh.write.mode("append").partitionBy(*partition_cols).parquet(path)
+    finally:
+        incoming.unpersist()
