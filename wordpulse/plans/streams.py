@@ -192,7 +192,7 @@ def _end_of(progress) -> dt.datetime:
     return start + dt.timedelta(milliseconds=progress["durationMs"].get("triggerExecution", 0))
 
 
-def top_k_words_processing_time(spark: SparkSession, root: str, seconds: int = 5, work: str | None = None) -> DataFrame:
+def top_k_words_processing_time(spark: SparkSession, root: str, k: int = 5, seconds: int = 5, work: str | None = None) -> DataFrame:
     """The top-k job with windows from the time each record is read.
 
     A `rate` source stamped with the clock keeps the watermark moving while
@@ -205,7 +205,7 @@ def top_k_words_processing_time(spark: SparkSession, root: str, seconds: int = 5
     records = stream_table(spark, root, "topic_records")
     heartbeat = spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(F.col("timestamp").alias("ts"))
     query = jobs.top_k_words_job(
-        records, sink, f"{work}/checkpoint", seconds=seconds, topic=TOPIC, time_basis="processing",
+        records, sink, f"{work}/checkpoint", k, seconds, topic=TOPIC, time_basis="processing",
         heartbeat=heartbeat, processing_time="1 second",
     )
     closed_at = None
