@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
+from wordpulse.operators.files import stream_landing_folder
 from wordpulse.plans import files, launch, outbox, reading, streams, words
 from wordpulse.sources.schemas import OFFSET_COMMIT, OUTBOX, READ_LOG, SCHEMAS, TOPIC_RECORD
 from wordpulse.sources.tables import read_table
 from wordpulse.sources.topics import TopicSink, read_published
+from wordpulse.streaming import jobs
 from wordpulse.streaming.tables import insert_new
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -72,6 +74,29 @@ def test_landed_lines_equal_the_batch_scan(spark, data_dir):
     assert rows_of_spark(got) == rows_of_spark(files.text_lines_scan(spark, folder).select("path", "line_no", "line"))
 
 
+def test_new_files_of_a_folder_are_published_once(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    sink = TopicSink(topic="lines", folder=f"{tmp_path}/topic")
+    for name, content in [("a.txt", b"one\r\n\ntwo"), ("_DONE", b"marker"), ("b.txt", b"\xff\n"), ("c.txt", b"")]:
+        (landing / name).write_bytes(content)
+        stream = stream_landing_folder(spark, str(landing))
+        jobs.landed_lines_job(stream, sink, f"{tmp_path}/checkpoint", available_now=True).awaitTermination()
+    got = [(r.path[-5:], r.line_no, bytes(r.value).decode()) for r in read_published(spark, sink.folder).collect()]
+    assert sorted(got) == [("a.txt", 1, "one"), ("a.txt", 2, ""), ("a.txt", 3, "two"), ("b.txt", 1, "\ufffd")]
+
+
+def test_running_jobs_can_ignore_keys(spark, scratch):
+    rows = [(b"longest-key", b"ab c", "chat-lines", 0, 0, T0, 0)]
+    spark.createDataFrame(rows, TOPIC_RECORD).write.parquet(f"{scratch}/in")
+    for job in (jobs.longest_word_job, jobs.avg_word_length_job):
+        sink = TopicSink(topic="t", folder=f"{scratch}/{job.__name__}")
+        stream = spark.readStream.schema(TOPIC_RECORD).parquet(f"{scratch}/in")
+        job(stream, sink, f"{scratch}/c-{job.__name__}", include_key=False, available_now=True).awaitTermination()
+    assert read_published(spark, f"{scratch}/longest_word_job").first().word == "ab"
+    assert read_published(spark, f"{scratch}/avg_word_length_job").first().avg_length == 1.5
+
+
 def test_a_batch_over_many_folders_is_inserted_once(spark, scratch):
     rows = spark.range(1000).select(F.col("id").alias("k"), (F.col("id") % 400).alias("part"))
     for _ in range(2):

@@ -172,7 +172,7 @@ def _publish_running(sink: TopicSink, shape, marker: str | None):
 
 def longest_word_job(
     records: DataFrame, sink: TopicSink, checkpoint: str, topic: str | None = None,
-    available_now: bool = False, processing_time: str | None = None,
+    include_key: bool = True, available_now: bool = False, processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep publishing the longest word seen so far under an empty key.
 
@@ -182,7 +182,7 @@ def longest_word_job(
     kept.
     """
     recs = timed_records(records, topic, deduplicate=False)
-    words = timed_words(timed_lines(recs))
+    words = timed_words(timed_lines(recs, include_key))
     best = words.groupBy(F.lit("").alias("name")).agg(
         F.min(F.struct((-F.length("word")).alias("neg_length"), F.col("word").alias("word"))).alias("best")
     )
@@ -229,7 +229,7 @@ def sender_stats_job(
     return _start(stats.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now, processing_time)
 
 
-def running_length_stats(records: DataFrame, topic: str | None = None, deduplicate: bool = True) -> DataFrame:
+def running_length_stats(records: DataFrame, topic: str | None = None, deduplicate: bool = True, include_key: bool = True) -> DataFrame:
     """Running (sum_length, word_count) over all records of a stream.
 
     Totals come per record from string functions, so words are never
@@ -238,7 +238,7 @@ def running_length_stats(records: DataFrame, topic: str | None = None, deduplica
     nothing in update mode.
     """
     recs = timed_records(records, topic, deduplicate=deduplicate)
-    arrays = timed_lines(recs).select(word_array("line").alias("words"))
+    arrays = timed_lines(recs, include_key).select(word_array("line").alias("words"))
     per_record = arrays.select(word_count_of("words").alias("n"), word_chars_of("words").alias("chars")).filter(
         F.col("n") > 0
     )
@@ -254,6 +254,7 @@ def avg_word_length_job(
     without_defaults: bool = False,
     topic: str | None = None,
     deduplicate: bool = True,
+    include_key: bool = True,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -264,7 +265,7 @@ def avg_word_length_job(
     a bounded run that saw no word at all publishes NaN once it ends
     (see `finish_avg_word_length`).
     """
-    stats = running_length_stats(records, topic, deduplicate)
+    stats = running_length_stats(records, topic, deduplicate, include_key)
 
     def shape(batch: DataFrame) -> DataFrame:
         avg = mean_length("sum_length", "word_count")
