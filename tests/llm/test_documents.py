@@ -94,6 +94,15 @@ def test_boundaries_can_be_selected():
         assert (packed.all() == values).all() and [packed.select(i) for i in range(n)] == values.tolist()
 
 
+def test_ids_decode_as_in_the_tokenizers_library_even_if_no_text_has_them():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        codec = sentencepiece.codec_of(file.read())
+    pick = np.random.default_rng(1)
+    rows = [pick.integers(0, most, 9) for most in (300, 32000) for _ in range(500)] + [np.empty(0, np.int64)]
+    found = codec.tokenizer.decode_batch([r.tolist() for r in rows], skip_special_tokens=False)
+    assert codec.decode(rows) == [t.removeprefix(" ") for t in found]
+
+
 def test_pieces_equal_those_of_the_original_library(docs):
     from sentencepiece import SentencePieceProcessor
 

@@ -122,6 +122,10 @@ class Codec:
         """`data`: the bytes of a model file."""
         self.model = Model.parse(data)
         self.tokenizer = self.model.tokenizer()
+        self.spelled = [
+            bytes([int(p[3:5], 16)]) if k == BYTE else p.replace(MARKER, " ").encode()
+            for p, k in zip(self.model.pieces, self.model.kinds, strict=True)
+        ]
         self.known: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}  # those not needed since `known` last grew too large
 
@@ -147,9 +151,16 @@ class Codec:
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         """The text of each row of ids."""
-        found = self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
+        found = [self._joined(x.tolist()) for x in ids]
         return [t[1:] if self.model.space_before and t.startswith(" ") else t for t in found]
 
+    def _joined(self, ids: list[int]) -> str:
+        """The pieces' bytes in turn; the library decodes ids whose bytes are not UTF-8."""
+        try:
+            return b"".join(map(self.spelled.__getitem__, ids)).decode()
+        except UnicodeDecodeError:
+            return self.tokenizer.decode(ids, skip_special_tokens=False)
+
 
 @lru_cache(maxsize=2)
 def codec_of(data: bytes) -> Codec:
