@@ -3,11 +3,13 @@ results do not depend on how the input is partitioned or split."""
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import functions as F
 
 from wordpulse.operators import aggregates as agg
 from wordpulse.operators.records import record_words
-from wordpulse.plans import words
+from wordpulse.plans import consumers, words
 from wordpulse.sources.tables import read_table
 
 
@@ -44,3 +46,13 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     la = agg.longest_word(record_words(records)).collect()
     lb = agg.longest_word(record_words(shuffled)).collect()
     assert la == lb
+
+
+def test_rewinds_do_not_depend_on_the_blocks_of_time(spark):
+    # Made-up commits: ties in time, a move back within a block and one across blocks.
+    steps = [(0, 5), (0, 3), (1, 4), (2, 9), (7, 8), (7, 9), (30, 10), (31, 10), (90, 1)]
+    rows = [("g", "t", 0, offset, datetime.fromtimestamp(second, UTC)) for second, offset in steps]
+    commits = spark.createDataFrame(rows * 2, "group_id string, topic string, partition int, next_offset long, committed_at timestamp")
+    for seconds in (1, 10, 3600):
+        found = consumers.rewinds_of(commits, seconds).collect()
+        assert sorted((r.next_offset, r.prior_max_offset) for r in found) == [(1, 10), (4, 5), (8, 9)]

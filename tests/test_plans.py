@@ -33,3 +33,9 @@ def test_top_k_limits_groups_before_the_shuffle(spark, data_dir):
 def test_dedup_is_a_hash_aggregate(spark, data_dir):
     plan = _plan(words.word_count(spark, f"{data_dir}/sf0.01"))
     assert "SortAggregate" not in plan
+
+
+def test_only_flags_of_records_are_shuffled_for_the_quality_report(spark, data_dir):
+    text = records.record_quality_report(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().treeString()
+    above_first_exchange = text.split("Exchange")[-2]
+    assert "invalid_values" in above_first_exchange and "value#" not in above_first_exchange

@@ -3,8 +3,8 @@
 A group's position in a partition is the next_offset of its latest commit
 (ties to the larger offset); a later commit wins even when it moves back.
 Positions have one row per (group, topic, partition), a number fixed by the
-topics' partition counts rather than by traffic, so joining them to records
-broadcasts them after checking that bound.
+topics' partition counts rather than by traffic; adaptive execution chooses how
+to join them to records from their real size.
 """
 
 from __future__ import annotations
@@ -32,15 +32,28 @@ def consumer_positions(spark: SparkSession, root: str) -> DataFrame:
     return positions_of(read_table(spark, root, "offset_commits"))
 
 
-def rewinds_of(commits: DataFrame) -> DataFrame:
-    """Commits whose offset is below the largest offset committed strictly earlier."""
+# Length of the blocks of time in the two-level running maximum of `rewinds_of`.
+COMMIT_BLOCK_SECONDS = 3600
+
+
+def rewinds_of(commits: DataFrame, block_seconds: int = COMMIT_BLOCK_SECONDS) -> DataFrame:
+    """Commits whose offset is below the largest offset committed strictly earlier.
+
+    The largest earlier offset is found in two levels, so that no task holds a
+    partition's whole history: a prefix over blocks of `block_seconds`, and a
+    running maximum inside each block.
+    """
+    at = F.unix_micros("committed_at")
     distinct = commits.select(*POSITION_KEYS, "next_offset", "committed_at").distinct()
-    earlier = (
-        Window.partitionBy(*POSITION_KEYS)
-        .orderBy(F.unix_micros("committed_at"))
-        .rangeBetween(Window.unboundedPreceding, -1)
+    distinct = distinct.withColumn("block", F.floor(at / (block_seconds * 1_000_000)))
+    block_max = distinct.groupBy(*POSITION_KEYS, "block").agg(F.max("next_offset").alias("block_max"))
+    earlier_blocks = Window.partitionBy(*POSITION_KEYS).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = block_max.select(*POSITION_KEYS, "block", F.max("block_max").over(earlier_blocks).alias("before_block"))
+    earlier = Window.partitionBy(*POSITION_KEYS, "block").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    marked = distinct.withColumn("in_block", F.max("next_offset").over(earlier)).join(prefix, [*POSITION_KEYS, "block"])
+    marked = marked.select(
+        *POSITION_KEYS, "next_offset", "committed_at", F.greatest("in_block", "before_block").alias("prior_max_offset")
     )
-    marked = distinct.withColumn("prior_max_offset", F.max("next_offset").over(earlier))
     return marked.filter(F.col("next_offset") < F.col("prior_max_offset"))
 
 

@@ -81,28 +81,27 @@ def topic_redeliveries(spark: SparkSession, root: str) -> DataFrame:
 def record_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: rows, distinct records and counts of problem records, plus time range.
 
-    One aggregation over all payload columns yields each distinct record with
-    its number of copies; a second, per topic, counts the problems.
+    Each row is reduced to flags before copies are counted, so the shuffle that
+    brings copies together carries no text. A second aggregation, per topic,
+    counts the records with each flag.
     """
-    raw = _records(spark, root).select("topic", "partition", "offset", "key", "value", "timestamp")
-    per_record = raw.groupBy("topic", "partition", "offset", "key", "value", "timestamp").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
-
-    def n(cond):
-        return F.count(F.when(cond, F.lit(1)))
-
     key, value = F.col("key"), F.col("value")
+    problems = {
+        "null_keys": key.isNull(),
+        "empty_keys": F.octet_length(key) == 0,
+        "null_values": value.isNull(),
+        "empty_values": F.octet_length(value) == 0,
+        "invalid_keys": ~is_valid_utf8(key),
+        "invalid_values": ~is_valid_utf8(value),
+        "wordless": ~key_value_line(key, value).rlike(WORD_PATTERN),
+    }
+    identity = ["topic", "partition", "offset", "timestamp"]
+    flagged = _records(spark, root).select(*identity, *[found.alias(name) for name, found in problems.items()])
+    per_record = flagged.groupBy(*identity, *problems).agg(F.count(F.lit(1)).alias("copies"))
     return per_record.groupBy("topic").agg(
         F.sum("copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("records"),
-        n(key.isNull()).alias("null_keys"),
-        n(F.octet_length(key) == 0).alias("empty_keys"),
-        n(value.isNull()).alias("null_values"),
-        n(F.octet_length(value) == 0).alias("empty_values"),
-        n(~is_valid_utf8(key)).alias("invalid_keys"),
-        n(~is_valid_utf8(value)).alias("invalid_values"),
-        n(~key_value_line(key, value).rlike(WORD_PATTERN)).alias("wordless"),
+        *[F.count_if(name).alias(name) for name in problems],
         F.min("timestamp").alias("min_ts"),
         F.max("timestamp").alias("max_ts"),
     )
