@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 
@@ -52,6 +53,28 @@ def test_similar_documents_match_all_pairs(docs):
     assert found == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
+def test_large_groups_of_near_copies_are_compared_in_bounded_parts(spark, monkeypatch):
+    # Made up: copies of one text with some words changed, from few to too many to be similar.
+    pick = random.Random(7)
+    base = [f"w{i}" for i in range(120)]
+    texts = [" ".join(f"x{pick.random()}" if pick.random() < rate else w for w in base) for rate in [0.005] * 60 + [0.02] * 40 + [0.04] * 40]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(116)} for t in texts]
+    component = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            component = [min(component[a], component[b]) if c in (component[a], component[b]) else c for c in component]
+    placed = []
+    in_parts = shingle_join._in_parts
+    monkeypatch.setattr(shingle_join, "GROUP_MEMBERS", 2400)
+    monkeypatch.setattr(shingle_join, "_in_parts", lambda known: placed.append(in_parts(known)) or placed[0])
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_documents(docs).collect()}
+    assert found == dict(enumerate(component))
+    parts = placed[0].groupBy("component", "part").agg(F.sum("n").alias("n")).collect()
+    assert len(parts) > 5 and max(r.n for r in parts) <= 2 * 2400
+    assert sum(r.n for r in parts) < 3 * 116 * len(texts)
+
+
 def test_trie_finds_exactly_the_similar_sets():
     random_numbers = np.random.default_rng(2)
     for _ in range(30):

@@ -34,7 +34,7 @@ from wordpulse.llm.trie import Trie
 
 COUNTERS = 1 << 20
 FILTER_BITS = 1 << 24
-# Numbers held by one task's prefix tree; larger groups are compared in pairs of parts.
+# Numbers held by one task's prefix tree; larger groups are compared in parts.
 GROUP_MEMBERS = 2_000_000
 
 
@@ -56,7 +56,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     sets = saved(_ordered_sets(docs, words, order, id_filter(open_ids)), "shingle-sets")
     again = common_levels(sets, "members", lambda members: np.frombuffer(members, np.uint64))
     groups = connected_components(_shared_members(sets, percent, again))
-    linked = connected_components(_links(sets, groups, percent))
+    linked = connected_components(_links(sets, groups, again, percent))
     named = classes.join(linked, classes["first"] == linked["id"], "left").select("set_key", F.coalesce("component", "first").alias("component_id"))
     documents = seen.where("doc_id is not null").select("doc_id", "n", "set_key")
     return documents.join(named, "set_key", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
@@ -259,31 +259,26 @@ def _reordered(members: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return members[np.lexsort((members, level))]
 
 
-def _links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _links(sets: DataFrame, groups: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
     """Links a, b between similar sets that connect all similar sets of each group.
 
-    A group too large for one task is cut into parts, and each pair of parts is
-    compared in a task of its own.
+    A group too large for one task is compared in parts. What is similar across parts
+    mostly joins through sets that all parts have; `_links_across` finds the rest.
     """
     grouped = sets.select("doc_id", "n").join(groups, F.col("doc_id") == groups["id"]).select("id", "n", "component")
-    parts = grouped.groupBy("component").agg(F.ceil(F.sum("n") / (GROUP_MEMBERS // 2)).alias("parts")).select("component", F.when(F.col("parts") <= 2, 1).otherwise(F.col("parts")).alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    known = saved(grouped.join(parts, "component").select("id", "component", "parts"), "shingle-groups")
-    placed = (
-        sets.join(known, sets["doc_id"] == known["id"])
-        .withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .withColumn("low", F.least("part", "other"))
-        .withColumn("high", F.greatest("part", "other"))
-    )
-    placed = placed.withColumn("bucket", F.pmod(F.xxhash64("component", "low", "high"), F.lit(4 * partitions(sets.sparkSession))))
+    totals = grouped.groupBy("component").agg(F.sum("n").alias("total"))
+    parts = F.when(F.col("total") > GROUP_MEMBERS, F.ceil(F.col("total") / (GROUP_MEMBERS // 2))).otherwise(1)
+    known = saved(grouped.join(totals, "component").withColumn("parts", parts), "shingle-groups")
+    # Small groups share tasks; each part of a large one has its own.
+    task = F.when(F.col("parts") > 1, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), F.lit(4 * partitions(sets.sparkSession))))
+    placed = sets.select("doc_id", "members").join(_in_parts(known).withColumn("task", task), F.col("doc_id") == F.col("id"))
 
     def compare(table: pa.Table) -> pa.Table:
         links = []
-        table = table.sort_by([("component", "ascending"), ("low", "ascending"), ("high", "ascending")])
-        keys = np.stack([table[c].to_numpy() for c in ("component", "low", "high")])
-        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1), len(table)]
-        ids, members = table["doc_id"].to_numpy(), table["members"]
+        table = table.sort_by("component")
+        keys = table["component"].to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(table)]
+        ids, members = table["id"].to_numpy(), table["members"]
         for start, end in zip(cuts, cuts[1:], strict=False):
             if end - start > 1:
                 tree = Trie([np.frombuffer(m, np.uint64) for m in members[start:end].to_pylist()], percent)
@@ -291,7 +286,76 @@ def _links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
-    return placed.select("bucket", "component", "low", "high", "doc_id", "members").groupBy("bucket").applyInArrow(compare, "a long, b long")
+    links = placed.select("task", "part", "component", "id", "members").groupBy("task", "part").applyInArrow(compare, "a long, b long")
+    large = known.where("parts > 1")
+    if large.isEmpty():
+        return links
+    links = saved(links, "shingle-links")
+    return links.union(_links_across(sets, large, links, levels, percent))
+
+
+def _in_parts(known: DataFrame) -> DataFrame:
+    """Rows of `known` with the part of their group that they go to; a few sets of a large group go to all."""
+    everywhere = (F.col("parts") > 1) & (F.pmod(F.xxhash64(F.lit(1), "id"), F.col("total")) < GROUP_MEMBERS // 4)
+    own = F.array(F.pmod(F.xxhash64("id"), F.col("parts")))
+    return known.withColumn("part", F.explode(F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(own)))
+
+
+def _links_across(sets: DataFrame, large: DataFrame, links: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
+    """Links between clusters of large groups that `links` has not joined yet.
+
+    Of two such clusters, one at least is not the largest of its group. The sets of
+    those are dealt to seats, and every set visits the seats where one of another
+    cluster, of a fitting size, has a first member of its own. Visitors of a seat are
+    dealt to rooms, so that a task holds a bounded number of n-grams.
+    """
+    half = GROUP_MEMBERS // 2
+    joined = connected_components(links).select("id", F.col("component").alias("cluster"))
+    clusters = large.select("id", "n", "component").join(joined, "id", "left").withColumn("cluster", F.coalesce("cluster", "id"))
+    sizes = clusters.groupBy("component", "cluster").agg(F.sum("n").alias("size"))
+    main = sizes.groupBy("component").agg(F.max_by("cluster", F.struct("size", "cluster")).alias("main"), (F.sum("size") - F.max("size")).alias("rest"))
+    seat = F.when(F.col("cluster") != F.col("main"), F.pmod(F.xxhash64("id"), F.greatest(F.lit(1), F.ceil(F.col("rest") / half))))
+    clusters = saved(clusters.join(main, "component").select("id", "n", "component", "cluster", seat.alias("seat")), "shingle-clusters")
+    seated = clusters.where("seat is not null")
+    if seated.isEmpty():
+        return links.limit(0)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = [_reordered(np.frombuffer(m, np.uint64), levels) for m in batch.column("members").to_pylist()]
+            starts = [m[: len(m) - -(-percent * len(m) // 100) + 1] for m in members]
+            if starts:
+                rows = batch.select(["id", "n", "component", "cluster", "seat"]).take(pa.array(np.repeat(np.arange(len(starts)), [len(x) for x in starts])))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.concatenate(starts).view(np.int64))], [*rows.schema.names, "member"])
+
+    def first_members(rows: DataFrame) -> DataFrame:
+        found = sets.select("doc_id", "members").join(rows, F.col("doc_id") == F.col("id")).drop("doc_id")
+        return found.mapInArrow(first, "id long, n long, component long, cluster long, seat long, member long")
+
+    held = first_members(seated).groupBy("component", "member", "seat").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.min("cluster").alias("low"), F.max("cluster").alias("high"))
+    fits = (F.col("n") * 100 >= F.col("least") * percent) & (F.col("most") * 100 >= F.col("n") * percent)
+    other = (F.col("cluster") != F.col("low")) | (F.col("cluster") != F.col("high"))
+    visits = first_members(clusters).drop("seat").join(held, ["component", "member"]).where(fits & other)
+    visits = saved(visits.select("id", "n", "component", "cluster", "seat").distinct(), "shingle-visits")
+    rooms = visits.groupBy("component", "seat").agg(F.ceil(F.sum("n") / half).alias("rooms"))
+    columns = ["id", "component", "cluster", "seat", "room", "seated"]
+    visitors = visits.join(rooms, ["component", "seat"]).withColumn("room", F.pmod(F.xxhash64("id"), F.col("rooms"))).withColumn("seated", F.lit(False))
+    hosts = seated.join(rooms, ["component", "seat"]).withColumn("room", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rooms") - 1))).withColumn("seated", F.lit(True))
+    placed = sets.select("doc_id", "members").join(visitors.select(columns).union(hosts.select(columns)), F.col("doc_id") == F.col("id"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        tree = Trie([np.frombuffer(m, np.uint64) for m in table["members"].to_pylist()], percent)
+        cluster = table["cluster"].to_numpy().copy()
+        found = []
+        for i in np.flatnonzero(table["seated"].to_numpy()):
+            near = np.unique(cluster[tree.near(i, cluster != cluster[i])])
+            found += [(cluster[i], c) for c in near]
+            if len(near):
+                cluster[np.isin(cluster, near)] = cluster[i]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+    return placed.select("members", *columns).groupBy("component", "seat", "room").applyInArrow(compare, "a long, b long")
 
 
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:
