@@ -135,7 +135,9 @@ def _shared_starts(docs: DataFrame, words: int, percent: int, levels: np.ndarray
             member = mix(np.concatenate(first)) if first else np.empty(0, np.uint64)
             owner = np.repeat(np.array(keys, np.int64), [len(x) for x in first])
             yield from _dealt(member, owner, buckets)
-            bucket = pa.array([k % buckets for k in keys], pa.int32())
+            # These rows need not meet, so many equal sets do not share a bucket.
+            place = mix(np.array([row if x is None else x for row, x in enumerate(ids)], np.int64).view(np.uint64))
+            bucket = pa.array((place % np.uint64(buckets)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [bucket, pa.nulls(len(ids), pa.binary()), pa.nulls(len(ids), pa.binary()), pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64())], SENT
             )
