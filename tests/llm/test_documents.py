@@ -108,6 +108,15 @@ def test_repeated_passages_go_from_later_documents(docs):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found.collect()} == expected
 
 
+def test_a_passage_of_many_documents_is_sent_once_for_each_batch(spark):
+    passage = " ".join(f"w{i}" for i in range(30))
+    docs = spark.range(0, 1000, 1, 2).select(F.col("id").alias("doc_id"), F.concat(F.lit(passage + " end"), "id").alias("text"))
+    sent = substring_dedup._sent_pieces(docs, 13).agg(F.sum(F.length("low") / 4)).first()[0]
+    assert sent == 1000 + 2 * 18  # the last run of each document is its own
+    removed = {r.doc_id: r.n_removed for r in substring_dedup.without_repeats(docs).collect()}
+    assert removed == {i: 30 if i else 0 for i in range(1000)}
+
+
 def test_token_files_give_the_ids_back(docs, scratch):
     from tokenizers import Tokenizer
 
