@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wordpulse.llm import mixing, quality, sentencepiece, shingle_join, substring_dedup, token_files
 from wordpulse.llm.trie import Trie
 
@@ -164,6 +165,19 @@ def test_mix_meets_targets_and_reruns_agree(docs):
     assert abs(sum({r.source: r.target for r in rows}.values()) - 1.5 * sum(r["size"] for r in rows)) < 1
 
 
+def test_repeated_rows_are_mixed_as_often_as_asked(docs):
+    twice = docs.union(docs)
+    asked = {r.doc_id: r.copies for r in mixing.mix(twice).groupBy("doc_id").agg(F.sum(F.size("shards")).alias("copies")).collect()}
+    found = {r.doc_id: r["count"] for r in mixing.mixed_documents(twice).groupBy("doc_id").count().collect()}
+    assert found == {i: n for i, n in asked.items() if n} and max(found.values()) <= 4
+
+
+def test_one_row_of_each_document_is_kept(spark, docs):
+    once = corpus_pipeline.keep_one_of_each(spark, docs, "").orderBy("doc_id").collect()
+    assert corpus_pipeline.keep_one_of_each(spark, docs.union(docs), "").orderBy("doc_id").collect() == once
+    assert len(once) == len({r.doc_id for r in once}) < docs.count()
+
+
 def test_quality_separates_held_out_texts(spark):
     # Made up: good texts are plain sentences, bad ones shout or consist of signs.
     pick = random.Random(1)

@@ -70,16 +70,16 @@ def same(left: Column, right: Column) -> Column:
 def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), percent: int = 150, most: int = 2, levels: int = 4) -> DataFrame:
     """What the mix takes of each row of `docs` (doc_id, source, text).
 
-    Returns doc_id, source, size (words), source_size, target (of its source, in
-    words), taken (words, repeats counted) and shards: the output shard of each
-    copy, one of 2 ** levels. A document without words or a null text has size 0 and
+    Returns doc_id, row (a hash of all columns), source, size (words), source_size,
+    target (of its source, in words), taken (words, repeats counted) and shards: the
+    output shard of each copy, one of 2 ** levels. A document without words or a null text has size 0 and
     may be taken too, at no cost. Null is a source like any other.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = saved(docs.select("doc_id", "source", size.alias("size")), "document-sizes")
+    sized = saved(docs.select("doc_id", F.xxhash64(*docs.columns).alias("row"), "source", size.alias("size")), "document-sizes")
     targets = saved(source_targets(sized, weights, percent, most), "source-targets")
     t = targets.withColumnRenamed("source", "_source")
-    place = F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.lit(1 << 40))
+    place = F.pmod(F.xxhash64(F.lit(SEED), F.coalesce("doc_id", "row")), F.lit(1 << 40))
     count = F.least(F.lit(BLOCKS), F.greatest(F.lit(1), F.ceil(F.col("documents") / 16)))
     placed = sized.join(t, same(sized["source"], t["_source"])).drop("_source").withColumn("place", place).withColumn("block", F.floor(F.col("place") * count / (1 << 40)))
 
@@ -105,19 +105,24 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), percent: int = 15
     last = last.withColumn("fits", F.sum("size").over(one.orderBy("place", "doc_id")) <= F.col("room"))
     last = last.withColumn("room", F.col("room") - F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).over(one))
     off = F.abs(F.col("size") - F.col("room"))
-    nearest = F.row_number().over(one.orderBy("fits", off, "doc_id")) == 1
+    nearest = F.row_number().over(one.orderBy("fits", off, "doc_id", "row")) == 1
     last = last.withColumn("copies", F.col("passes") + (F.col("fits") | (nearest & (off < F.col("room")))).cast("int")).drop("room", "fits")
     rows = rows.where("extra <> 2").withColumn("copies", F.col("passes") + F.col("extra")).unionByName(last)
     return rows.select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken"), F.slice(F.coalesce("shards", F.array().cast("array<int>")), F.lit(1), F.col("copies").cast("int")).alias("shards")
+        "doc_id", "row", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken"), F.slice(F.coalesce("shards", F.array().cast("array<int>")), F.lit(1), F.col("copies").cast("int")).alias("shards")
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: rows of `docs`, some repeated, dealt to shards and shuffled there."""
-    copies = mix(docs).select(F.col("doc_id").alias("_id"), F.posexplode("shards").alias("_copy", "_shard"))
-    joined = docs.join(copies, docs["doc_id"] == copies["_id"])
-    return joined.repartition("_shard", "_id").sortWithinPartitions("_shard", F.xxhash64(F.lit(SEED), "_id", "_copy")).select(*docs.columns)
+    """The mix itself: rows of `docs`, some repeated, dealt to shards and shuffled there.
+
+    Equal rows are taken as often as the mix takes all of them together.
+    """
+    key = F.coalesce("doc_id", F.lit(0)).alias("_id")
+    shards = mix(docs).where(F.size("shards") > 0).groupBy(key, F.col("row").alias("_row")).agg(F.array_sort(F.flatten(F.collect_list("shards"))).alias("_shards"))
+    rows = docs.select("*", key, F.xxhash64(*docs.columns).alias("_row")).dropDuplicates(["_id", "_row"])
+    copies = rows.join(shards, ["_id", "_row"]).select("*", F.posexplode("_shards").alias("_copy", "_shard"))
+    return copies.repartition("_shard", "_id", "_row").sortWithinPartitions("_shard", F.xxhash64(F.lit(SEED), "_id", "_row", "_copy")).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
