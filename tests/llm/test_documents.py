@@ -178,6 +178,24 @@ def test_one_row_of_each_document_is_kept(spark, docs):
     assert len(once) == len({r.doc_id for r in once}) < docs.count()
 
 
+def test_documents_without_an_id_stay_and_have_no_links(spark, scratch):
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text, "a"), (2, text, "a"), (None, text, "a"), (None, text + " end", "a"), (None, None, None)], "doc_id long, text string, source string")
+    similar = [tuple(r) for r in shingle_join.similar_documents(docs).collect()]
+    assert sorted(similar, key=str) == [(1, 36, 1), (2, 36, 1), (None, 0, None), (None, 36, None), (None, 37, None)]
+    removed = [(r.doc_id, r.n_removed) for r in substring_dedup.without_repeats(docs).collect()]
+    assert sorted(removed, key=str) == [(1, 0), (2, 40), (None, 0), (None, 0), (None, 0)]
+    tokens = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = token_files.read_token_files(token_files.write_token_files(docs, tokens, 1, f"{scratch}/unnamed")).collect()
+    named = next(r for r in files if r.doc_id == 1)
+    assert sorted((r.doc_id for r in files), key=str) == [1, 2, None, None, None]
+    assert sum(r.ids_crc32 == named.ids_crc32 for r in files) == 3
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id for r in kept), key=str) == [1, None, None, None]
+    asked = mixing.mix(docs).agg(F.sum(F.size("shards"))).first()[0]
+    assert mixing.mixed_documents(docs).count() == asked
+
+
 def test_quality_separates_held_out_texts(spark):
     # Made up: good texts are plain sentences, bad ones shout or consist of signs.
     pick = random.Random(1)

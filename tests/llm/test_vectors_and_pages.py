@@ -49,6 +49,15 @@ def test_archived_pages_come_back(spark, scratch):
     assert all(bytes(r.payload) == full[r.page_id] for r in found if r.record_type == "response")
 
 
+def test_vectors_and_pages_without_an_id(spark, scratch):
+    vectors = spark.createDataFrame([(1, [1, 2]), (2, [2, 1]), (None, [9, 9])], "vec_id long, v array<long>")
+    assert {(r.query_id, r.vec_id) for r in topk.top_k(vectors, vectors, 2).collect()} == {(1, 2), (2, 1)}
+    html = "made up " * 200
+    pages = spark.createDataFrame([(1, "http://a/", html), (2, "http://b/", html), (None, "http://c/", html)], "page_id long, url string, html string")
+    found = {(r.page_id, r.url, r.record_type, r.refers_to) for r in archive.read_packages(archive.write_packages(pages, f"{scratch}/unnamed")).collect()}
+    assert found == {(1, "http://a/", "revisit", 2), (2, "http://b/", "response", None), (None, "http://c/", "response", None)}
+
+
 def test_wide_directories_are_read():
     file = io.BytesIO()
     with zipfile.ZipFile(file, "w") as package, package.open(zipfile.ZipInfo("a"), "w", force_zip64=True) as member:

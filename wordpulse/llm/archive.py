@@ -18,6 +18,7 @@ import hashlib
 import io
 import json
 import struct
+import uuid
 import zipfile
 from collections.abc import Iterator
 
@@ -34,11 +35,12 @@ RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 WRITTEN_AT = "2024-05-06T00:00:00Z"
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC record; a revisit has the HTTP header alone."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+    """One WARC record; a revisit has the HTTP header alone. Without a page_id it has a random name."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {WRITTEN_AT}"]
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
+    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{name}>", f"WARC-Date: {WRITTEN_AT}"]
     if url:
         lines.append("WARC-Target-URI: " + "".join(url.splitlines()))
     if refers_to is not None:
@@ -61,8 +63,8 @@ def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 
 
 def page_number(name: str | None) -> int | None:
-    """The page_id in a record's name."""
-    return int(name[:-1].rpartition(":")[2]) if name else None
+    """The page_id in a record's name, if it has one."""
+    return int(name[:-1].rpartition(":")[2]) if name and name.startswith("<urn:page:") else None
 
 
 class Package:
@@ -126,7 +128,7 @@ class Package:
 def write_packages(pages: DataFrame, folder: str, least: int = 1000) -> DataFrame:
     """Write each row of `pages` (page_id, url, html) as a record; returns the packages' addresses.
 
-    A null html is an empty payload.
+    A null html is an empty payload. A page with a null page_id is written in full.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     known = saved(pages.select("page_id", F.sha1(F.col("html").cast("binary")).alias("digest"), F.octet_length("html").alias("size")), "page-digests")
@@ -146,7 +148,7 @@ def write_packages(pages: DataFrame, folder: str, least: int = 1000) -> DataFram
                 digest = hashlib.sha1(html).hexdigest()
                 packed = gzip.compress(record(page_id, url, html, digest, refers_to), 3, mtime=0)
                 data.write(packed)
-                index.append(f"{page_id} {WRITTEN_AT} {json.dumps({'offset': str(at), 'length': str(len(packed)), 'digest': digest})}\n".encode())
+                index.append(f"{'-' if page_id is None else page_id} {WRITTEN_AT} {json.dumps({'offset': str(at), 'length': str(len(packed)), 'digest': digest})}\n".encode())
                 at += len(packed)
         if address is not None:
             data.close()

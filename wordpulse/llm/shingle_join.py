@@ -44,7 +44,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     `docs` has doc_id (long, unique) and text; other columns are ignored.
     component_id is the smallest doc_id reachable by links, itself included.
     A null or blank text has no n-grams and no link; a text of fewer than
-    `words` words has its whole sequence as one. Case of A-Z is ignored.
+    `words` words has its whole sequence as one. Case of A-Z is ignored. A row with
+    a null doc_id has no link, and its component_id is null.
     """
     docs = docs.select("doc_id", "text")
     known = WordHashes()
@@ -58,8 +59,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     groups = connected_components(_shared_members(sets, percent, again))
     linked = connected_components(_links(sets, groups, again, percent))
     named = classes.join(linked, classes["first"] == linked["id"], "left").select("set_key", F.coalesce("component", "first").alias("component_id"))
-    documents = seen.where("doc_id is not null").select("doc_id", "n", "set_key")
-    return documents.join(named, "set_key", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    documents = seen.where("n is not null").select("doc_id", "n", "set_key")
+    return documents.join(named, "set_key", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def shingles(text: bytes | None, words: int, known: WordHashes) -> np.ndarray:
@@ -124,13 +125,14 @@ def _shared_starts(docs: DataFrame, words: int, percent: int, levels: np.ndarray
         known = WordHashes()
         for batch in batches:
             ids, keys, sizes, first, sent = batch.column("doc_id").to_pylist(), [], [], [], set()
-            for text in texts(batch.column("text")):
+            for doc_id, text in zip(ids, texts(batch.column("text")), strict=True):
                 members = ordered_set(shingles(text, words, known), levels)
                 key = xxh3_64_intdigest(members.tobytes()) >> 1
                 keys.append(key)
                 sizes.append(len(members))
-                new = len(members) > 0 and key not in sent
-                sent.add(key)
+                new = len(members) > 0 and doc_id is not None and key not in sent
+                if new:
+                    sent.add(key)
                 first.append(members[: _start(len(members), percent)] if new else members[:0])
             member = mix(np.concatenate(first)) if first else np.empty(0, np.uint64)
             owner = np.repeat(np.array(keys, np.int64), [len(x) for x in first])
@@ -219,7 +221,7 @@ def _ordered_sets(docs: DataFrame, words: int, levels: np.ndarray, table: np.nda
             sets = [ordered_set(shingles(t, words, known), levels) for t in texts(chosen.column("text"))]
             yield pa.RecordBatch.from_arrays([chosen.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "n", "members"])
 
-    placed = docs.withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
+    placed = docs.where("doc_id is not null").withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
     return placed.mapInArrow(build, "doc_id long, n long, members binary").where("n > 0")
 
 

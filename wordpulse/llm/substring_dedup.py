@@ -38,10 +38,11 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     document with a smaller doc_id. Runs are judged on the input, so what is
     removed from one document still counts for later ones. kept_text holds the
     other words joined by one space. A null text counts as empty; columns of
-    `docs` with the added names are replaced.
+    `docs` with the added names are replaced. A row with a null doc_id loses
+    nothing, and nothing is removed for its sake.
     """
     docs = docs.drop("kept_text", "n_words", "n_removed")
-    spans = saved(repeated_spans(docs.select("doc_id", "text"), window), "repeated-spans")
+    spans = saved(repeated_spans(docs.where("doc_id is not null").select("doc_id", "text"), window), "repeated-spans")
     found = spans.groupBy("doc_id").agg(F.collect_list("spans").alias("_spans"))
     joined = docs.select("doc_id", F.struct(*docs.columns).alias("_row")).join(found, "doc_id", "left")
 

@@ -92,21 +92,27 @@ class EliasFano:
         return cls(first, most, low_bits, n, file.read(low), file.read(high))
 
 
-def write_file(file: pa.NativeFile, doc_ids: np.ndarray, lengths: np.ndarray, ids: bytes, width: int) -> None:
-    """Documents in ascending doc_id order; `ids` holds those of all of them, `width` bytes each."""
-    file.write(MARK + np.array([width, len(doc_ids)], "<i8").tobytes())
+def write_file(file: pa.NativeFile, doc_ids: np.ndarray | None, lengths: np.ndarray, ids: bytes, width: int) -> None:
+    """Documents in ascending doc_id order; `ids` holds those of all of them, `width` bytes each.
+
+    Without `doc_ids`, those of all documents are null, and the width is written as a negative number.
+    """
+    file.write(MARK + np.array([-width if doc_ids is None else width, len(lengths)], "<i8").tobytes())
     file.write(EliasFano.of(np.cumsum(lengths)).to_bytes())
-    file.write(EliasFano.of(doc_ids).to_bytes())
+    if doc_ids is not None:
+        file.write(EliasFano.of(doc_ids).to_bytes())
     file.write(ids)
 
 
-def read_file(file: pa.NativeFile) -> Iterator[tuple[int, np.ndarray]]:
+def read_file(file: pa.NativeFile) -> Iterator[tuple[int | None, np.ndarray]]:
     """doc_id and ids of each document of a file, in order."""
     if file.read(8) != MARK:
         raise ValueError("not a file of token ids")
     width, n = np.frombuffer(file.read(16), "<i8").tolist()
-    ends, doc_ids = EliasFano.from_file(file, n).all(), EliasFano.from_file(file, n).all()
-    for doc_id, length in zip(doc_ids.tolist(), np.diff(ends, prepend=0).tolist(), strict=True):
+    ends = EliasFano.from_file(file, n).all()
+    doc_ids = EliasFano.from_file(file, n).all().tolist() if width > 0 else [None] * n
+    width = abs(width)
+    for doc_id, length in zip(doc_ids, np.diff(ends, prepend=0).tolist(), strict=True):
         yield doc_id, np.frombuffer(file.read(length * width), f"<u{width}")
 
 
@@ -174,7 +180,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
 
     Returns one row for each file: place (their order), address, documents and
     tokens. Files cover ranges of doc_id in ascending order; `end_id` closes
-    each document. A null text counts as empty. The tokenizer, a file of the
+    each document. A null text counts as empty. Documents with a null doc_id are in
+    files of their own behind all others. The tokenizer, a file of the
     tokenizers library, must drop white space and split texts at it.
     """
     spark = docs.sparkSession
@@ -183,6 +190,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     shares = [i / partitions(spark) for i in range(1, partitions(spark))]
     cuts = docs.agg(F.percentile_approx("doc_id", shares or [0.5], 100_000)).first()[0] or []
     cuts = np.unique(np.array(cuts, np.int64))
+    unnamed_files = partitions(spark)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_ids(definition, width)
@@ -193,16 +201,19 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
                 words = [(t or b"").split() for t in texts(batch.column("text").slice(at, 2000))]
                 known.learn(words)
                 ids += [b"".join(map(known.__getitem__, w)) + end for w in words]
-            place = np.searchsorted(cuts, batch.column("doc_id").to_numpy())
+            place = np.searchsorted(cuts, batch.column("doc_id").fill_null(0).to_numpy())
+            for row in np.flatnonzero(batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)):
+                place[row] = len(cuts) + 1 + zlib.crc32(ids[row]) % unnamed_files
             yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), batch.column("doc_id"), pa.array(ids, pa.binary())], ["place", "doc_id", "ids"])
 
     def write(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
+        unnamed = table["doc_id"].null_count > 0
+        table = table.sort_by("ids" if unnamed else "doc_id")
         ids = table["ids"].to_pylist()
         lengths = np.array([len(x) // width for x in ids])
         address, file = created(folder, ".ids")
         with file:
-            write_file(file, table["doc_id"].to_numpy(), lengths, b"".join(ids), width)
+            write_file(file, None if unnamed else table["doc_id"].to_numpy(), lengths, b"".join(ids), width)
         return pa.table({"place": table["place"][:1], "address": [address], "documents": [len(ids)], "tokens": [int(lengths.sum())]})
 
     encoded = docs.select("doc_id", "text").mapInArrow(encode, "place int, doc_id long, ids binary")

@@ -107,11 +107,11 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     """query_id, rank, vec_id and score: each query's k highest inner products with other rows.
 
     Both tables have vec_id and v, an array of whole numbers, null for rows that take
-    no part; all arrays are of one length. A query is never its own result. Ties go
+    no part; all arrays are of one length. Nor do rows with a null vec_id take part. A query is never its own result. Ties go
     to the smaller vec_id. Fewer than k candidates are all returned.
     """
-    asked = blocks(queries.where("v is not null"), QUERIES, "query")
-    held = blocks(vectors.where("v is not null"), VECTORS, "vector")
+    asked = blocks(queries.where("v is not null and vec_id is not null"), QUERIES, "query")
+    held = blocks(vectors.where("v is not null and vec_id is not null"), VECTORS, "vector")
     names = ["query_id", "vec_id", "score"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
