@@ -108,7 +108,7 @@ def test_words_by_reading_time_sum_to_all_words(spark, data_dir):
     folder = f"{data_dir}/odd"
     got = streams.top_k_words_processing_time(spark, folder, k=1_000_000).agg(F.sum("count")).first()[0]
     rows = read_table(spark, folder, "topic_records").filter("topic = 'chat-lines'")
-    lines = words.to_lines(rows)  # that job counts every copy it reads
+    lines = words.to_lines(rows.dropDuplicates(["topic", "partition", "offset"]))
     assert got == words.to_words(lines).count()
 
 

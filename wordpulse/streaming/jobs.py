@@ -114,7 +114,7 @@ def top_k_words_job(
         recs = timed_records(records, topic, time_basis, watermark_delay, deduplicate, seconds)
         lines = timed_lines(recs, include_key)
     else:
-        recs = timed_records(records, topic, time_basis, None, deduplicate=False)
+        recs = timed_records(records, topic, time_basis, None, deduplicate)
         beats = heartbeat.select("ts", F.lit("").alias("line"))
         lines = timed_lines(recs, include_key).unionByName(beats).withWatermark("ts", watermark_delay)
     return top_k_words_query(timed_words(lines), sink, checkpoint, k, seconds, available_now, processing_time)
