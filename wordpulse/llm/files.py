@@ -1,11 +1,13 @@
-"""Binary files in the shared folder, written and read by tasks on any machine."""
+"""What tasks read and write: binary files in the shared folder, and texts a bounded stretch at a time."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import compute, fs
 
 
 def created(folder: str, ending: str) -> tuple[str, pa.NativeFile]:
@@ -24,3 +26,13 @@ def opened(address: str) -> pa.NativeFile:
     """An existing file, open for reading at any place."""
     system, path = fs.FileSystem.from_uri(address)
     return system.open_input_file(path)
+
+
+def text_slices(batch: pa.RecordBatch, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of `batch` in turn, cut so that the column text has about `most` bytes a slice, or one row."""
+    size = np.cumsum(compute.fill_null(compute.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64))
+    at = 0
+    while at < len(batch):
+        end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + most, "right")))
+        yield batch.slice(at, end - at)
+        at = end
