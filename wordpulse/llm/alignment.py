@@ -105,6 +105,18 @@ class Aligner:
         signs = self.written[order].view(np.uint8)
         return signs[signs != 0].tobytes(), np.cumsum(self.lengths[order])
 
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """For each text how many ids both have and how many groups, and the groups as text; then all linked pairs."""
+        ids = self.encode(texts)
+        sizes = [np.array([len(x) for x in side], np.int64) for side in ids]
+        first, second = (np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in zip(ids, sizes, strict=True))
+        a, b = self.groups(first, second)
+        written, until = self.text(first, second, a, b)
+        ends = [np.append(0, np.cumsum(n)) for n in sizes]
+        until = np.append(0, until)[ends[0] + ends[1]].tolist()
+        text = [written[s : max(s, e - 1)].decode() for s, e in pairwise(until)]
+        return np.stack([*sizes, np.diff(np.searchsorted(a, ends[0]))]), text, (first[a] << 32) | second[b]
+
 
 @lru_cache(maxsize=2)
 def aligner(vocabulary: str, model: bytes) -> Aligner:
@@ -131,25 +143,18 @@ def aligned(docs: DataFrame, vocabulary_file: str, model_file: str) -> DataFrame
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows in text_slices(batch):
-                ids = tools.encode(rows.column("text").to_pylist())
-                sizes = [np.array([len(x) for x in side]) for side in ids]
-                first, second = (np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in zip(ids, sizes, strict=True))
-                a, b = tools.groups(first, second)
-                written, until = tools.text(first, second, a, b)
-                ends = [np.append(0, np.cumsum(n)) for n in sizes]
-                groups = np.searchsorted(a, ends[0])  # groups before each document
-                until = np.append(0, until)[ends[0] + ends[1]]
-                text = [written[s : max(s, e - 1)].decode() for s, e in pairwise(until.tolist())]
-                place, pairs = pd.factorize((first[a] << 32) | second[b])
+                parts = [tools.align(part.column("text").to_pylist()) for part in text_slices(rows, 500_000)]
+                sizes, text, linked = np.concatenate([p[0] for p in parts], 1), [t for p in parts for t in p[1]], np.concatenate([p[2] for p in parts])
+                place, pairs = pd.factorize(linked)
                 many = np.bincount(place, minlength=len(pairs))
                 common = np.argsort(-many, kind="stable")  # frequent pairs get small numbers, which compress well
                 rank = np.empty(len(pairs), "<u4")
                 rank[common] = np.arange(len(pairs))
-                links = rank[place]
+                links, until = rank[place], np.append(0, np.cumsum(sizes[2])).tolist()
                 listed = [[x.tobytes()] + [None] * (len(rows) - 1) for x in (pairs[common].astype("<i8"), many[common].astype("<u4"))]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), *(pa.array(x.astype(np.int64)) for x in (*sizes, np.diff(groups))), pa.array(text, pa.string()), pa.array(np.full(len(rows), block)),
-                     pa.array([links[s:e].tobytes() for s, e in pairwise(groups.tolist())], pa.binary()), *(pa.array(x, pa.binary()) for x in listed)],
+                    [rows.column("doc_id"), *(pa.array(x) for x in sizes), pa.array(text, pa.string()), pa.array(np.full(len(rows), block)),
+                     pa.array([links[s:e].tobytes() for s, e in pairwise(until)], pa.binary()), *(pa.array(x, pa.binary()) for x in listed)],
                     ["doc_id", "n_a", "n_b", "n_groups", "groups", "block", "links", "pairs", "uses"])
                 block += 1
 
