@@ -29,6 +29,7 @@ CASES = [
     (words.top_k_words_values_only, words.TOP_K_WORDS_VALUES_ONLY_SQL),
     (words.trending_words_hourly, words.TRENDING_WORDS_HOURLY_SQL),
     (reading.position_commit_job, reading.POSITION_COMMITS_SQL),
+    (reading.read_ranges_job, reading.READ_RANGES_SQL),
     (reading.top_k_corrections_job, reading.TOP_K_CORRECTIONS_SQL),
     (streams.sender_running_stats_job, streams.SENDER_RUNNING_STATS_SQL),
     (records.topic_redeliveries, records.TOPIC_REDELIVERIES_SQL),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordpulse.sources.schemas import TOPIC_RECORD
 from wordpulse.sources.topics import TopicSink, read_published
-from wordpulse.streaming import jobs
+from wordpulse.streaming import changes, jobs
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -115,14 +115,28 @@ def test_redelivered_records_count_once(spark, scratch):
     assert [(r.word_count, r.sum_length) for r in rows] == [(2, 3)]
 
 
-def test_running_word_count_table_upserts(spark, scratch):
+def test_running_word_counts_are_appended_and_folded(spark, scratch):
     replay = Replay(spark, scratch)
     table = f"{scratch}/counts"
     for rows in ([("a b a", 0)], [("b c", 1)], [("...", 2)], [("a", 3)]):
         replay.add(rows)
-        run(jobs.running_word_count_table(replay.stream(), table, f"{scratch}/c", buckets=4, available_now=True))
-    got = {r.word: r["count"] for r in spark.read.parquet(table).collect()}
-    assert got == {"a": 3, "b": 2, "c": 1}
+        run(jobs.running_word_count_table(replay.stream(), table, f"{scratch}/c", available_now=True))
+    assert {r.word: r["count"] for r in changes.counts(spark, table).collect()} == {"a": 3, "b": 2, "c": 1}
+    assert {r.word: r["count"] for r in changes.counts(spark, table, 0).collect()} == {"a": 2, "b": 1}
+    # The last batch wrote only its own word.
+    assert [r.word for r in spark.read.parquet(f"{table}/changes/batch=3").collect()] == ["a"]
+
+
+def test_folded_counts_equal_all_changes(spark, scratch):
+    total = {}
+    for batch in range(7):
+        rows = [(f"w{(batch * i) % 5}", batch - 2) for i in range(4)]
+        for _ in range(2):  # each batch is repeated, as after a failure
+            changes.append_counts(spark.createDataFrame(rows, "word string, count bigint"), scratch, batch, fold_every=3)
+        for word, n in rows:
+            total[word] = total.get(word, 0) + n
+        assert {r.word: r["count"] for r in changes.counts(spark, scratch).collect()} == {w: n for w, n in total.items() if n}
+    assert spark.read.parquet(f"{scratch}/sums").select("until").distinct().count() == 2
 
 
 def test_ingest_table_never_duplicates(spark, scratch):

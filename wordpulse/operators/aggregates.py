@@ -52,6 +52,7 @@ def longest_word(words: DataFrame, by: list[str] | None = None) -> DataFrame:
     return (
         words.groupBy(*(by or []))
         .agg(best.alias("best"))
+        .filter("best is not null")
         .select(*(by or []), F.col("best.word").alias("word"), (-F.col("best.neg_length")).alias("length"))
     )
 

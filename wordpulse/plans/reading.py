@@ -8,11 +8,12 @@ so running values over batches are taken after grouping the records by batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordpulse.functions.text import word_array
 from wordpulse.operators.aggregates import word_count
+from wordpulse.operators.ranges import NUMBERED, outside
 from wordpulse.operators.records import distinct_records, line_column
 from wordpulse.operators.topk import rank_top_k
 from wordpulse.operators.windows import tumbling_window, window_start
@@ -125,6 +126,84 @@ def top_k_corrections_job(spark: SparkSession, root: str, k: int = 5, seconds: i
     return spark.read.parquet(f"{work}/published").select("window_start", "rank", "word", "count")
 
 
+def before() -> Column:
+    """A time that stands for records read by an earlier run."""
+    return F.lit("0001-01-01").cast("timestamp")
+
+
+def never() -> Column:
+    """A time that stands for records not read yet."""
+    return F.lit("9999-12-31").cast("timestamp")
+
+
+def with_neighbours(reads: DataFrame) -> DataFrame:
+    """Add to (partition, offset, read_at): n, the record's number in its partition, and when the records beside it were read.
+
+    Numbers and neighbours are found in blocks of offsets, then carried from block to block.
+    """
+    rows = reads.withColumn("block", F.shiftright("offset", NUMBERED))
+    ends = rows.groupBy("partition", "block").agg(
+        F.count(F.lit(1)).alias("many"), F.min_by("read_at", "offset").alias("first_read"), F.max_by("read_at", "offset").alias("last_read")
+    )
+    blocks = Window.partitionBy("partition").orderBy("block")
+    carried = ends.select(
+        "partition", "block", (F.sum("many").over(blocks) - F.col("many")).alias("before"),
+        F.lag("last_read").over(blocks).alias("block_before"), F.lead("first_read").over(blocks).alias("block_after"),
+    )
+    inside = Window.partitionBy("partition", "block").orderBy("offset")
+    placed = rows.select(
+        "*", F.row_number().over(inside).alias("i"), F.lag("read_at").over(inside).alias("previous"), F.lead("read_at").over(inside).alias("following")
+    )
+    return placed.join(carried, ["partition", "block"]).select(
+        "partition", "offset", "read_at", (F.col("before") + F.col("i")).alias("n"),
+        F.coalesce("previous", "block_before", never()).alias("previous"), F.coalesce("following", "block_after", never()).alias("following"),
+    )
+
+
+def keep_read_ranges(records: DataFrame, read_log: DataFrame, work: str, topic: str = TOPIC) -> None:
+    """Write the ranges of records read after each batch since the last run in `work`.
+
+    A record opens a range after every batch that had read it but not the one before
+    it, and closes one likewise. So the work is in proportion to the ranges, not to
+    batches times records. Records in the stored ranges of earlier runs count as read.
+    """
+    spark = records.sparkSession
+    run = last_run(spark, work) + 1
+    every = records.filter(F.col("topic") == topic).select("topic", "partition", "offset").distinct()
+    reads = first_reads(read_log, topic)
+    fresh = every
+    if run:
+        done = spark.read.parquet(f"{work}/runs").agg(F.max("until")).first()[0]
+        reads = reads.filter(F.col("read_at") > F.lit(done))
+        stored = spark.read.parquet(f"{work}/ranges")
+        latest = stored.groupBy("partition").agg(F.max("batch_at").alias("batch_at"))
+        fresh = outside(every, stored.join(latest, ["partition", "batch_at"]).select(F.lit(topic).alias("topic"), "partition", "first_offset", "last_offset"))
+    new = fresh.join(reads, ["partition", "offset"], "left").select("partition", "offset", F.coalesce("read_at", never()).alias("new_at"))
+    known = every.join(new, ["partition", "offset"], "left").select("partition", "offset", F.coalesce("new_at", before()).alias("read_at"))
+
+    placed = with_neighbours(known).filter(F.col("read_at") < never())
+    batches = new.filter(F.col("new_at") < never()).select("partition", F.col("new_at").alias("batch_at")).distinct()
+
+    def edges(neighbour: str, name: str) -> DataFrame:
+        open_in = (F.col("batch_at") >= F.col("read_at")) & (F.col("batch_at") < F.col(neighbour))
+        rows = placed.filter(F.col("read_at") < F.col(neighbour)).join(batches, "partition").filter(open_in)
+        order = Window.partitionBy("partition", "batch_at").orderBy("n")
+        return rows.select("partition", "batch_at", F.row_number().over(order).alias("range"), F.col("offset").alias(f"{name}_offset"), F.col("n").alias(f"{name}_n"))
+
+    found = edges("previous", "first").join(edges("following", "last"), ["partition", "batch_at", "range"])
+    found.select(
+        "batch_at", "partition", "first_offset", "last_offset", (F.col("last_n") - F.col("first_n") + 1).alias("records")
+    ).write.mode("overwrite").parquet(f"{work}/ranges/run={run}")
+    finish_run(reads.agg(F.max("read_at").alias("until")), work, run)
+
+
+def read_ranges_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The ranges of records that the word job had read in each partition, after every batch that read new ones."""
+    work = work or run_dir(spark, "read_ranges_job")
+    keep_read_ranges(read_table(spark, root, "topic_records"), read_table(spark, root, "read_log"), work)
+    return spark.read.parquet(f"{work}/ranges").drop("run")
+
+
 # ------------------------------------------------------------ reference SQL
 
 FIRST_READS_CTE = """
@@ -161,3 +240,16 @@ o AS (
   SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY on_time DESC, word)::INT AS rank, word, on_time AS count
   FROM c WHERE on_time > 0 QUALIFY rank <= 5)
 SELECT * FROM a WHERE window_start IN (SELECT window_start FROM (FROM a EXCEPT FROM o))"""
+
+READ_RANGES_SQL = f"""WITH {FIRST_READS_CTE},
+r AS (
+  SELECT DISTINCT t."partition", t."offset", read_at FROM topic_records t LEFT JOIN reads USING ("partition", "offset")
+  WHERE topic = 'chat-lines'),
+b AS (SELECT DISTINCT "partition", read_at AS batch_at FROM r WHERE read_at IS NOT NULL),
+m AS (
+  SELECT "partition", batch_at, "offset", coalesce(read_at <= batch_at, false) AS is_read,
+         row_number() OVER (PARTITION BY "partition", batch_at ORDER BY "offset") AS n
+  FROM r JOIN b USING ("partition")),
+g AS (SELECT *, n - row_number() OVER (PARTITION BY "partition", batch_at ORDER BY "offset") AS run FROM m WHERE is_read)
+SELECT batch_at, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records
+FROM g GROUP BY "partition", batch_at, run"""

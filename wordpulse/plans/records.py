@@ -15,7 +15,11 @@ from wordpulse.functions.wire import bytes_to_long
 from wordpulse.operators.records import decode_records, distinct_records, record_lines, record_words
 from wordpulse.operators.windows import window_start
 from wordpulse.session import run_dir
-from wordpulse.sources.tables import read_table
+from wordpulse.sources.schemas import TOPIC_RECORD
+from wordpulse.sources.tables import read_table, stream_table
+from wordpulse.sources.topics import between, committed
+from wordpulse.streaming.jobs import await_end, positions_read, read_once_job
+from wordpulse.streaming.tables import table_exists
 
 TOPIC = "chat-lines"
 
@@ -30,9 +34,19 @@ def decoded_topic(records: DataFrame, topic: str | None) -> DataFrame:
     return decode_records(base).select("partition", "offset", "key", "value", "ts", "timestamp_type")
 
 
-def topic_scan(spark: SparkSession, root: str, topic: str = TOPIC) -> DataFrame:
-    """One row per record of `topic`: key and value decoded, time as given."""
-    return decoded_topic(_records(spark, root), topic)
+def topic_scan(spark: SparkSession, root: str, topic: str = TOPIC, work: str | None = None) -> DataFrame:
+    """Subscribe to `topic` and read it from the earliest offset: one row per record, key and value decoded.
+
+    Pass the `work` of an earlier run to read on from the positions it reached;
+    the result then holds the records of all runs.
+    """
+    work = work or run_dir(spark, "topic_scan")
+    starts = committed(positions_read(spark, f"{work}/checkpoint"), topic)
+    records = between(stream_table(spark, root, "topic_records"), starts)
+    await_end(read_once_job(records, f"{work}/records", f"{work}/checkpoint", topic, available_now=True))
+    landed = f"{work}/records"
+    once = spark.read.schema(TOPIC_RECORD).parquet(landed) if table_exists(spark, landed) else spark.createDataFrame([], TOPIC_RECORD)
+    return decode_records(once).select("partition", "offset", "key", "value", "ts", "timestamp_type")
 
 
 def seed_records_scan(spark: SparkSession, root: str, topic: str = "seed-lines") -> DataFrame:

@@ -22,20 +22,16 @@ from wordpulse.operators.windows import window_start
 from wordpulse.plans import consumers, words
 from wordpulse.plans.consumers import unconsumed
 from wordpulse.session import run_dir
+from wordpulse.sources.schemas import TOPIC_RECORD
 from wordpulse.sources.tables import read_table, stream_table
-from wordpulse.sources.topics import TopicSink, read_published
-from wordpulse.streaming import jobs
+from wordpulse.sources.topics import TopicSink, read_once_stream, read_published
+from wordpulse.streaming import changes, jobs
+from wordpulse.streaming.jobs import await_end
 from wordpulse.streaming.tables import finish_run, last_run, table_exists
 
 TOPIC = "chat-lines"
 
 
-def _await(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
-
-
 def _stop_between_batches(query, timeout_s: float = 60.0) -> None:
     """Stop a query while no micro-batch is running, so no publish is cut short."""
     deadline = time.time() + timeout_s
@@ -58,7 +54,7 @@ def longest_word_job(spark: SparkSession, root: str, work: str | None = None) ->
     work = work or run_dir(spark, "longest_word_job")
     sink = TopicSink(topic="maxWordLength", folder=f"{work}/published")
     records = stream_table(spark, root, "topic_records")
-    _await(jobs.longest_word_job(records, sink, f"{work}/checkpoint", topic=TOPIC, available_now=True))
+    await_end(jobs.longest_word_job(records, sink, f"{work}/checkpoint", topic=TOPIC, available_now=True))
     return _final(spark, sink, ["key", "value", "word", "length"])
 
 
@@ -85,7 +81,7 @@ def _avg_job(spark: SparkSession, root: str, without_defaults: bool, work: str |
     checkpoint = f"{work}/checkpoint"
     records = stream_table(spark, root, "topic_records")
     query = jobs.avg_word_length_job(records, sink, checkpoint, without_defaults, topic=TOPIC, available_now=True)
-    _await(query)
+    await_end(query)
     jobs.finish_avg_word_length(spark, sink, checkpoint, without_defaults)
     return sink, checkpoint
 
@@ -107,10 +103,14 @@ def running_word_count_table(spark: SparkSession, root: str, work: str | None =
     work = work or run_dir(spark, "running_word_count_table")
     table = f"{work}/word_counts"
     records = stream_table(spark, root, "topic_records")
-    _await(jobs.running_word_count_table(records, table, f"{work}/checkpoint", topic=TOPIC, available_now=True))
-    if not table_exists(spark, table):
-        return spark.createDataFrame([], "word string, count bigint")
-    return spark.read.parquet(table).select("word", "count")
+    await_end(jobs.running_word_count_table(records, table, f"{work}/checkpoint", topic=TOPIC, available_now=True))
+    return changes.counts(spark, table)
+
+
+def once(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """The message topic as a stream that holds each record once; records of earlier runs in `work` are not read again."""
+    await_end(jobs.read_once_job(stream_table(spark, root, "topic_records"), f"{work}/records", f"{work}/read", TOPIC, available_now=True))
+    return read_once_stream(spark, f"{work}/records")
 
 
 def topic_ingest_table(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -118,8 +118,9 @@ def topic_ingest_table(spark: SparkSession, root: str, work: str | None = None)
     work = work or run_dir(spark, "topic_ingest_table")
     table = f"{work}/records"
     records = stream_table(spark, root, "topic_records")
-    _await(jobs.topic_ingest_job(records, table, f"{work}/checkpoint", available_now=True))
-    return spark.read.parquet(table).select(
+    await_end(jobs.topic_ingest_job(records, table, f"{work}/checkpoint", available_now=True))
+    landed = spark.read.parquet(table) if table_exists(spark, table) else jobs.ingest_rows(spark.createDataFrame([], TOPIC_RECORD))
+    return landed.select(
         "topic", "partition", "offset", "key_bytes", "value_bytes", "key", "value", "ts", "timestamp_type", "valid_utf8"
     )
 
@@ -166,7 +167,7 @@ def sender_running_stats_job(spark: SparkSession, root: str, work: str | None =
     """Stream the topic through the job for each sender's longest word and mean word length; the last result of each key."""
     work = work or run_dir(spark, "sender_running_stats_job")
     sink = TopicSink(topic="senderStats", folder=f"{work}/published")
-    _await(jobs.sender_stats_job(stream_table(spark, root, "topic_records"), sink, f"{work}/checkpoint", topic=TOPIC, available_now=True))
+    await_end(jobs.sender_stats_job(once(spark, root, work), sink, f"{work}/checkpoint", topic=TOPIC, available_now=True))
     try:
         published = read_published(spark, sink.folder)
     except AnalysisException:
@@ -179,7 +180,7 @@ def landed_lines_publish_job(spark: SparkSession, root: str, work: str | None =
     """Stream the landed files' lines to a topic; all messages published."""
     work = work or run_dir(spark, "landed_lines_publish_job")
     sink = TopicSink(topic="landedLines", folder=f"{work}/published")
-    _await(jobs.landed_lines_job(stream_table(spark, root, "landed_files"), sink, f"{work}/checkpoint", available_now=True))
+    await_end(jobs.landed_lines_job(stream_table(spark, root, "landed_files"), sink, f"{work}/checkpoint", available_now=True))
     try:
         return read_published(spark, sink.folder).select("path", "line_no", "key", "value")
     except AnalysisException:
@@ -202,7 +203,7 @@ def top_k_words_processing_time(spark: SparkSession, root: str, k: int = 5, seco
     """
     work = work or run_dir(spark, "top_k_words_processing_time")
     sink = TopicSink(topic="topK", folder=f"{work}/published")
-    records = stream_table(spark, root, "topic_records")
+    records = once(spark, root, work)
     heartbeat = spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(F.col("timestamp").alias("ts"))
     query = jobs.top_k_words_job(
         records, sink, f"{work}/checkpoint", k, seconds, topic=TOPIC, time_basis="processing",

@@ -16,13 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordpulse.functions.text import decode_utf8, word_array, word_chars_of, word_count_of
 from wordpulse.functions.wire import double_to_bytes, long_to_bytes, text_to_bytes
-from wordpulse.operators.aggregates import mean_length
+from wordpulse.operators.aggregates import mean_length, word_count
 from wordpulse.operators.files import data_files, file_lines, split_lines
-from wordpulse.operators.records import line_column
+from wordpulse.operators.ranges import positions
+from wordpulse.operators.records import line_column, select_topic, to_words
 from wordpulse.operators.topk import rank_top_k
 from wordpulse.operators.windows import seconds_interval
 from wordpulse.sources.topics import TopicSink
-from wordpulse.streaming.tables import insert_new, table_exists, upsert
+from wordpulse.streaming.changes import append_counts
+from wordpulse.streaming.state import BatchState
+from wordpulse.streaming.tables import insert_new, table_exists
 from wordpulse.streaming.words import timed_lines, timed_records, timed_words
 
 
@@ -45,6 +48,13 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
     return writer.start()
 
 
+def await_end(query: StreamingQuery) -> None:
+    """Wait until a bounded query has read all its input; raises if it failed."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
 # ---------------------------------------------------------------- top-k words
 
 
@@ -108,13 +118,14 @@ def top_k_words_job(
 
     `heartbeat`, a stream of (ts) rows such as a `rate` source stamped with
     the clock, keeps windows closing while the topic is idle; use it with the
-    processing-time basis only, or a replayed backlog turns late.
+    processing-time basis only, or a replayed backlog turns late. `records` must
+    then hold each record once, as those of brokers or of `read_once_job` do.
     """
     if heartbeat is None:
         recs = timed_records(records, topic, time_basis, watermark_delay, deduplicate, seconds)
         lines = timed_lines(recs, include_key)
     else:
-        recs = timed_records(records, topic, time_basis, None, deduplicate)
+        recs = timed_records(records, topic, time_basis)
         beats = heartbeat.select("ts", F.lit("").alias("line"))
         lines = timed_lines(recs, include_key).unionByName(beats).withWatermark("ts", watermark_delay)
     return top_k_words_query(timed_words(lines), sink, checkpoint, k, seconds, available_now, processing_time)
@@ -181,7 +192,7 @@ def longest_word_job(
     Repeated records cannot change a maximum, so no de-duplication state is
     kept.
     """
-    recs = timed_records(records, topic, deduplicate=False)
+    recs = timed_records(records, topic)
     words = timed_words(timed_lines(recs, include_key))
     best = words.groupBy(F.lit("").alias("name")).agg(
         F.min(F.struct((-F.length("word")).alias("neg_length"), F.col("word").alias("word"))).alias("best")
@@ -201,15 +212,16 @@ def longest_word_job(
 
 def sender_stats_job(
     records: DataFrame, sink: TopicSink, checkpoint: str, topic: str | None = None,
-    deduplicate: bool = True, available_now: bool = False, processing_time: str | None = None,
+    available_now: bool = False, processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep publishing, under each sender's key, the longest word and mean word length of its texts so far.
 
     A record is reduced to its longest word and two totals before it meets
     the state, which holds one row a key. Only keys that brought words in a
-    batch are published for it.
+    batch are published for it. `records` holds each record once, as those of
+    brokers or of `read_once_job` do.
     """
-    recs = timed_records(records, topic, deduplicate=deduplicate)
+    recs = timed_records(records, topic)
     words = recs.select(decode_utf8("key").alias("key"), word_array(line_column(include_key=False)).alias("words")).filter(F.size("words") > 0)
     order = F.transform("words", lambda w: F.struct((-F.length(w)).alias("neg_length"), w.alias("word")))
     stats = words.select(
@@ -229,24 +241,6 @@ def sender_stats_job(
     return _start(stats.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now, processing_time)
 
 
-def running_length_stats(records: DataFrame, topic: str | None = None, deduplicate: bool = True, include_key: bool = True) -> DataFrame:
-    """Running (sum_length, word_count) over all records of a stream.
-
-    Totals come per record from string functions, so words are never
-    exploded into rows; records without words are dropped before the
-    aggregate, so a wordless batch leaves the state untouched and emits
-    nothing in update mode.
-    """
-    recs = timed_records(records, topic, deduplicate=deduplicate)
-    arrays = timed_lines(recs, include_key).select(word_array("line").alias("words"))
-    per_record = arrays.select(word_count_of("words").alias("n"), word_chars_of("words").alias("chars")).filter(
-        F.col("n") > 0
-    )
-    return per_record.groupBy(F.lit("").alias("name")).agg(
-        F.sum("chars").cast("long").alias("sum_length"), F.sum("n").cast("long").alias("word_count")
-    )
-
-
 def avg_word_length_job(
     records: DataFrame,
     sink: TopicSink,
@@ -260,26 +254,43 @@ def avg_word_length_job(
 ) -> StreamingQuery:
     """Keep publishing the mean length of all word occurrences seen so far.
 
-    Sums and counts are merged, never averages. The value is the mean as an
-    8-byte big-endian double under an empty key. Unless `without_defaults`,
-    a bounded run that saw no word at all publishes NaN once it ends
-    (see `finish_avg_word_length`).
+    Each record is reduced to two totals, so words never become rows. Sums and
+    counts are merged, never averages. A batch that brings no word publishes
+    nothing. Redelivered records are told by the ranges of offsets read so far;
+    brokers never repeat an offset, so jobs reading them can pass deduplicate=False.
+    The value is the mean as an 8-byte big-endian double under an empty key. Unless
+    `without_defaults`, a bounded run that saw no word at all publishes NaN once
+    it ends (see `finish_avg_word_length`).
     """
-    stats = running_length_stats(records, topic, deduplicate, include_key)
+    state = BatchState(f"{checkpoint.rstrip('/')}/kept")
+    arrays = timed_records(records, topic).select("topic", "partition", "offset", word_array(line_column(include_key)).alias("words"))
+    per_record = arrays.select("topic", "partition", "offset", word_count_of("words").alias("n"), word_chars_of("words").alias("chars"))
 
-    def shape(batch: DataFrame) -> DataFrame:
+    def shape(totals: DataFrame) -> DataFrame:
         avg = mean_length("sum_length", "word_count")
-        return batch.select(
-            empty_key().alias("key"),
-            double_to_bytes(avg).alias("value"),
-            avg.alias("avg_length"),
-            "word_count",
-            "sum_length",
+        return totals.select(
+            empty_key().alias("key"), double_to_bytes(avg).alias("value"), avg.alias("avg_length"), "word_count", "sum_length"
         )
 
     marker = None if without_defaults else f"{checkpoint.rstrip('/')}/published"
-    writer = stats.writeStream.outputMode("update").foreachBatch(_publish_running(sink, shape, marker))
-    return _start(writer, checkpoint, available_now, processing_time)
+    publish = _publish_running(sink, shape, marker)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = (state.unread(batch, batch_id) if deduplicate else batch).persist()
+        try:
+            totals = new.agg(F.sum("chars").cast("long").alias("sum_length"), F.sum("n").cast("long").alias("word_count"))
+            rows = totals.withColumn("is_new", F.coalesce(F.col("word_count") > 0, F.lit(False)))
+            known = state.before(batch.sparkSession, "totals", batch_id)
+            if known is not None:
+                rows = rows.unionByName(known.withColumn("is_new", F.lit(False)))
+            totals = state.keep(rows.agg(F.sum("sum_length").alias("sum_length"), F.sum("word_count").alias("word_count"), F.max("is_new").alias("is_new")), "totals", batch_id)
+            if deduplicate:
+                state.remember(new, batch_id)
+        finally:
+            new.unpersist()
+        publish(totals.filter("is_new"), batch_id)
+
+    return _start(per_record.writeStream.foreachBatch(add), checkpoint, available_now, processing_time)
 
 
 def finish_avg_word_length(spark: SparkSession, sink: TopicSink, checkpoint: str, without_defaults: bool = False) -> None:
@@ -301,22 +312,53 @@ def finish_avg_word_length(spark: SparkSession, sink: TopicSink, checkpoint: str
 
 
 def running_word_count_table(
-    records: DataFrame, table: str, checkpoint: str, topic: str | None = None, buckets: int = 64,
+    records: DataFrame, table: str, checkpoint: str, topic: str | None = None,
     deduplicate: bool = True, available_now: bool = False, processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Maintain a table of all-time word counts, upserting changed words per batch.
+    """Maintain a table of all-time word counts; read it with `streaming.changes.counts`.
 
-    The running counts live in the query's state; each batch's changed
-    counts replace their rows in the table, bucketed by word.
+    Each batch appends the counts of the records that no earlier batch has read.
     """
-    recs = timed_records(records, topic, deduplicate=deduplicate)
-    counts = timed_words(timed_lines(recs)).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    state = BatchState(f"{checkpoint.rstrip('/')}/kept")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table, ["word"], buckets)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = state.unread(batch, batch_id) if deduplicate else batch
+        append_counts(word_count(to_words(new.select(line_column().alias("line")))), table, batch_id)
+        if deduplicate:
+            state.remember(batch, batch_id)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(merge)
-    return _start(writer, checkpoint, available_now, processing_time)
+    rows = timed_records(records, topic).select("topic", "partition", "offset", "key", "value")
+    return _start(rows.writeStream.foreachBatch(add), checkpoint, available_now, processing_time)
+
+
+def read_once_job(
+    records: DataFrame, folder: str, checkpoint: str, topic: str | None = None,
+    available_now: bool = False, processing_time: str | None = None,
+) -> StreamingQuery:
+    """Write each record of a topic to `folder` once, however often it is delivered.
+
+    Files have the topic record layout, so that other jobs can read the folder as a
+    stream (`sources.topics.read_once_stream`). The ranges of offsets read so far tell
+    redelivered records; `positions_read` turns them into positions to start again from.
+    """
+    state = BatchState(f"{checkpoint.rstrip('/')}/kept")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        landed = f"{folder.rstrip('/')}/batch={batch_id}"
+        state.unread(batch, batch_id).write.mode("overwrite").parquet(landed)
+        state.remember(batch.sparkSession.read.schema(batch.schema).parquet(landed), batch_id)
+
+    return _start(select_topic(records, topic).writeStream.foreachBatch(land), checkpoint, available_now, processing_time)
+
+
+def positions_read(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """(topic, partition, next_offset) that `read_once_job` has reached; no rows before its first batch."""
+    folder = f"{checkpoint.rstrip('/')}/kept/ranges"
+    if not table_exists(spark, folder):
+        return spark.createDataFrame([], "topic string, partition int, next_offset bigint")
+    known = spark.read.parquet(folder)
+    last = known.agg(F.max("batch")).first()[0]
+    return positions(known.filter(F.col("batch") == last))
 
 
 # Offsets per partition folder of the ingest table.

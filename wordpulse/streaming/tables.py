@@ -1,22 +1,17 @@
 """Keyed Parquet tables updated batch by batch.
 
 A table is partitioned by columns derived from its key, so each micro-batch
-rewrites (upsert) or appends to (insert-if-absent) only the folders its keys
-touch. Both operations are idempotent per batch: a retried batch leaves the
-table as one successful attempt would. Jobs that run again and again keep
+reads and appends to only the folders its keys touch. A retried batch leaves
+the table as one successful attempt would. Jobs that run again and again keep
 what each run wrote in a folder `run=N` of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-BUCKET = "bucket"
-STAGING = "_staging"
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when Parquet data can be read at `path`."""
     try:
@@ -42,41 +37,6 @@ def finish_run(state: DataFrame, work: str, run: int) -> None:
     state.write.mode("overwrite").parquet(f"{work}/runs/run={run}")
 
 
-def bucket_of(keys: list[str], buckets: int) -> Column:
-    """Stable bucket number of a key, 0..buckets-1."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
-def upsert(rows: DataFrame, path: str, keys: list[str], buckets: int = 64) -> None:
-    """Replace the rows of `keys` in the table at `path` by `rows`, insert new ones.
-
-    The merged buckets are staged first, because Spark cannot overwrite the
-    files it is reading, then swapped in with a dynamic partition overwrite.
-    """
-    spark = rows.sparkSession
-    incoming = rows.withColumn(BUCKET, bucket_of(keys, buckets)).persist()
-    try:
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` numbers
-        if not touched:
-            return
-        merged = incoming
-        if table_exists(spark, path):
-            current = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
-            merged = current.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
-        staging = f"{path.rstrip('/')}/{STAGING}"
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    finally:
-        incoming.unpersist()
-    (
-        spark.read.parquet(staging)
-        .repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
 def insert_new(rows: DataFrame, path: str, keys: list[str], partition_cols: list[str]) -> None:
     """Append the rows whose keys the table at `path` does not hold yet.
 

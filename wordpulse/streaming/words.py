@@ -34,9 +34,8 @@ def timed_records(
 
     With a watermark, redelivered copies are dropped until their window closes
     (copies share their record time, so a copy arriving later is late itself).
-    A record of an open window counts, however old it is. Without one, every identity seen is
-    remembered; Kafka itself never repeats an offset, so sources read
-    straight from brokers can pass deduplicate=False.
+    A record of an open window counts, however old it is. Without one, copies stay:
+    jobs that run for ever tell them by the ranges of offsets they have read.
     """
     if time_basis not in ("event", "processing"):
         raise ValueError("time_basis is 'event' or 'processing'")
@@ -52,8 +51,6 @@ def timed_records(
                 recs = recs.dropDuplicates([*IDENTITY, "window" if window_seconds else "ts"])
             else:
                 recs = recs.dropDuplicatesWithinWatermark(IDENTITY)
-    elif deduplicate:
-        recs = recs.dropDuplicates(IDENTITY)
     return recs
 
 
