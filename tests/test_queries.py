@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duckdb_over
-from wordpulse.plans import consumers, encodings, files, outbox, reading, records, streams, words
+from wordpulse.plans import consumers, encodings, files, growing, outbox, reading, records, streams, words
 
 CASES = [
     (words.word_count, words.WORD_COUNT_SQL),
@@ -30,6 +30,10 @@ CASES = [
     (words.trending_words_hourly, words.TRENDING_WORDS_HOURLY_SQL),
     (reading.position_commit_job, reading.POSITION_COMMITS_SQL),
     (reading.read_ranges_job, reading.READ_RANGES_SQL),
+    (growing.launched_running_jobs, growing.LAUNCHED_RUNNING_JOBS_SQL),
+    (growing.hourly_digest_job, growing.HOURLY_DIGEST_SQL),
+    (growing.word_count_changes_job, growing.WORD_COUNT_CHANGES_SQL),
+    (growing.word_dictionary_job, growing.WORD_DICTIONARY_SQL),
     (reading.top_k_corrections_job, reading.TOP_K_CORRECTIONS_SQL),
     (streams.sender_running_stats_job, streams.SENDER_RUNNING_STATS_SQL),
     (records.topic_redeliveries, records.TOPIC_REDELIVERIES_SQL),

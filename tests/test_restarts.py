@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
@@ -37,6 +38,37 @@ def test_outbox_rerun_publishes_only_new_rows(spark, scratch):
     assert [r.reason for r in spark.read.parquet(f"{scratch}/rejects").collect()] == ["no target topic"]
 
 
+class AppendingSink(TopicSink):
+    """Stands in for a broker: what is published stays, and publishing may stop half-way."""
+
+    def publish(self, rows, batch_id=None):
+        half = rows.filter("value = encode('a', 'UTF-8')") if batch_id in FAILS else rows
+        half.write.mode("append").parquet(self.folder)
+        if batch_id in FAILS:
+            FAILS.remove(batch_id)
+            raise ConnectionError("made up for the test")
+
+    def marks_since(self, spark, topics, since_ms):
+        assert topics and since_ms > 0
+        return spark.read.parquet(self.folder).selectExpr("headers[0].value as mark")
+
+
+FAILS = set()
+
+
+def test_a_run_stopped_while_publishing_publishes_nothing_twice(spark, scratch):
+    sink = AppendingSink(folder=f"{scratch}/topic")
+    rows = [(1, 1, "a", "t", T0), (1, 2, "a", "t", T0), (1, None, "b", "t", T0)]
+    FAILS.add(0)
+    with pytest.raises(ConnectionError):
+        outbox.publish_outbox(spark.createDataFrame(rows, OUTBOX), sink, scratch)
+    assert spark.read.parquet(sink.folder).count() == 2
+    rows.append((2, 3, "c", "t", T0))  # queued meanwhile: waits for the next run
+    for want in (["a", "a", "b"], ["a", "a", "b", "c"]):
+        outbox.publish_outbox(spark.createDataFrame(rows, OUTBOX), sink, scratch)
+        assert sorted(bytes(r.value).decode() for r in spark.read.parquet(sink.folder).collect()) == want
+
+
 def test_resumed_top_k_adds_only_new_records(spark, scratch):
     commits = spark.createDataFrame([("g", "chat-lines", 0, 1, T0, None)], OFFSET_COMMIT)
     rows = [record(0, "consumed"), record(1, "a b"), record(1, "a b")]

@@ -15,8 +15,8 @@ from wordpulse.operators.aggregates import word_count
 from wordpulse.operators.records import to_words
 from wordpulse.session import run_dir
 from wordpulse.sources.tables import read_table
-from wordpulse.sources.topics import TopicSink
-from wordpulse.streaming.tables import finish_run, last_run
+from wordpulse.sources.topics import MARK, TopicSink
+from wordpulse.streaming.tables import finish_run, last_run, table_exists
 
 OUTBOX_COLUMNS = ["batch_id", "key", "value", "topic", "queued_at"]
 
@@ -40,21 +40,33 @@ def outbox_rejects(outbox: DataFrame) -> DataFrame:
 
 
 def publish_outbox(outbox: DataFrame, sink: TopicSink, work: str) -> DataFrame:
-    """Publish every distinct outbox row to its own topic; set rejects aside.
+    """Publish every distinct outbox row to its own topic once; set rejects aside.
 
     A bounded run. `work` lists what earlier runs published, and a rerun leaves
-    those rows out. A run that failed between publishing and listing is
-    repeated: a folder sink overwrites its rows, brokers get them again.
-    Returns all messages published so far.
+    those rows out. Each message carries a mark of its row. A run repeated after
+    a failure reads back what its topics got since its first attempt, and leaves
+    out the rows whose marks are there. Returns all messages published so far.
     """
     spark = outbox.sparkSession
     run = last_run(spark, work) + 1
     messages = outbox_messages(outbox)
     if run:
         messages = messages.subtract(spark.read.parquet(f"{work}/sent").filter(F.col("run") < run).drop("run"))
-    messages.write.mode("overwrite").parquet(f"{work}/sent/run={run}")
+    started, sent = f"{work}/started/run={run}", f"{work}/sent/run={run}"
+    is_repeated = table_exists(spark, started)
+    if not is_repeated:  # what the first attempt was to send stays as it was
+        messages.write.mode("overwrite").parquet(sent)
+        spark.range(1).select(F.unix_millis(F.current_timestamp()).alias("ms")).write.mode("overwrite").parquet(started)
     outbox_rejects(outbox).write.mode("overwrite").parquet(f"{work}/rejects")
-    sink.publish(spark.read.parquet(f"{work}/sent/run={run}").select("topic", "key", "value"), run)
+
+    rows = spark.read.parquet(sent)
+    mark = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns)), 256))
+    rows = rows.withColumn("mark", mark)
+    if is_repeated:
+        topics = [r.topic for r in rows.select("topic").distinct().collect()]
+        rows = rows.join(sink.marks_since(spark, topics, spark.read.parquet(started).first().ms), "mark", "left_anti")
+    headers = F.array(F.struct(F.lit(MARK).alias("key"), F.col("mark").alias("value"))).alias("headers")
+    sink.publish(rows.select("topic", "key", "value", headers), run)
     finish_run(spark.range(1), work, run)
     return spark.read.parquet(f"{work}/sent").drop("run")
 
