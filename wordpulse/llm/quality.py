@@ -146,10 +146,14 @@ def scored(docs: DataFrame, labelled: DataFrame, most_labelled: int = 3000) -> D
 HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 5 = 0"
 
 
-def training_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Labelled documents (text, good), less a fifth that is held out to measure the network."""
-    labels = read(spark, tables, "labels").where(f"not ({HELD_OUT})").select("doc_id", F.col("quality").alias("good"))
-    return read(spark, tables, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "good")
+def training_rows(spark: SparkSession, tables: str, most: int = 3000) -> DataFrame:
+    """Labelled documents (text, good), less a fifth that is held out to measure the network.
+
+    Only the texts of the `most` labels that come first by a hash of doc_id are looked up.
+    """
+    labels = read(spark, tables, "labels").where(f"quality is not null and not ({HELD_OUT})").select("doc_id", F.col("quality").alias("good"))
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(most)
+    return read(spark, tables, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "good")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,9 +8,9 @@ edges that start in several documents are found, and those of later documents
 become spans of word positions. A join on the document brings its spans together
 with its text, where overlapping ones merge.
 
-Each batch of documents does the same within itself first and sends only the edges
+Each slice of a batch of documents does the same within itself first and sends only the edges
 of the earliest document that has them. So a passage that very many documents share
-reaches its bucket once for each batch, not once for each document.
+reaches its bucket once for each slice, not once for each document.
 
 Edges are compared by a 64-bit hash of the 4-gram and 48 more bits of the whole run.
 """
@@ -18,17 +18,20 @@ Edges are compared by a 64-bit hash of the 4-gram and 48 more bits of the whole
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordpulse.llm.files import text_slices
 from wordpulse.llm.hashing import WordHashes, mix, texts, unpacked, window_hashes, word_hashes
 from wordpulse.llm.tables import partitions, read, saved
 
 INNER = 4
 MOST_EDGES = 250
+SLICE = 10_000_000  # bytes of text whose edges a task holds at once
 
 
 def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -39,7 +42,8 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     removed from one document still counts for later ones. kept_text holds the
     other words joined by one space. A null text counts as empty; columns of
     `docs` with the added names are replaced. A row with a null doc_id loses
-    nothing, and nothing is removed for its sake.
+    nothing, and nothing is removed for its sake. Rows that share a doc_id are taken
+    as copies: each loses the words at the places found in any of them.
     """
     docs = docs.drop("kept_text", "n_words", "n_removed")
     spans = saved(repeated_spans(docs.where("doc_id is not null").select("doc_id", "text"), window), "repeated-spans")
@@ -55,7 +59,7 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                 total.append(len(words))
                 if parts:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    starts, ends = np.frombuffer(b"".join(parts), np.int32).reshape(-1, 2).T
+                    starts, ends = np.minimum(np.frombuffer(b"".join(parts), np.int32).reshape(-1, 2), len(words)).T
                     np.add.at(edges, starts, 1)
                     np.add.at(edges, ends, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
@@ -140,7 +144,7 @@ def _sent_pieces(docs: DataFrame, window: int) -> DataFrame:
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in batches:
+        for batch in chain.from_iterable(text_slices(b, SLICE) for b in batches):
             runs, least, doc, lengths = [], [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch.column("text")), strict=True):
                 found = word_hashes((text or b"").split(), known)
