@@ -73,3 +73,13 @@ def test_longest_fitting_rule_decides(spark):
         ("a.example.org", "/es/1", "example.org/es/", "block"), ("example.org", "/en/12", "example.org/en/1", "block"), ("b.org", "", None, "allow"),
         ("notexample.org", "/es/", "org/", "allow"), ("x.com", "/de/", "com/de/", "block"), ("", "", None, "allow"), ("", "", None, "allow"),
     ]
+
+
+def test_repeated_pages_stay_as_many_and_keep_their_own_html(spark, scratch):
+    # Made up: page 1 comes three times, page 2 has two texts, and page 3 equals page 1.
+    rows = [(1, "u", "a" * 1200)] * 3 + [(2, "u", "b" * 1200), (2, "v", "c" * 1200), (3, "u", "a" * 1200), (4, "u", "b" * 1200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = archive.read_packages(archive.write_packages(pages, scratch)).collect()
+    got = sorted((r.page_id, r.record_type, r.refers_to, r.payload and bytes(r.payload[:1]).decode()) for r in found)
+    assert got == [(1, "revisit", 3, None)] * 3 + [(2, "response", None, "c"), (2, "revisit", 4, None), (3, "response", None, "a"), (4, "response", None, "b")]
+    assert archive.read_packages(archive.write_packages(pages.limit(0), scratch)).count() == 0

@@ -129,11 +129,12 @@ def write_packages(pages: DataFrame, folder: str, least: int = 1000) -> DataFram
     """Write each row of `pages` (page_id, url, html) as a record; returns the packages' addresses.
 
     A null html is an empty payload. A page with a null page_id is written in full.
+    Repeated rows are all written; rows that share a page_id are told apart by their html.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     known = saved(pages.select("page_id", F.sha1(F.col("html").cast("binary")).alias("digest"), F.octet_length("html").alias("size")), "page-digests")
     full = known.where(F.col("size") >= least).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    again = known.where(F.col("size") >= least).join(full, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
+    again = known.where(F.col("size") >= least).join(full, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index: list[bytes] = []
@@ -157,7 +158,7 @@ def write_packages(pages: DataFrame, folder: str, least: int = 1000) -> DataFram
             file.close()
             yield pa.RecordBatch.from_pydict({"address": [address]})
 
-    joined = pages.join(again, "page_id", "left").select("page_id", "url", "html", "refers_to")
+    joined = pages.withColumn("digest", F.sha1(F.col("html").cast("binary"))).join(again, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
     return saved(joined.mapInArrow(write, "address string"), "packages")
 
 
