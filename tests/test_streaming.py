@@ -4,6 +4,8 @@ running results, restarts from a checkpoint and keyed tables."""
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -139,6 +141,26 @@ def test_folded_counts_equal_all_changes(spark, scratch):
     assert spark.read.parquet(f"{scratch}/sums").select("until").distinct().count() == 2
 
 
+def test_counts_follow_replaced_and_withdrawn_messages(spark, scratch):
+    pick = random.Random(4)
+    rows = [
+        (pick.choice([None, b"", b"ann", b"bo"]), pick.choice([None, b"", b"x y", b"y z", b"ann x"]), "t", pick.randrange(2), i, at(pick.randrange(20)), 0)
+        for i in range(40)
+    ]
+    seen = []
+    for batch in range(5):
+        new = pick.sample(rows, 8)  # some arrive again, and most out of order
+        seen += new
+        spark.createDataFrame(new, TOPIC_RECORD).coalesce(1).write.parquet(f"{scratch}/source/b{batch}")
+        stream = spark.readStream.schema(TOPIC_RECORD).option("recursiveFileLookup", "true").parquet(f"{scratch}/source")
+        run(jobs.latest_message_counts_job(stream, f"{scratch}/latest", f"{scratch}/c", available_now=True))
+        latest = {}
+        for r in sorted(seen, key=lambda r: (r[5], r[3], r[4])):
+            latest[r[0]] = r[1]
+        expected = Counter(w for k, v in latest.items() if k is not None and v is not None for w in (k + b" " + v).decode().split())
+        assert {r.word: r["count"] for r in changes.counts(spark, f"{scratch}/latest/counts").collect()} == expected
+
+
 def test_ingest_table_never_duplicates(spark, scratch):
     replay = Replay(spark, scratch)
     table = f"{scratch}/records"

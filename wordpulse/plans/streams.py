@@ -107,6 +107,14 @@ def running_word_count_table(spark: SparkSession, root: str, work: str | None =
     return changes.counts(spark, table)
 
 
+def latest_messages_word_count_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream the topic as a table of each sender's latest message; the word counts of those messages as left."""
+    work = work or run_dir(spark, "latest_messages_word_count_job")
+    records = stream_table(spark, root, "topic_records")
+    await_end(jobs.latest_message_counts_job(records, f"{work}/latest", f"{work}/checkpoint", topic=TOPIC, available_now=True))
+    return changes.counts(spark, f"{work}/latest/counts")
+
+
 def once(spark: SparkSession, root: str, work: str) -> DataFrame:
     """The message topic as a stream that holds each record once; records of earlier runs in `work` are not read again."""
     await_end(jobs.read_once_job(stream_table(spark, root, "topic_records"), f"{work}/records", f"{work}/read", TOPIC, available_now=True))
@@ -250,6 +258,15 @@ SELECT ''::BLOB AS key, from_hex(lpad(hex(avg_length::BIT::BIGINT), 16, '0')) AS
 
 RUNNING_WORD_COUNT_TABLE_SQL = words.WORD_COUNT_SQL
 
+LATEST_MESSAGES_WORD_COUNT_SQL = r"""WITH l AS (
+  SELECT key, arg_max(struct_pack(v := value), ("timestamp", "partition", "offset")).v AS value
+  FROM topic_records WHERE topic = 'chat-lines' AND key IS NOT NULL GROUP BY key),
+w AS (
+  SELECT unnest(regexp_extract_all(
+           regexp_replace(key::VARCHAR, '\\x[0-9A-F]{2}', ' ', 'g') || ' ' || regexp_replace(value::VARCHAR, '\\x[0-9A-F]{2}', ' ', 'g'), '[A-Za-z0-9_]+')) AS word
+  FROM l WHERE value IS NOT NULL)
+SELECT word, count(*) AS count FROM w GROUP BY word"""
+
 TOP_K_WORDS_RESUME_JOB_SQL = f"""WITH {consumers.LATEST_COMMIT_CTE},
 g AS (SELECT "partition", next_offset FROM pos WHERE group_id = 'wordtop-5s' AND topic = 'chat-lines'),
 r AS (

@@ -8,7 +8,7 @@ record into a line (key, a space, the value) and split it into words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordpulse.functions.text import decode_utf8, word_array, word_chars_of, word_count_of
@@ -172,6 +172,62 @@ def top_k_words_per_key(spark: SparkSession, root: str, k: int = 5) -> DataFrame
     return rank_top_k(agg.word_count(words, ["key"]), k, ["key"])
 
 
+def hour_counts(words: DataFrame) -> DataFrame:
+    """(hour, word, n): the word counts of each hour, the hours with words numbered from 1 in time order, and hour_start."""
+    counts = agg.word_count(words.select(hour_start("ts").alias("hour_start"), "word"), ["hour_start"])
+    hours = counts.select("hour_start").distinct()
+    numbered = hours.select("hour_start", F.row_number().over(Window.orderBy("hour_start")).alias("hour"))  # one row an hour
+    return counts.join(numbered, "hour_start").select("hour_start", "hour", "word", F.col("count").alias("n"))
+
+
+def top_k_of_spans(counts: DataFrame, k: int) -> DataFrame:
+    """The k most frequent words of every span of hours, from `hour_counts`: first, last, rank, word, count.
+
+    A floor for each span comes from the words that are among the k best of some
+    hour: the k-th best of these in the whole span. A word is looked at over spans that
+    start and end with it. If it is below the floor there, it is below that of
+    every wider span without further occurrences, since floors only rise. So rare words,
+    nearly all of a vocabulary, leave before spans multiply them.
+    """
+    hours = counts.select("hour").distinct()
+    last = F.col("a.hour") <= F.col("b.hour")
+    spans = hours.alias("a").join(hours.alias("b"), last).select(F.col("a.hour").alias("first"), F.col("b.hour").alias("last"))
+    by_word = Window.partitionBy("word").orderBy("hour")  # one row an hour
+    placed = counts.select(
+        "word", "hour", F.sum("n").over(by_word).alias("until"), "n",
+        (F.coalesce(F.lag("hour").over(by_word), F.lit(0)) + 1).alias("from"), (F.lead("hour").over(by_word) - 1).alias("to"),
+    )
+    hours_in_all = counts.agg(F.max("hour").alias("hours"))
+
+    def tight(rows: DataFrame) -> DataFrame:
+        """Counts of each word over the spans that start and end with it, and how far these may widen."""
+        ends = rows.select("word", F.col("hour").alias("last"), "until", "to")
+        joined = rows.select("word", F.col("hour").alias("first"), (F.col("until") - F.col("n")).alias("before"), "from").join(ends, "word")
+        return joined.filter(F.col("first") <= F.col("last")).select("word", "first", "last", "from", "to", (F.col("until") - F.col("before")).alias("count"))
+
+    def widened(rows: DataFrame) -> DataFrame:
+        whole = rows.join(F.broadcast(hours_in_all)).withColumn("to", F.coalesce("to", "hours"))  # one row
+        return whole.select("word", "count", F.explode(F.sequence("from", "first")).alias("first"), "last", "to").select(
+            "word", "count", "first", F.explode(F.sequence("last", "to")).alias("last"))
+
+    leading = rank_top_k(counts.select("hour", "word", F.col("n").alias("count")), k, ["hour"]).select("word").distinct()
+    known = rank_top_k(widened(tight(placed.join(leading, "word", "left_semi"))), k, ["first", "last"])
+    floors = spans.join(known.filter(F.col("rank") == k), ["first", "last"], "left").select("first", "last", F.coalesce("count", F.lit(0)).alias("floor"))
+    near = tight(placed).join(floors, ["first", "last"]).filter("count >= floor").drop("floor")
+    return rank_top_k(widened(near), k, ["first", "last"])
+
+
+def top_k_words_hour_spans(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k most frequent words of every span of whole hours that starts and ends with an hour that has words."""
+    folder = f"{run_dir(spark, 'hour_spans')}/counts"
+    hour_counts(record_words(_records(spark, root), TOPIC, carry=["ts"])).write.parquet(folder)
+    counts = spark.read.parquet(folder)
+    hours = counts.select("hour", "hour_start").distinct()
+    starts = hours.select(F.col("hour").alias("first"), F.col("hour_start").alias("span_start"))
+    ends = hours.select(F.col("hour").alias("last"), (F.col("hour_start") + F.expr("interval 1 hour")).alias("span_end"))
+    return top_k_of_spans(counts, k).join(starts, "first").join(ends, "last").select("span_start", "span_end", "rank", "word", "count")
+
+
 def trending_words_hourly(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k words whose use rose most in each hour against the hour before.
 
@@ -393,3 +449,11 @@ r AS (
 SELECT hour_start, row_number() OVER (PARTITION BY hour_start ORDER BY count - previous_count DESC, word)::INT AS rank,
        word, count, previous_count
 FROM r WHERE count > previous_count QUALIFY rank <= 10"""
+
+TOP_K_WORDS_HOUR_SPANS_SQL = f"""WITH {CHAT_WORDS_CTE},
+n AS (SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour, word, count(*) AS n FROM words GROUP BY ALL),
+h AS (SELECT DISTINCT hour FROM n),
+s AS (SELECT a.hour AS span_start, b.hour + INTERVAL 1 HOUR AS span_end FROM h a JOIN h b ON a.hour <= b.hour),
+c AS (SELECT span_start, span_end, word, sum(n)::BIGINT AS count FROM s JOIN n ON hour >= span_start AND hour < span_end GROUP BY ALL)
+SELECT span_start, span_end, (row_number() OVER (PARTITION BY span_start, span_end ORDER BY count DESC, word))::INT AS rank, word, count
+FROM c QUALIFY rank <= 5"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordpulse.functions.text import decode_utf8, word_array, word_chars_of, word_count_of
+from wordpulse.functions.text import decode_utf8, key_value_line, word_array, word_chars_of, word_count_of
 from wordpulse.functions.wire import double_to_bytes, long_to_bytes, text_to_bytes
 from wordpulse.operators.aggregates import mean_length, word_count
 from wordpulse.operators.files import data_files, file_lines, split_lines
@@ -23,7 +23,7 @@ from wordpulse.operators.records import line_column, select_topic, to_words
 from wordpulse.operators.topk import rank_top_k
 from wordpulse.operators.windows import seconds_interval
 from wordpulse.sources.topics import TopicSink
-from wordpulse.streaming.changes import append_counts
+from wordpulse.streaming.changes import append, append_counts, folded
 from wordpulse.streaming.state import BatchState
 from wordpulse.streaming.tables import insert_new, table_exists
 from wordpulse.streaming.words import timed_lines, timed_records, timed_words
@@ -331,6 +331,43 @@ def running_word_count_table(
     return _start(rows.writeStream.foreachBatch(add), checkpoint, available_now, processing_time)
 
 
+# A sender's latest record; the fields are compared in this order.
+LATEST = "key binary, record struct<timestamp:timestamp,partition:int,offset:bigint,value:binary>"
+
+
+def _latest(records: DataFrame) -> DataFrame:
+    return records.groupBy("key").agg(F.max("record").alias("record"))
+
+
+def latest_message_counts_job(
+    records: DataFrame, folder: str, checkpoint: str, topic: str | None = None,
+    available_now: bool = False, processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep word counts of each sender's latest message; read them with `streaming.changes.counts` from `folder`/counts.
+
+    A message replaces its sender's earlier one, whose words are taken off the counts;
+    a null value withdraws it. Records that arrive late or again change nothing.
+    """
+    folder = folder.rstrip("/")
+
+    def words(rows: DataFrame, record: str, sign: int) -> DataFrame:
+        kept = rows.filter(F.col(f"{record}.value").isNotNull()).select(key_value_line("key", f"{record}.value").alias("line"))
+        return word_count(to_words(kept)).withColumn("count", F.col("count") * sign)
+
+    def correct(batch: DataFrame, batch_id: int) -> None:
+        record = F.struct("timestamp", "partition", "offset", "value").alias("record")
+        new = _latest(batch.filter(F.col("key").isNotNull()).select("key", record))
+        known = folded(batch.sparkSession, f"{folder}/latest", LATEST, _latest, batch_id - 1).withColumnRenamed("record", "replaced")
+        changed = new.join(known, "key", "left").filter(F.col("replaced").isNull() | (F.col("record") > F.col("replaced"))).persist()
+        try:
+            append_counts(words(changed, "record", 1).unionByName(words(changed, "replaced", -1)), f"{folder}/counts", batch_id)
+            append(changed.select("key", "record"), f"{folder}/latest", batch_id, _latest)
+        finally:
+            changed.unpersist()
+
+    return _start(select_topic(records, topic).writeStream.foreachBatch(correct), checkpoint, available_now, processing_time)
+
+
 def read_once_job(
     records: DataFrame, folder: str, checkpoint: str, topic: str | None = None,
     available_now: bool = False, processing_time: str | None = None,
