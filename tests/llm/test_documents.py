@@ -80,7 +80,7 @@ def test_rows_of_equal_documents_are_spread(spark):
     docs = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("one text that all have").alias("text"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        rows = shingle_join._shared_starts(docs, 5, 75, np.zeros(shingle_join.COUNTERS, np.uint8)).groupBy(F.spark_partition_id()).count().collect()
+        rows = shingle_join._shared_starts(docs, 5, 75, 64).groupBy(F.spark_partition_id()).count().collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(r["count"] for r in rows) == 400 and max(r["count"] for r in rows) < 200

@@ -3,23 +3,23 @@
 Two documents link when the intersection of their sets of word n-grams is at
 least `percent` hundredths of the union. The steps:
 
-1. Count all n-grams in a table of fixed size. Common ones come last in the
-   global order of n-grams; any order gives right results, this one keeps
-   passages that many documents share out of the starts of the ordered sets.
-2. Similar sets share members among the first of their ordered members. Only
-   these are shuffled. Documents whose first members occur in no other set have
-   no link; they are most of a corpus and are done here.
-3. The sets of the others meet in groups that hold every possible link, found as
-   connected components of shared first members.
+1. Similar sets share several members among the first of their ordered members.
+   Only these are shuffled. Documents whose first members hardly occur in other sets
+   have no link; they are most of a corpus and are done here.
+2. For the sets of the others, all members are counted. A set has a link only if
+   most of its members occur in other sets too, so documents that merely share a
+   passage with others are done as well. Rare members now come first.
+3. Sets that share one of their first members meet in groups that hold every
+   possible link, found as connected components.
 4. Within a group a prefix tree finds the links (see `trie`).
 
 Equal sets are joined once, by a 64-bit hash of the set; n-grams are compared
-by 60-bit hashes. Documents without words have an empty set and no link.
+by 64-bit hashes. Documents without words have an empty set and no link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +28,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from wordpulse.llm.components import connected_components, forest
+from wordpulse.llm.files import text_slices
 from wordpulse.llm.hashing import WordHashes, mix, texts, unpacked, window_hashes, word_hashes
 from wordpulse.llm.tables import partitions, read, saved
 from wordpulse.llm.trie import Trie
 
-COUNTERS = 1 << 20
-FILTER_BITS = 1 << 24
 # Numbers held by one task's prefix tree; larger groups are compared in parts.
 GROUP_MEMBERS = 2_000_000
+# Bytes of text whose n-grams meet in one bucket, and whose sets one task orders at once.
+BUCKET_TEXT = 32_000_000
+CHUNK_TEXT = 4_000_000
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -48,135 +50,101 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     a null doc_id has no link, and its component_id is null.
     """
     docs = docs.select("doc_id", "text")
-    known = WordHashes()
-    order = common_levels(docs, "text", lambda text: shingles(text, words, known))
-    seen = saved(_shared_starts(docs, words, percent, order), "shingle-starts")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(partitions(docs.sparkSession), size // BUCKET_TEXT)
+    seen = saved(_shared_starts(docs, words, percent, buckets), "shingle-starts")
     classes = seen.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.max("n").alias("n"), F.sum("shared").alias("shared"))
     classes = saved(classes, "shingle-classes")
-    open_ids = classes.where(F.col("shared") >= 1 + _extra(F.ceil(F.col("n") * percent / 100))).select("first")
-    sets = saved(_ordered_sets(docs, words, order, id_filter(open_ids)), "shingle-sets")
-    again = common_levels(sets, "members", lambda members: np.frombuffer(members, np.uint64))
-    groups = connected_components(_shared_members(sets, percent, again))
-    linked = connected_components(_links(sets, groups, again, percent))
+    open_ids = saved(classes.where(F.col("shared") > F.floor(F.col("n") / EXTRA)).select(F.col("first").alias("doc_id")), "shingle-open")
+    sets = saved(_sets(docs.join(open_ids, "doc_id", "left_semi"), words), "shingle-sets")
+    firsts = saved(_rare_members(sets, percent, buckets), "shingle-firsts")
+    groups = connected_components(_shared_members(firsts, percent, buckets))
+    linked = connected_components(_links(sets, firsts, groups, percent))
     named = classes.join(linked, classes["first"] == linked["id"], "left").select("set_key", F.coalesce("component", "first").alias("component_id"))
     documents = seen.where("n is not null").select("doc_id", "n", "set_key")
     return documents.join(named, "set_key", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def shingles(text: bytes | None, words: int, known: WordHashes) -> np.ndarray:
-    """Hashes of the word n-grams of a text, repeats included."""
+def shingle_set(text: bytes | None, words: int, known: WordHashes) -> np.ndarray:
+    """Hashes of the distinct word n-grams of a text, ascending."""
     found = word_hashes((text or b"").lower().split(), known)
     if 0 < len(found) < words:
         return window_hashes(found, len(found)) + np.uint64(len(found))
-    return window_hashes(found, words)
-
-
-def common_levels(docs: DataFrame, column: str, members: Callable[[bytes | None], np.ndarray]) -> np.ndarray:
-    """For each of a fixed number of counters, how common its members are (0 to 15).
+    members = np.sort(window_hashes(found, words))
+    return members[np.concatenate([[True], members[1:] != members[:-1]])] if len(members) else members
 
-    `members` gives those of a value of `column`. The counters hold all members of
-    all rows; how many counters there are does not depend on them.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            found = [members(x) for x in texts(batch.column(column))]
-            if found:
-                total += np.bincount((np.concatenate(found) & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-        parts = total.astype(np.uint32).reshape(64, -1)
-        yield pa.RecordBatch.from_pydict({"part": pa.array(range(64), pa.int32()), "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
+# Similar sets of n members share 1 + n // EXTRA members among the first ones that are looked at.
+EXTRA = 8
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, np.uint32).astype(np.int64) for x in table["counts"].to_pylist())
-        return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    schema = "part int, counts binary"
-    rows = docs.select(column).mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).toPandas().sort_values("part")
-    if rows.empty:
-        return np.zeros(COUNTERS, np.uint8)
-    total = np.frombuffer(b"".join(rows["counts"]), np.int64)
-    usual = np.median(total)
-    return np.clip(np.log2(np.maximum(total - usual, 1) / (4 + 4 * np.sqrt(usual))) + 1, 0, 15).astype(np.uint8)
-
-
-def ordered_set(found: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """Distinct n-grams as numbers whose order is the global one, ascending."""
-    level = levels[(found & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
-    members = np.sort((level << np.uint64(60)) | (mix(found) >> np.uint64(4)))
-    return members[np.concatenate([[True], members[1:] != members[:-1]])] if len(members) else members
 
+def _start(n: int, percent: int) -> int:
+    """How many first members hold 1 + n // EXTRA of any intersection that is large enough."""
+    return min(n, n - -(-percent * n // 100) + 1 + n // EXTRA)
 
-def _extra(n):
-    """Members that similar sets share among their first ones beyond the first shared one."""
-    return n // 16 if isinstance(n, int) else F.floor(n / 16)
 
+def _dealt(place: np.ndarray, columns: list[np.ndarray], buckets: int) -> list[pa.Array]:
+    """The bucket numbers in `place`, and for each the entries of every column that belong there."""
+    order = np.argsort(place, kind="stable")
+    ends = np.searchsorted(place[order], np.arange(buckets + 1))
+    full = np.flatnonzero(ends[1:] > ends[:-1])
+    return [pa.array(full, pa.int32()), *(pa.array([c[ends[b] : ends[b + 1]].tobytes() for b in full], pa.binary()) for c in (c[order] for c in columns))]
 
-def _start(n: int, percent: int) -> int:
-    """How many first members hold 1 + _extra(n) of any intersection that is large enough."""
-    return min(n, n - -(-percent * n // 100) + 1 + _extra(n))
 
+def _shared_starts(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
+    """Rows (doc_id, set_key, n, shared) for documents and (set_key, shared) for sets.
 
-def _shared_starts(docs: DataFrame, words: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Rows (doc_id, set_key, n) for documents and (set_key, shared) for their first members found in other sets."""
-    buckets = 2 * partitions(docs.sparkSession)
+    The sum of `shared` over a set's rows is at least the number of its first members found in other sets.
+    """
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 4 * CHUNK_TEXT)):
             ids, keys, sizes, first, sent = batch.column("doc_id").to_pylist(), [], [], [], set()
             for doc_id, text in zip(ids, texts(batch.column("text")), strict=True):
-                members = ordered_set(shingles(text, words, known), levels)
+                members = shingle_set(text, words, known)
                 key = xxh3_64_intdigest(members.tobytes()) >> 1
                 keys.append(key)
                 sizes.append(len(members))
                 new = len(members) > 0 and doc_id is not None and key not in sent
                 if new:
                     sent.add(key)
-                first.append(members[: _start(len(members), percent)] if new else members[:0])
-            member = mix(np.concatenate(first)) if first else np.empty(0, np.uint64)
-            owner = np.repeat(np.array(keys, np.int64), [len(x) for x in first])
-            yield from _dealt(member, owner, buckets)
+                first.append(members[: _start(len(members), percent)].copy() if new else members[:0])
+            if not ids:
+                continue
+            member, row, shared = _sent_once(mix(np.concatenate(first)), np.repeat(np.arange(len(ids)), [len(x) for x in first]), len(ids))
+            owner = np.where(row < 0, -1, np.array(keys, np.int64)[row])
+            dealt = _dealt((member >> np.uint64(32)) % np.uint64(buckets), [member.astype(np.uint32), owner], buckets)
+            none = pa.nulls(len(dealt[0]), pa.int64())
+            yield pa.RecordBatch.from_arrays([*dealt, none, none, none, none], SENT)
             # These rows need not meet, so many equal sets do not share a bucket.
-            place = mix(np.array([row if x is None else x for row, x in enumerate(ids)], np.int64).view(np.uint64))
-            bucket = pa.array((place % np.uint64(buckets)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [bucket, pa.nulls(len(ids), pa.binary()), pa.nulls(len(ids), pa.binary()), pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64())], SENT
-            )
+            place = mix(np.array([row if x is None else x for row, x in enumerate(ids)], np.int64).view(np.uint64)) % np.uint64(buckets)
+            empty = pa.nulls(len(ids), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), empty, empty, pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(shared)], SENT)
 
     def count(table: pa.Table) -> pa.Table:
-        plain = table.filter(table["members"].is_null())
-        member, owner = unpacked(table["members"].drop_null(), np.uint32), unpacked(table["owners"].drop_null(), np.int64)
-        shared = _owners_sharing(member, owner)
-        keys, counts = np.unique(shared, return_counts=True)
-        n = len(keys)
-        return pa.table(
-            {
-                "doc_id": pa.chunked_array([*plain["doc_id"].chunks, pa.nulls(n, pa.int64())], pa.int64()),
-                "set_key": pa.chunked_array([*plain["set_key"].chunks, pa.array(keys, pa.int64())], pa.int64()),
-                "n": pa.chunked_array([*plain["n"].chunks, pa.nulls(n, pa.int64())], pa.int64()),
-                "shared": pa.chunked_array([pa.array(np.zeros(len(plain), np.int64)), pa.array(counts, pa.int64())], pa.int64()),
-            }
-        )
-
-    sent = docs.mapInArrow(starts, "bucket int, members binary, owners binary, doc_id long, set_key long, n long")
+        plain = table.filter(table["members"].is_null()).select(["doc_id", "set_key", "n", "shared"])
+        owner = _owners_sharing(unpacked(table["members"].drop_null(), np.uint32), unpacked(table["owners"].drop_null(), np.int64))
+        keys, counts = np.unique(owner[owner >= 0], return_counts=True)
+        none = pa.nulls(len(keys), pa.int64())
+        return pa.concat_tables([plain, pa.table([none, pa.array(keys), none, pa.array(counts, pa.int64())], names=plain.column_names)])
+
+    sent = docs.mapInArrow(starts, "bucket int, members binary, owners binary, doc_id long, set_key long, n long, shared long")
     return sent.groupBy("bucket").applyInArrow(count, "doc_id long, set_key long, n long, shared long")
 
 
-SENT = ["bucket", "members", "owners", "doc_id", "set_key", "n"]
+SENT = ["bucket", "members", "owners", "doc_id", "set_key", "n", "shared"]
 
 
-def _dealt(member: np.ndarray, owner: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of member and owner, dealt to buckets by member; 32 more bits of it travel along."""
-    place = ((member >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(place, kind="stable")
-    ends = np.searchsorted(place[order], np.arange(buckets + 1))
-    member, owner = member[order].astype(np.uint32), owner[order]
-    full = [b for b in range(buckets) if ends[b] < ends[b + 1]]
-    none = pa.nulls(len(full), pa.int64())
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(full, pa.int32()), pa.array([member[ends[b] : ends[b + 1]].tobytes() for b in full], pa.binary()), pa.array([owner[ends[b] : ends[b + 1]].tobytes() for b in full], pa.binary()), none, none, none], SENT
-    )
+def _sent_once(member: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of member and row with each member that several rows have once, with row -1; and how many of those each row has."""
+    order = np.argsort(member)
+    member, row = member[order], row[order]
+    new = np.ones(len(member) + 1, bool)
+    new[1:-1] = member[1:] != member[:-1]
+    often = ~(new[1:] & new[:-1])
+    shared = np.bincount(row[often], minlength=rows)
+    return member[new[:-1]], np.where(often, -1, row)[new[:-1]], shared
 
 
 def _owners_sharing(member: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -197,73 +165,111 @@ def _owners_sharing(member: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return owner[same[1:] | same[:-1]]
 
 
-def id_filter(ids: DataFrame) -> np.ndarray:
-    """A bit table of fixed size that has the bits of all given ids set.
+def _sets(docs: DataFrame, words: int) -> DataFrame:
+    """doc_id, n and the set of each document with words; `chunk` numbers the sets that one task built together."""
 
-    Rows that it lets through by chance do no harm, they are only compared in vain.
-    """
-    place = F.pmod(F.xxhash64(ids.columns[0]), F.lit(FILTER_BITS))
-    bits = ids.select(F.floor(place / 32).cast("int").alias("at"), F.expr(f"shiftleft(1L, cast(pmod(pmod(xxhash64({ids.columns[0]}), {FILTER_BITS}), 32) as int))").alias("bit"))
-    found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
-    table = np.zeros(FILTER_BITS // 32, np.uint32)
-    table[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).astype(np.uint32)
-    return table
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in (part for whole in batches for part in text_slices(whole, CHUNK_TEXT)):
+            sets = [shingle_set(t, words, known) for t in texts(batch.column("text"))]
+            chunk = pa.array(np.full(len(sets), batch.column("doc_id")[0].as_py() if sets else 0, np.int64))
+            yield pa.RecordBatch.from_arrays([chunk, batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["chunk", "doc_id", "n", "members"])
 
+    return docs.select("doc_id", "text").mapInArrow(build, "chunk long, doc_id long, n long, members binary").where("n > 0")
 
-def _ordered_sets(docs: DataFrame, words: int, levels: np.ndarray, table: np.ndarray) -> DataFrame:
-    """doc_id, n and the ordered set of the documents that the filter lets through."""
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in batches:
-            place = batch.column("place").to_numpy(zero_copy_only=False).astype(np.int64)
-            chosen = batch.filter(pa.array((table[place >> 5] >> (place & 31).astype(np.uint32)) & 1 == 1))
-            sets = [ordered_set(shingles(t, words, known), levels) for t in texts(chosen.column("text"))]
-            yield pa.RecordBatch.from_arrays([chosen.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "n", "members"])
+def _rare_members(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """doc_id, n and `first` for each set that may have a link: members of which similar sets share one.
 
-    placed = docs.where("doc_id is not null").withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
-    return placed.mapInArrow(build, "doc_id long, n long, members binary").where("n > 0")
+    Each chunk of sets sends its distinct members once, with their counts, and gets back
+    those that occur in other sets, with a level that grows with their number of sets.
+    """
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunks = batch.column("chunk").to_numpy()
+            cuts = [0, *(np.flatnonzero(chunks[1:] != chunks[:-1]) + 1), len(batch)] if len(batch) else []
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                member, count = np.unique(unpacked(batch.column("members")[start:end], np.uint64), return_counts=True)
+                dealt = _dealt(member % np.uint64(buckets), [member, np.minimum(count, 65535).astype(np.uint16)], buckets)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(dealt[0]), chunks[start])), *dealt], ["chunk", "bucket", "members", "counts"])
 
-def _shared_members(sets: DataFrame, percent: int, levels: np.ndarray) -> DataFrame:
+    def add(table: pa.Table) -> pa.Table:
+        names, place = np.unique(unpacked(table["members"], np.uint64), return_inverse=True)
+        total = np.bincount(place, unpacked(table["counts"], np.uint16), len(names))
+        level = np.where(total < 2, 0, 8 * np.log2(np.maximum(total, 1))).astype(np.uint8)[place]
+        ends = np.cumsum([len(x) // 2 for x in table["counts"].to_pylist()])
+        members, levels = [], []
+        for start, end in zip([0, *ends], ends, strict=False):
+            often = np.flatnonzero(level[start:end]) + start
+            members.append(names[place[often]].tobytes())
+            levels.append(level[often].tobytes())
+        return pa.table({"chunk": table["chunk"], "members": pa.array(members, pa.binary()), "levels": pa.array(levels, pa.binary())})
+
+    def choose(chunk: pa.Table, often: pa.Table) -> pa.Table:
+        member, level = unpacked(often["members"], np.uint64), unpacked(often["levels"], np.uint8)
+        order = np.argsort(member)
+        member, level = member[order], level[order]
+        rows = []
+        for doc_id, n, members in zip(chunk["doc_id"].to_pylist(), chunk["n"].to_pylist(), chunk["members"].to_pylist(), strict=True):
+            own = np.frombuffer(members, np.uint64)
+            place = np.minimum(np.searchsorted(member, own), len(member) - 1)
+            shared = member[place] == own if len(member) else np.zeros(n, bool)
+            needed = -(-percent * n // 100)
+            if shared.sum() >= needed:
+                own, place = own[shared], place[shared]
+                rows.append((doc_id, n, own[np.lexsort((own, level[place]))[: len(own) - needed + 1]].tobytes()))
+        ids, sizes, first = zip(*rows, strict=True) if rows else ((), (), ())
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "n": pa.array(sizes, pa.int64()), "first": pa.array(first, pa.binary())})
+
+    sent = sets.select("chunk", "members").mapInArrow(send, "chunk long, bucket int, members binary, counts binary")
+    often = sent.groupBy("bucket").applyInArrow(add, "chunk long, members binary, levels binary")
+    return sets.groupBy("chunk").cogroup(often.groupBy("chunk")).applyInArrow(choose, "doc_id long, n long, first binary")
+
+
+def _shared_members(firsts: DataFrame, percent: int, buckets: int) -> DataFrame:
     """Links a, b that connect all documents with a common member among the first ones of both.
 
-    The order is that of `levels`, which knows these sets better than the first one did.
     Where the owners of a member, by size, leave a gap too wide for similar sets, none
-    below it is similar to one above, and no link crosses it.
+    below it is similar to one above, and no link crosses it. Of sets of one size with a
+    common member, each task links all and sends one on.
     """
-    buckets = 2 * partitions(sets.sparkSession)
+
+    def linked(member: np.ndarray, size: np.ndarray, owner: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        same = np.flatnonzero((member[1:] == member[:-1]) & (size[:-1] >= least[1:]))
+        return forest(owner[same], owner[same + 1])
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members = [_reordered(np.frombuffer(m, np.uint64), levels) for m in batch.column("members").to_pylist()]
-            starts = [m[: len(m) - -(-percent * len(m) // 100) + 1] for m in members]
-            ids, sizes = batch.column("doc_id").to_numpy(), batch.column("n").to_numpy()
-            row = np.repeat(np.arange(len(ids)), [len(s) for s in starts])
-            for part in _dealt(mix(np.concatenate(starts)) if starts else np.empty(0, np.uint64), row, buckets):
-                rows = [np.frombuffer(x, np.int64) for x in part.column("owners").to_pylist()]
-                owners, lengths = (pa.array([values[x].tobytes() for x in rows], pa.binary()) for values in (ids, sizes))
-                yield pa.RecordBatch.from_arrays([part.column("bucket"), part.column("members"), owners, lengths], ["bucket", "members", "owners", "sizes"])
+            starts = [len(x) // 8 for x in batch.column("first").to_pylist()]
+            member = mix(unpacked(batch.column("first"), np.uint64))
+            owner, size = (np.repeat(batch.column(c).to_numpy(), starts) for c in ("doc_id", "n"))
+            order = np.lexsort((size, member))
+            member, owner, size = member[order], owner[order], size[order]
+            a, b = linked(member, size, owner, size)
+            yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.nulls(1, pa.binary()), pa.array([a.tobytes()]), pa.array([b.tobytes()])], ["bucket", "members", "owners", "sizes"])
+            new = np.ones(len(member), bool)
+            new[1:] = (member[1:] != member[:-1]) | (size[1:] != size[:-1])
+            member, owner, size = member[new], owner[new], size[new]
+            dealt = _dealt((member >> np.uint64(32)) % np.uint64(buckets), [member.astype(np.uint32), owner, size], buckets)
+            yield pa.RecordBatch.from_arrays(dealt, ["bucket", "members", "owners", "sizes"])
 
     def connect(table: pa.Table) -> pa.Table:
-        member, owner = unpacked(table["members"], np.uint32), unpacked(table["owners"], np.int64)
-        size = unpacked(table["sizes"], np.int64)
+        member, owner, size = unpacked(table["members"], np.uint32), unpacked(table["owners"], np.int64), unpacked(table["sizes"], np.int64)
         order = np.lexsort((size, member))
-        member, owner, size = member[order], owner[order], size[order]
-        same = np.flatnonzero((member[1:] == member[:-1]) & (100 * size[:-1] >= percent * size[1:]))
-        a, b = forest(owner[same], owner[same + 1])
+        a, b = linked(member[order], size[order], owner[order], -(-percent * size[order] // 100))
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return sets.mapInArrow(first, "bucket int, members binary, owners binary, sizes binary").groupBy("bucket").applyInArrow(connect, "a long, b long")
-
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(unpacked(batch.column(c), np.int64)) for c in ("owners", "sizes")], ["a", "b"])
 
-def _reordered(members: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The members of a set in the order of other levels."""
-    level = levels[(members & np.uint64(COUNTERS - 1)).astype(np.int64)]
-    return members[np.lexsort((members, level))]
+    sent = saved(firsts.mapInArrow(first, "bucket int, members binary, owners binary, sizes binary"), "shingle-owners")
+    within = sent.where("members is null").select("owners", "sizes").mapInArrow(unpack, "a long, b long")
+    return sent.where("members is not null").groupBy("bucket").applyInArrow(connect, "a long, b long").union(within)
 
 
-def _links(sets: DataFrame, groups: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
+def _links(sets: DataFrame, firsts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links a, b between similar sets that connect all similar sets of each group.
 
     A group too large for one task is compared in parts. What is similar across parts
@@ -273,8 +279,9 @@ def _links(sets: DataFrame, groups: DataFrame, levels: np.ndarray, percent: int)
     totals = grouped.groupBy("component").agg(F.sum("n").alias("total"))
     parts = F.when(F.col("total") > GROUP_MEMBERS, F.ceil(F.col("total") / (GROUP_MEMBERS // 2))).otherwise(1)
     known = saved(grouped.join(totals, "component").withColumn("parts", parts), "shingle-groups")
-    # Small groups share tasks; each part of a large one has its own.
-    task = F.when(F.col("parts") > 1, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), F.lit(4 * partitions(sets.sparkSession))))
+    # Small groups share tasks, as many as their sizes ask for; each part of a large one has its own.
+    small = known.where("parts = 1").agg(F.sum("n")).first()[0] or 0
+    task = F.when(F.col("parts") > 1, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), F.lit(max(partitions(sets.sparkSession), 4 * small // GROUP_MEMBERS))))
     placed = sets.select("doc_id", "members").join(_in_parts(known).withColumn("task", task), F.col("doc_id") == F.col("id"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -295,7 +302,7 @@ def _links(sets: DataFrame, groups: DataFrame, levels: np.ndarray, percent: int)
     if large.isEmpty():
         return links
     links = saved(links, "shingle-links")
-    return links.union(_links_across(sets, large, links, levels, percent))
+    return links.union(_links_across(sets, firsts, large, links, percent))
 
 
 def _in_parts(known: DataFrame) -> DataFrame:
@@ -305,7 +312,7 @@ def _in_parts(known: DataFrame) -> DataFrame:
     return known.withColumn("part", F.explode(F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(own)))
 
 
-def _links_across(sets: DataFrame, large: DataFrame, links: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
+def _links_across(sets: DataFrame, firsts: DataFrame, large: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Links between clusters of large groups that `links` has not joined yet.
 
     Of two such clusters, one at least is not the largest of its group. The sets of
@@ -326,14 +333,13 @@ def _links_across(sets: DataFrame, large: DataFrame, links: DataFrame, levels: n
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members = [_reordered(np.frombuffer(m, np.uint64), levels) for m in batch.column("members").to_pylist()]
-            starts = [m[: len(m) - -(-percent * len(m) // 100) + 1] for m in members]
+            starts = [np.frombuffer(m, np.int64) for m in batch.column("first").to_pylist()]
             if starts:
                 rows = batch.select(["id", "n", "component", "cluster", "seat"]).take(pa.array(np.repeat(np.arange(len(starts)), [len(x) for x in starts])))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.concatenate(starts).view(np.int64))], [*rows.schema.names, "member"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.concatenate(starts))], [*rows.schema.names, "member"])
 
     def first_members(rows: DataFrame) -> DataFrame:
-        found = sets.select("doc_id", "members").join(rows, F.col("doc_id") == F.col("id")).drop("doc_id")
+        found = firsts.select("doc_id", "first").join(rows, F.col("doc_id") == F.col("id")).drop("doc_id")
         return found.mapInArrow(first, "id long, n long, component long, cluster long, seat long, member long")
 
     held = first_members(seated).groupBy("component", "member", "seat").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.min("cluster").alias("low"), F.max("cluster").alias("high"))
