@@ -32,6 +32,7 @@ CASES = [
     (reading.read_ranges_job, reading.READ_RANGES_SQL),
     (words.top_k_words_hour_spans, words.TOP_K_WORDS_HOUR_SPANS_SQL),
     (streams.latest_messages_word_count_job, streams.LATEST_MESSAGES_WORD_COUNT_SQL),
+    (streams.sender_sessions_job, streams.SENDER_SESSIONS_SQL),
     (growing.launched_running_jobs, growing.LAUNCHED_RUNNING_JOBS_SQL),
     (growing.hourly_digest_job, growing.HOURLY_DIGEST_SQL),
     (growing.word_count_changes_job, growing.WORD_COUNT_CHANGES_SQL),

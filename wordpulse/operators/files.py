@@ -7,7 +7,7 @@ length, content). Marker files (`_DONE`, `_SUCCESS`) and hidden files
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordpulse.functions.text import decode_utf8
@@ -44,6 +44,25 @@ def file_lines(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return exploded.select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "line", *extra)
 
 
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, line_no, line) for every line of the data files under `folder`, large ones read by many tasks.
+
+    Spark cuts a file into ranges of bytes (`spark.sql.files.maxPartitionBytes`) and gives
+    each line to the range in which it starts. The ranges' numbers of lines, added up, give
+    the line numbers. Unlike in `file_lines`, a leading byte-order mark is not part of the text.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("range_start"),
+        F.monotonically_increasing_id().alias("place"),  # without a gap within a range
+        decode_utf8(F.col("value").cast("binary")).alias("line"),
+    )
+    ranges = lines.groupBy("path", "range_start").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("path", "range_start", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return lines.join(ranges, ["path", "range_start"]).select("path", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def stream_landing_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New files of a landing folder as a stream, oldest modification first."""
     from wordpulse.sources.schemas import LANDED_FILE

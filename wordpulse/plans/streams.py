@@ -115,6 +115,14 @@ def latest_messages_word_count_job(spark: SparkSession, root: str, work: str | N
     return changes.counts(spark, f"{work}/latest/counts")
 
 
+def sender_sessions_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream the topic into the table of each sender's sessions, 30 minutes or more apart; the table as left."""
+    work = work or run_dir(spark, "sender_sessions_job")
+    records = stream_table(spark, root, "topic_records")
+    await_end(jobs.sender_sessions_job(records, f"{work}/sessions", f"{work}/checkpoint", topic=TOPIC, available_now=True))
+    return jobs.sender_sessions(spark, f"{work}/sessions")
+
+
 def once(spark: SparkSession, root: str, work: str) -> DataFrame:
     """The message topic as a stream that holds each record once; records of earlier runs in `work` are not read again."""
     await_end(jobs.read_once_job(stream_table(spark, root, "topic_records"), f"{work}/records", f"{work}/read", TOPIC, available_now=True))
@@ -267,6 +275,18 @@ w AS (
   FROM l WHERE value IS NOT NULL)
 SELECT word, count(*) AS count FROM w GROUP BY word"""
 
+SENDER_SESSIONS_SQL = r"""WITH r AS (
+  SELECT DISTINCT "partition", "offset", key, value, "timestamp" AS ts
+  FROM topic_records WHERE topic = 'chat-lines' AND key IS NOT NULL AND "timestamp" IS NOT NULL),
+p AS (SELECT *, lag(ts) OVER (PARTITION BY key ORDER BY ts) AS before FROM r),
+s AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR ts - before >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY key ORDER BY ts RANGE UNBOUNDED PRECEDING) AS session
+  FROM p)
+SELECT key, min(ts) AS session_start, max(ts) AS session_end, count(*) AS records,
+       sum(coalesce(len(regexp_extract_all(regexp_replace(value::VARCHAR, '\\x[0-9A-F]{2}', ' ', 'g'), '[A-Za-z0-9_]+')), 0))::BIGINT AS words
+FROM s GROUP BY key, session"""
+
 TOP_K_WORDS_RESUME_JOB_SQL = f"""WITH {consumers.LATEST_COMMIT_CTE},
 g AS (SELECT "partition", next_offset FROM pos WHERE group_id = 'wordtop-5s' AND topic = 'chat-lines'),
 r AS (

@@ -20,6 +20,7 @@ from wordpulse.operators.aggregates import mean_length, word_count
 from wordpulse.operators.files import data_files, file_lines, split_lines
 from wordpulse.operators.ranges import positions
 from wordpulse.operators.records import line_column, select_topic, to_words
+from wordpulse.operators.sessions import SESSION, merged_sessions, record_sessions
 from wordpulse.operators.topk import rank_top_k
 from wordpulse.operators.windows import seconds_interval
 from wordpulse.sources.topics import TopicSink
@@ -368,6 +369,31 @@ def latest_message_counts_job(
     return _start(select_topic(records, topic).writeStream.foreachBatch(correct), checkpoint, available_now, processing_time)
 
 
+def sender_sessions_job(
+    records: DataFrame, table: str, checkpoint: str, topic: str | None = None, gap_seconds: int = 1800,
+    available_now: bool = False, processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep a table of each sender's sessions; read it with `sender_sessions`.
+
+    Each batch appends the sessions of the records that no earlier batch has read. A
+    late record may lengthen a session or join two, which shows when the table is read.
+    """
+    state = BatchState(f"{checkpoint.rstrip('/')}/kept")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = record_sessions(state.unread(batch, batch_id), gap_seconds)
+        append(new, table, batch_id, lambda sessions: merged_sessions(sessions, gap_seconds))
+        state.remember(batch, batch_id)
+
+    rows = select_topic(records, topic).select("topic", "partition", "offset", "key", "value", "timestamp")
+    return _start(rows.writeStream.foreachBatch(add), checkpoint, available_now, processing_time)
+
+
+def sender_sessions(spark: SparkSession, table: str, gap_seconds: int = 1800) -> DataFrame:
+    """The sessions that `sender_sessions_job` has kept; `gap_seconds` is that of the job."""
+    return folded(spark, table, SESSION, lambda sessions: merged_sessions(sessions, gap_seconds))
+
+
 def read_once_job(
     records: DataFrame, folder: str, checkpoint: str, topic: str | None = None,
     available_now: bool = False, processing_time: str | None = None,
