@@ -86,6 +86,14 @@ def test_rows_of_equal_documents_are_spread(spark):
     assert sum(r["count"] for r in rows) == 400 and max(r["count"] for r in rows) < 200
 
 
+def test_documents_that_only_share_a_passage_do_not_meet(spark):
+    # Made up: 30 texts of their own words around one passage, and a near copy of the first.
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [" ".join(f"d{doc}w{i}" for i in range(60)) + " " + passage for doc in range(30)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " end"])), "doc_id long, text string")
+    assert {r.doc_id for r in shingle_join._rare_members(shingle_join._sets(docs, 5), 75, 4).collect()} == {0, 30}
+
+
 def test_trie_finds_exactly_the_similar_sets():
     random_numbers = np.random.default_rng(2)
     for _ in range(30):

@@ -56,11 +56,6 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
-def packed(values: np.ndarray, starts: np.ndarray, keep: np.ndarray) -> pa.Array:
-    """Slices values[starts[i]:starts[i + 1]] for i in `keep` as a binary column."""
-    return pa.array([values[starts[i] : starts[i + 1]].tobytes() for i in keep], pa.binary())
-
-
 def unpacked(column: pa.ChunkedArray | pa.Array, dtype: type) -> np.ndarray:
     """All arrays of a binary column, one behind the other."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
