@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -126,23 +127,30 @@ def test_a_passage_of_many_documents_is_sent_once_for_each_batch(spark):
     assert removed == {i: 30 if i else 0 for i in range(1000)}
 
 
-def test_token_files_give_the_ids_back(docs, scratch):
+def test_token_files_give_the_ids_back(spark, docs, scratch):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, start = Tokenizer.from_file(path), 0
-    found = {r.doc_id: (r.start, r.n_tokens) for r in token_files.read_token_files(token_files.write_token_files(docs, path, 1, f"{scratch}/ids")).collect()}
+    # Made up: words with signs, digits, other letters, marks and special names.
+    odd = ["Don't stop!!! it's a&&& É,é. ÉCOLE?! x_y_ 12.5% ...", "e\u0301. e\u0301a, İ. ΣΑΣ! a<|endoftext|>b. <|endoftext|>", "a' a's 's s' 're, _ a\u00a0b. \u3000 ﬁ. 漢字。 漢字. \u0958. \u0958"]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(1000 + i, t) for i, t in enumerate(odd)], "doc_id long, text string"))
+    files = token_files.write_token_files(docs, path, 1, f"{scratch}/ids", 3000)
+    found = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_files.read_token_files(files).collect()}
     for r in docs.orderBy("doc_id").collect():
-        n = len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) + 1
-        assert found[r.doc_id] == (start, n)
-        start += n
+        ids = [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1]
+        assert found[r.doc_id] == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())), r.text
+        start += len(ids)
+    assert files.count() > 10
 
 
 def test_boundaries_can_be_selected():
-    for n in (1, 7, 2000):
+    for n in (1, 7, 512, 2000, 300_000):
         values = np.sort(np.random.default_rng(n).integers(5, 10**6, n))
         packed = token_files.EliasFano.of(values)
-        assert (packed.all() == values).all() and [packed.select(i) for i in range(n)] == values.tolist()
+        assert list(packed) == values.tolist()
+        assert all(packed.select(i) == values[i] for i in range(0, n, max(1, n // 2000)))
+    assert list(token_files.EliasFano.of(np.array([], np.int64))) == []
 
 
 def test_ids_decode_as_in_the_tokenizers_library_even_if_no_text_has_them():

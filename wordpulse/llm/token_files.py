@@ -15,23 +15,28 @@ part, all 64 bits wide; the low part, the high part.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wordpulse.llm.files import created, opened
+from wordpulse.llm.files import created, opened, text_slices
 from wordpulse.llm.hashing import texts
 from wordpulse.llm.tables import partitions, read, saved
 from wordpulse.session import run_dir
 
 MARK = b"IDSEF001"
 SAMPLE = 512
+SIGNS = string.punctuation.encode()
 
 
 class EliasFano:
@@ -39,8 +44,16 @@ class EliasFano:
 
     def __init__(self, first: int, most: int, low_bits: int, n: int, low: bytes, high: bytes) -> None:
         self.first, self.most, self.low_bits, self.n, self.low, self.high = first, most, low_bits, n, low, high
-        ones = np.flatnonzero(np.unpackbits(np.frombuffer(high, np.uint8), bitorder="little"))
-        self.samples = ones[::SAMPLE].astype(np.int64)
+        samples, seen = [], 0
+        for at in range(0, len(high), 1 << 16):
+            ones = self._ones(at, at + (1 << 16))
+            samples.append(ones[-seen % SAMPLE :: SAMPLE])
+            seen += len(ones)
+        self.samples = np.concatenate([*samples, [8 * len(high)]]).astype(np.int64)
+
+    def _ones(self, start: int, end: int) -> np.ndarray:
+        """Places of the ones in some bytes of the unary part."""
+        return np.flatnonzero(np.unpackbits(np.frombuffer(self.high[start:end], np.uint8), bitorder="little")) + 8 * start
 
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
@@ -56,30 +69,23 @@ class EliasFano:
         return cls(first, most, low_bits, n, low.tobytes(), np.packbits(high, bitorder="little").tobytes())
 
     def select(self, i: int) -> int:
-        """Number i, from the nearest sampled place on."""
-        at = int(self.samples[i // SAMPLE])
-        left = i % SAMPLE
-        start = at // 8
-        while left:
-            bits = np.unpackbits(np.frombuffer(self.high[start : start + 256], np.uint8), bitorder="little")
-            ones = np.flatnonzero(bits) + 8 * start
-            ones = ones[ones > at]
-            if len(ones) >= left:
-                at = int(ones[left - 1])
-                break
-            left -= len(ones)
-            start += 256
-            at = 8 * start - 1
-        from_bit = i * self.low_bits
-        part = int.from_bytes(self.low[from_bit // 8 : (from_bit + self.low_bits + 7) // 8], "little") >> from_bit % 8
-        return self.first + ((at - i) << self.low_bits) + (part & ((1 << self.low_bits) - 1))
-
-    def all(self) -> np.ndarray:
-        """Every number."""
-        ones = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8), bitorder="little"))
-        bits = np.unpackbits(np.frombuffer(self.low, np.uint8), bitorder="little")[: self.n * self.low_bits].reshape(self.n, self.low_bits)
-        low = bits.astype(np.int64) @ (np.int64(1) << np.arange(self.low_bits)) if self.low_bits else np.zeros(self.n, np.int64)
-        return self.first + ((ones - np.arange(self.n)) << self.low_bits) + low
+        """Number i."""
+        return int(self.stretch(i // SAMPLE)[i % SAMPLE])
+
+    def stretch(self, k: int) -> np.ndarray:
+        """The numbers from one sampled place, k, to the next."""
+        start, end = self.samples[k : k + 2].tolist()
+        ones = self._ones(start // 8, -(-end // 8))
+        ones = ones[(ones >= start) & (ones < end)]
+        at = k * SAMPLE
+        low = np.frombuffer(self.low[at * self.low_bits // 8 : -(-(at + len(ones)) * self.low_bits // 8)], np.uint8)
+        bits = np.unpackbits(low, bitorder="little")[: len(ones) * self.low_bits].reshape(len(ones), self.low_bits)
+        return self.first + ((ones - np.arange(at, at + len(ones))) << self.low_bits) + bits @ (np.int64(1) << np.arange(self.low_bits))
+
+    def __iter__(self) -> Iterator[int]:
+        """Every number, a stretch of them at a time."""
+        for k in range(len(self.samples) - 1):
+            yield from self.stretch(k).tolist()
 
     def to_bytes(self) -> bytes:
         """As it stands in a file."""
@@ -109,20 +115,26 @@ def read_file(file: pa.NativeFile) -> Iterator[tuple[int | None, np.ndarray]]:
     if file.read(8) != MARK:
         raise ValueError("not a file of token ids")
     width, n = np.frombuffer(file.read(16), "<i8").tolist()
-    ends = EliasFano.from_file(file, n).all()
-    doc_ids = EliasFano.from_file(file, n).all().tolist() if width > 0 else [None] * n
-    width = abs(width)
-    for doc_id, length in zip(doc_ids, np.diff(ends, prepend=0).tolist(), strict=True):
-        yield doc_id, np.frombuffer(file.read(length * width), f"<u{width}")
+    ends = EliasFano.from_file(file, n)
+    doc_ids = EliasFano.from_file(file, n) if width > 0 else repeat(None, n)
+    width, start = abs(width), 0
+    for doc_id, end in zip(doc_ids, ends, strict=True):
+        yield doc_id, np.frombuffer(file.read((end - start) * width), f"<u{width}")
+        start = end
+
+
+def only_letters(word: str) -> bool:
+    """Whether a word has letters alone, also once a tokenizer has composed them and made them small."""
+    return word.isalpha() and (word.isascii() or normalize("NFC", word).lower().isalpha())
 
 
 class WordIds(dict):
     """Ids of each word seen lately, as bytes of `width` for each id.
 
-    For tokenizers that never join text across white space: a text's ids are then
-    those of its words in turn, and each word needs the tokenizer once only. So do
-    words that differ by case, if it ignores that, or by one sign at the end. When
-    too many are known, those not seen since the last such time are forgotten.
+    For tokenizers that never join text across white space, nor letters with signs: a
+    text's ids are then those of its words in turn, and each word needs the tokenizer
+    once only. So do words that differ by case, if it ignores that, or by signs at the
+    end. When too many are known, those not seen since the last such time are forgotten.
     """
 
     MOST = 400_000
@@ -134,10 +146,11 @@ class WordIds(dict):
         self.any_case = tokenizer.encode("Aa", add_special_tokens=False).ids == tokenizer.encode("aa", add_special_tokens=False).ids
 
     def stem(self, word: bytes) -> bytes:
-        """The part of a word that needs the tokenizer, in small letters if case is ignored."""
-        if word[-1:] in b".," and word[:-1].isalpha() and word.isascii():  # letters and signs never share an id
-            word = word[:-1]
-        return word.lower() if self.any_case and word.isalpha() and word.isascii() else word
+        """The letters of a word that has only signs behind them, small if case is ignored; else the word."""
+        letters = word.rstrip(SIGNS)
+        if letters.isalpha():  # of ASCII alone
+            return letters.lower() if self.any_case else letters
+        return letters if only_letters(letters.decode()) else word
 
     def learn(self, texts: list[list[bytes]]) -> None:
         """Encode all new words of some texts at once, those of letters alone as one text."""
@@ -149,7 +162,7 @@ class WordIds(dict):
         new = {self.stem(w) for w in new - self.keys()} - self.keys()
         self.update((w, self.old[w]) for w in new & self.old.keys())
         new -= self.keys()
-        plain = [w for w in (x.decode() for x in new) if w.isalpha()]
+        plain = [w for w in (x.decode() for x in new) if only_letters(w)]
         found = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
         word = np.array(found.word_ids, np.int64)
         if len(plain) and word[-1] + 1 == len(plain):
@@ -159,10 +172,9 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         stem = self.stem(word)
-        if len(stem) < len(word):
-            value = self[stem] + self[word[-1:]]
-        elif stem != word:
-            value = self[stem]
+        if stem != word:
+            signs = word[len(stem) :]
+            value = self[stem] + self[signs] if signs else self[stem]
         else:
             value = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.kind).tobytes()
         self[word] = value
@@ -175,49 +187,52 @@ def word_ids(definition: str, width: int) -> WordIds:
     return WordIds(Tokenizer.from_str(definition), width)
 
 
-def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, file_bytes: int = 64_000_000) -> DataFrame:
     """Encode the whole text of each row of `docs` and write files to `folder`.
 
     Returns one row for each file: place (their order), address, documents and
-    tokens. Files cover ranges of doc_id in ascending order; `end_id` closes
-    each document. A null text counts as empty. Documents with a null doc_id are in
+    tokens. Files hold documents in ascending doc_id order, rows that share a doc_id one
+    behind the other; `end_id` closes each document. A file ends with the document that
+    fills `file_bytes`. A null text counts as empty. Documents with a null doc_id are in
     files of their own behind all others. The tokenizer, a file of the
     tokenizers library, must drop white space and split texts at it.
     """
-    spark = docs.sparkSession
     definition = Tokenizer.from_file(tokenizer_file).to_str()
     width = 2 if max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-    shares = [i / partitions(spark) for i in range(1, partitions(spark))]
-    cuts = docs.agg(F.percentile_approx("doc_id", shares or [0.5], 100_000)).first()[0] or []
-    cuts = np.unique(np.array(cuts, np.int64))
-    unnamed_files = partitions(spark)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
         known = word_ids(definition, width)
         end = np.array([end_id], f"<u{width}").tobytes()
-        for batch in batches:
-            ids = []
-            for at in range(0, len(batch), 2000):
-                words = [(t or b"").split() for t in texts(batch.column("text").slice(at, 2000))]
-                known.learn(words)
-                ids += [b"".join(map(known.__getitem__, w)) + end for w in words]
-            place = np.searchsorted(cuts, batch.column("doc_id").fill_null(0).to_numpy())
-            for row in np.flatnonzero(batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)):
-                place[row] = len(cuts) + 1 + zlib.crc32(ids[row]) % unnamed_files
-            yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), batch.column("doc_id"), pa.array(ids, pa.binary())], ["place", "doc_id", "ids"])
-
-    def write(table: pa.Table) -> pa.Table:
-        unnamed = table["doc_id"].null_count > 0
-        table = table.sort_by("ids" if unnamed else "doc_id")
-        ids = table["ids"].to_pylist()
+        for batch in chain.from_iterable(map(text_slices, batches)):
+            words = [(t or b"").split() for t in texts(batch.column("text"))]
+            known.learn(words)
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), words, strict=True):
+                yield doc_id, b"".join(map(known.__getitem__, found)) + end
+
+    def written(doc_ids: list[int | None], ids: list[bytes], place: int) -> pa.RecordBatch:
         lengths = np.array([len(x) // width for x in ids])
         address, file = created(folder, ".ids")
         with file:
-            write_file(file, None if unnamed else table["doc_id"].to_numpy(), lengths, b"".join(ids), width)
-        return pa.table({"place": table["place"][:1], "address": [address], "documents": [len(ids)], "tokens": [int(lengths.sum())]})
-
-    encoded = docs.select("doc_id", "text").mapInArrow(encode, "place int, doc_id long, ids binary")
-    return saved(encoded.groupBy("place").applyInArrow(write, "place int, address string, documents long, tokens long"), "token-files")
+            write_file(file, None if doc_ids[0] is None else np.array(doc_ids), lengths, b"".join(ids), width)
+        return pa.RecordBatch.from_pydict({"place": [place], "address": [address], "documents": [len(ids)], "tokens": [int(lengths.sum())]})
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = TaskContext.get().partitionId() << 32
+        doc_ids, ids, size = [], [], 0
+        for doc_id, found in encoded(batches):
+            if ids and (size >= file_bytes or (doc_id is None) != (doc_ids[0] is None)):
+                yield written(doc_ids, ids, place)
+                doc_ids, ids, size, place = [], [], 0, place + 1
+            doc_ids.append(doc_id)
+            ids.append(found)
+            size += len(found)
+        if ids:
+            yield written(doc_ids, ids, place)
+
+    # The hash deals rows without a doc_id, or with one that many share, to several tasks.
+    order = [F.col("doc_id").isNull(), F.col("doc_id"), F.xxhash64("text")]
+    ordered = docs.select("doc_id", "text").repartitionByRange(partitions(docs.sparkSession), *order).sortWithinPartitions(*order)
+    return saved(ordered.mapInArrow(write, "place long, address string, documents long, tokens long"), "token-files")
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
