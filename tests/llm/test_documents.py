@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import struct
 import zlib
 
 import numpy as np
@@ -171,6 +172,20 @@ def test_pieces_equal_those_of_the_original_library(docs):
         assert list(r.ids) == original.encode(r.text or "") and r.decoded_text == (r.text or "")
 
 
+def test_pieces_that_reach_across_spaces_are_found():
+    from sentencepiece import SentencePieceProcessor
+
+    # Made up: a unigram model of eight pieces, written as its file has them.
+    part = lambda number, value: bytes([number << 3 | 2, len(value)]) + value
+    pieces = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), ("▁", -5, 1), ("a", -4, 1), ("b", -4.5, 1), ("▁a", -3, 1), ("a▁b", -2, 1)]
+    data = b"".join(part(1, part(1, p.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind])) for p, score, kind in pieces)
+    data += part(2, bytes([24, 1])) + part(3, b"")
+    original, codec = SentencePieceProcessor(model_proto=data), sentencepiece.Codec(data)
+    texts = ["a b", "a  b a b", "b a", "", "aab b", " a b "]
+    assert [x.tolist() for x in codec.encode([*texts, None])] == [*map(original.encode, texts), []]
+    assert 7 in codec.encode(["a a b"])[0]
+
+
 def test_mix_meets_targets_and_reruns_agree(docs):
     rows = mixing.mix(docs).collect()
     assert {r.doc_id: r.taken for r in rows} == {r.doc_id: r.taken for r in mixing.mix(docs).collect()}

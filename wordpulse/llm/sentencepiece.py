@@ -5,8 +5,9 @@ here and rebuilt as a pipeline of the tokenizers library, which encodes batches
 on several threads: spaces become the marker U+2581, one marker goes before the
 text, and characters outside the vocabulary fall back to their bytes.
 
-Pieces hold the marker at their start only, so a text's ids are those of its
-words in turn, each with the spaces before it. Distinct words are encoded once.
+Where pieces hold the marker at their start only, a text's ids are those of its
+words in turn, each with the spaces before it, and distinct words are encoded once.
+Models with pieces that reach across spaces get whole texts.
 """
 
 from __future__ import annotations
@@ -126,20 +127,24 @@ class Codec:
             bytes([int(p[3:5], 16)]) if k == BYTE else p.replace(MARKER, " ").encode()
             for p, k in zip(self.model.pieces, self.model.kinds, strict=True)
         ]
+        self.across = any(MARKER in p.lstrip(MARKER) for p in self.model.pieces)
         self.known: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}  # those not needed since `known` last grew too large
 
-    def words(self, text: str) -> list[str]:
-        """The text in parts that no piece reaches across."""
+    def spaced(self, text: str) -> str:
+        """The text with its characters and spaces as the model wants them."""
         if self.model.charsmap:
             text = normalizers.Precompiled(self.model.charsmap).normalize_str(text)
         if self.model.single_spaces:
             text = " ".join(x for x in text.split(" ") if x)
-        return self.WORDS.findall(" " * bool(text and self.model.space_before) + text)
+        return " " * bool(text and self.model.space_before) + text
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; a null text has none."""
-        parts = [self.words(t or "") for t in texts]
+        spaced = [self.spaced(t or "") for t in texts]
+        if self.across:
+            return [np.array(x.ids, "<i4") for x in self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False)]
+        parts = [self.WORDS.findall(t) for t in spaced]
         if len(self.known) > self.MOST:
             self.known, self.old = {}, self.known
         new = set().union(*parts) - self.known.keys()
