@@ -17,20 +17,20 @@ from __future__ import annotations
 import os
 import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, repeat
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wordpulse.llm.files import created, opened, text_slices
-from wordpulse.llm.hashing import texts
 from wordpulse.llm.tables import partitions, read, saved
 from wordpulse.session import run_dir
 
@@ -152,16 +152,19 @@ class WordIds(dict):
             return letters.lower() if self.any_case else letters
         return letters if only_letters(letters.decode()) else word
 
-    def learn(self, texts: list[list[bytes]]) -> None:
-        """Encode all new words of some texts at once, those of letters alone as one text."""
+    def unknown(self, words: Iterable[bytes]) -> set[bytes]:
+        """Those of `words` that need the tokenizer; ones that were forgotten last are known again."""
+        new = {w for w in words if w not in self}
+        again = {w: self.old[w] for w in new if w in self.old}
+        self.update(again)
+        return new - again.keys() if again else new
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode all new words at once, those of letters alone as one text."""
         if len(self) >= self.MOST:
             self.old = dict(self)
             self.clear()
-        new = set().union(*texts) - self.keys()
-        self.update((w, self.old[w]) for w in new & self.old.keys())
-        new = {self.stem(w) for w in new - self.keys()} - self.keys()
-        self.update((w, self.old[w]) for w in new & self.old.keys())
-        new -= self.keys()
+        new = self.unknown(map(self.stem, self.unknown(words)))
         plain = [w for w in (x.decode() for x in new) if only_letters(w)]
         found = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
         word = np.array(found.word_ids, np.int64)
@@ -180,6 +183,22 @@ class WordIds(dict):
         self[word] = value
         return value
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one behind the other, and where each text's ids end. A null text has none."""
+        split = compute.ascii_split_whitespace(compute.fill_null(texts, ""))
+        words = split.flatten().dictionary_encode()
+        different = compute.binary_join(pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary), " ")[0].as_py().encode().split(b" ")
+        self.learn(different)
+        found = [self[w] for w in different]
+        ids = np.frombuffer(b"".join(found), self.kind)
+        size = np.fromiter(map(len, found), np.int64, len(found)) // ids.itemsize
+        word = words.indices.to_numpy()
+        sizes = size[word]
+        ends = np.cumsum(sizes)
+        at = np.repeat((np.cumsum(size) - size)[word] - (ends - sizes), sizes) + np.arange(sizes.sum())
+        last = np.cumsum(compute.list_value_length(split).to_numpy())
+        return ids[at], np.concatenate([[0], ends])[last]
+
 
 @lru_cache(maxsize=2)
 def word_ids(definition: str, width: int) -> WordIds:
@@ -204,10 +223,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         known = word_ids(definition, width)
         end = np.array([end_id], f"<u{width}").tobytes()
         for batch in chain.from_iterable(map(text_slices, batches)):
-            words = [(t or b"").split() for t in texts(batch.column("text"))]
-            known.learn(words)
-            for doc_id, found in zip(batch.column("doc_id").to_pylist(), words, strict=True):
-                yield doc_id, b"".join(map(known.__getitem__, found)) + end
+            ids, ends = known.encode(batch.column("text"))
+            for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), [0, *ends], ends, strict=False):
+                yield doc_id, ids[a:b].tobytes() + end
 
     def written(doc_ids: list[int | None], ids: list[bytes], place: int) -> pa.RecordBatch:
         lengths = np.array([len(x) // width for x in ids])
