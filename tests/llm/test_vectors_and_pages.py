@@ -38,6 +38,27 @@ def test_top_k_matches_full_scores(spark):
         expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(others, 1)}
     assert {tuple(r) for r in topk.top_k(table.where("vec_id % 50 = 0"), table).collect()} == expected
     assert topk.top_k(table.where("vec_id < 0"), table).count() == 0
+    asked = table.where("vec_id % 50 = 0")
+    assert {tuple(r) for r in topk.top_k(asked.union(asked), table).collect()} == expected
+
+
+def test_every_query_stops_by_its_bounds():
+    random = np.random.default_rng(8)
+    vectors = random.integers(-200, 200, (2000, 32))
+    found = topk.Lists(vectors).best(vectors[:50].astype(float), 10)
+    for (rows, scores), full in zip(found, vectors[:50] @ vectors.T, strict=True):
+        assert len(rows) <= 2000 / topk.FEW
+        assert np.array_equal(np.sort(scores)[-10:], np.sort(full)[-10:])
+    same = topk.Lists(np.ones((70, 3), np.int64)).best(np.ones((1, 3)), 10)  # all tie, so all are left
+    assert len(same[0][0]) == 70
+    assert len(topk.Lists(np.ones((1, 3), np.int64)).best(np.ones((1, 3)), 10)[0][0]) == 1
+
+
+def test_steps_of_a_1024th(spark, scratch):
+    rows = [(0, [0.5, -0.3]), (1, [1 / 1024, 0.0009]), (2, [-0.0001, 0.7]), (3, [float("nan"), 1.0]), (4, None)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    found = [tuple(r) for r in topk.nearest_vectors(spark, scratch).orderBy("rank").collect()]
+    assert found == [(0, 1, 1, 512 * 1 - 308 * 0), (0, 2, 2, 512 * -1 - 308 * 716)]
 
 
 def test_archived_pages_come_back(spark, scratch):

@@ -4,8 +4,9 @@ Every block of vectors has one list for each dimension, sorted by that component
 A query reads its lists from the end that scores highest, a stretch of each at a
 time, and never looks a vector up. What a vector's unseen components can add lies
 between the worst and the next value of their lists, which bounds its score from
-below and above. Reading stops when no vector outside can pass the k-th best lower
-bound; only then are the scores of those that still can resolved.
+below and above. Reading stops when no vector outside a small set can pass the k-th
+best lower bound; only then are the scores of that set resolved. Each stretch is half
+of what is left of the lists, as bounds close fastest near their ends.
 
 Queries and vectors travel in blocks of fixed size. Each block of queries meets each
 block of vectors in a task, which returns k rows for each query at most.
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 
 from wordpulse.llm.tables import read, saved
 
-# Vectors and queries in a block, and stretches that a list is read in.
-VECTORS, QUERIES, STRETCHES = 4096, 256, 4
+# Vectors and queries in a block.
+VECTORS, QUERIES = 4096, 256
+# A query stops reading when one in so many vectors of a block, or k of them, can still be among its best.
+FEW = 16
 
 
 class Lists:
@@ -61,20 +64,19 @@ class Lists:
         """For each query, rows and scores that hold its k highest scores and all ties of the last one."""
         found: list = [None] * len(queries)
         left = np.arange(len(queries))
-        stretch = max(k, -(-self.n // STRETCHES))
-        for read in range(stretch, self.n, stretch):
-            if not len(left):
-                break
-            lower, upper = self.bounds(queries[left], read)
+        k = min(k, self.n)
+        unread = self.n
+        while len(left):
+            # With one entry of a list unread, every vector but one is known, and that one is the next.
+            unread = max(1, unread // 2)
+            lower, upper = self.bounds(queries[left], self.n - unread)
             bar = np.partition(lower, self.n - k, 1)[:, self.n - k]
             can = upper >= bar[:, None]
-            done = can.sum(1) <= max(k, self.n // 4)
+            done = (can.sum(1) <= max(k, self.n // FEW)) | (unread == 1)
             for i, rows in zip(left[done], can[done], strict=True):
                 rows = np.flatnonzero(rows)
                 found[i] = rows, self.vectors[rows] @ queries[i]
             left = left[~done]
-        for i, scores in zip(left, queries[left] @ self.vectors.T, strict=True):
-            found[i] = np.arange(self.n), scores
         return found
 
 
@@ -108,9 +110,12 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
 
     Both tables have vec_id and v, an array of whole numbers, null for rows that take
     no part; all arrays are of one length. Nor do rows with a null vec_id take part. A query is never its own result. Ties go
-    to the smaller vec_id. Fewer than k candidates are all returned.
+    to the smaller vec_id. Fewer than k candidates are all returned. Queries that share a
+    vec_id count as one, with the least of their arrays; repeated rows of `vectors` are
+    results each.
     """
-    asked = blocks(queries.where("v is not null and vec_id is not null"), QUERIES, "query")
+    asked = queries.where("v is not null and vec_id is not null").groupBy("vec_id").agg(F.min("v").alias("v"))
+    asked = blocks(asked, QUERIES, "query")
     held = blocks(vectors.where("v is not null and vec_id is not null"), VECTORS, "vector")
     names = ["query_id", "vec_id", "score"]
 
