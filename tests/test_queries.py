@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same, duckdb_over
 from wordpulse.plans import consumers, encodings, files, growing, outbox, reading, records, streams, words
+from wordpulse.sources.tables import read_table
 
 CASES = [
     (words.word_count, words.WORD_COUNT_SQL),
@@ -98,3 +99,9 @@ def test_string_sink_and_constant_key_bytes(spark, data_dir):
         key, value = raw[(r.partition, r.offset)]
         assert bytes(r.key) == b""
         assert bytes(r.value).decode() == (text(key) or "") + " " + (text(value) or "")
+
+
+def test_lag_is_the_same_for_any_block_of_offsets(spark, data_dir):
+    commits, records = (read_table(spark, f"{data_dir}/sf0.001", name) for name in ("offset_commits", "topic_records"))
+    want = {tuple(r) for r in consumers.lag_of(commits, records).collect()}
+    assert {tuple(r) for r in consumers.lag_of(commits, records, 7).collect()} == want

@@ -72,6 +72,15 @@ def word_chars_of(words: Column | str) -> Column:
     return F.length(F.array_join(as_column(words), ""))
 
 
+def longest_word_of(words: Column | str) -> Column:
+    """The longest word of an array made by `word_array`, as struct<neg_length, word>; null without words.
+
+    The least of several such values is the longest word of all, ties to the
+    smallest by code point.
+    """
+    return F.array_min(F.transform(as_column(words), lambda w: F.struct((-F.length(w)).alias("neg_length"), w.alias("word"))))
+
+
 def has_word(line: Column | str) -> Column:
     """True when a line holds at least one word."""
     return as_column(line).rlike(WORD_PATTERN)

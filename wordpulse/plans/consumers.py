@@ -67,18 +67,24 @@ def record_identities(records: DataFrame) -> DataFrame:
     return records.select("topic", "partition", "offset").distinct()
 
 
-def lag_of(commits: DataFrame, records: DataFrame) -> DataFrame:
-    """Per position: records at or after it, and the partition's end offset."""
+# Offsets in a block whose records `lag_of` counts at once.
+OFFSET_BLOCK = 1 << 16
+
+
+def lag_of(commits: DataFrame, records: DataFrame, block_size: int = OFFSET_BLOCK) -> DataFrame:
+    """Per position: records at or after it, and the partition's end offset.
+
+    Records are counted once for each block of offsets. A position adds up the
+    blocks behind its own, and only meets single records within its own.
+    """
     positions = positions_of(commits)
-    idents = record_identities(records)
-    ends = idents.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    small = positions.select(*POSITION_KEYS, "next_offset")
-    pending = (
-        idents.join(small, ["topic", "partition"])
-        .filter(F.col("offset") >= F.col("next_offset"))
-        .groupBy(*POSITION_KEYS)
-        .agg(F.count(F.lit(1)).alias("lag"))
-    )
+    small = positions.select(*POSITION_KEYS, "next_offset", F.floor(F.col("next_offset") / block_size).alias("block"))
+    idents = record_identities(records).withColumn("block", F.floor(F.col("offset") / block_size))
+    blocks = idents.groupBy("topic", "partition", "block").agg(F.count(F.lit(1)).alias("n"), (F.max("offset") + 1).alias("end"))
+    ends = blocks.groupBy("topic", "partition").agg(F.max("end").alias("end_offset"))
+    later = blocks.withColumnRenamed("block", "later").join(small, ["topic", "partition"]).filter("later > block").select(*POSITION_KEYS, "n")
+    near = idents.join(small, ["topic", "partition", "block"]).filter("offset >= next_offset").groupBy(*POSITION_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    pending = later.union(near).groupBy(*POSITION_KEYS).agg(F.sum("n").alias("lag"))
     return (
         positions.join(ends, ["topic", "partition"], "left")
         .join(pending, POSITION_KEYS, "left")

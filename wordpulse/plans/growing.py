@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordpulse.functions.text import word_array, word_chars_of, word_count_of
+from wordpulse.functions.text import longest_word_of, word_array, word_chars_of, word_count_of
 from wordpulse.functions.wire import double_to_bytes, text_to_bytes
 from wordpulse.operators.aggregates import mean_length
 from wordpulse.operators.records import distinct_records, line_column
@@ -56,11 +56,10 @@ def hourly_digest_job(spark: SparkSession, root: str, work: str | None = None) -
     run, new, reads = newly_read(spark, root, work)
     words = word_array(line_column())
     rows = new.select("partition", "offset", "timestamp", "read_at", hour_start("timestamp").alias("hour_start"), words.alias("words"))
-    longest = F.array_min(F.transform("words", lambda w: F.struct((-F.length(w)).alias("neg_length"), w.alias("word"))))
     # One row for each hour and batch: batches that come before the hour closes are added up then.
     parts = written(
         rows.groupBy("hour_start", "read_at").agg(
-            F.count(F.lit(1)).alias("records"), F.sum(word_count_of("words")).alias("words"), F.sum(word_chars_of("words")).alias("chars"), F.min(longest).alias("longest")
+            F.count(F.lit(1)).alias("records"), F.sum(word_count_of("words")).alias("words"), F.sum(word_chars_of("words")).alias("chars"), F.min(longest_word_of("words")).alias("longest")
         ), work, "parts", run)
     latest = F.max(F.when(F.col("timestamp") <= F.col("read_at"), F.col("timestamp"))).alias("latest")
     marks = written(rows.groupBy("partition", "read_at").agg(latest), work, "marks", run)
@@ -168,8 +167,7 @@ def launched_running_jobs(spark: SparkSession, root: str, work: str | None = Non
         reads = reads.filter(F.col("batch_at") > F.lit(done))
     new = distinct_records(read_table(spark, root, "topic_records")).join(wanted, "topic", "left_semi").join(reads, record)
     words = new.select("topic", "batch_at", word_array(line_column()).alias("words")).filter(F.size("words") > 0)
-    longest = F.array_min(F.transform("words", lambda w: F.struct((-F.length(w)).alias("neg_length"), w.alias("word"))))
-    brought = words.groupBy("topic", "batch_at").agg(F.sum(word_count_of("words")).alias("n"), F.sum(word_chars_of("words")).alias("chars"), F.min(longest).alias("longest"))
+    brought = words.groupBy("topic", "batch_at").agg(F.sum(word_count_of("words")).alias("n"), F.sum(word_chars_of("words")).alias("chars"), F.min(longest_word_of("words")).alias("longest"))
     parts = written(brought, work, "parts", run)  # one row a topic and batch
 
     so_far = Window.partitionBy("topic").orderBy("batch_at")

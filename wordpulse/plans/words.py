@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordpulse.functions.text import decode_utf8, word_array, word_chars_of, word_count_of
+from wordpulse.functions.text import decode_utf8, longest_word_of, word_array, word_chars_of, word_count_of
 from wordpulse.operators import aggregates as agg
 from wordpulse.operators.records import IDENTITY, line_column, record_lines, record_words, select_topic, to_lines, to_words
 from wordpulse.operators.topk import as_ranked_list, rank_top_k, top_k_global
@@ -124,9 +124,13 @@ def longest_word(spark: SparkSession, root: str) -> DataFrame:
 
 
 def longest_word_per_window(spark: SparkSession, root: str, seconds: int = 5) -> DataFrame:
-    """The longest word of each tumbling window; distinct words first, as copies don't matter."""
-    lines = select_topic(_records(spark, root), TOPIC).select(window_start("timestamp", seconds).alias("window_start"), line_column().alias("line"))
-    return agg.longest_word(to_words(lines, ["window_start"]).distinct(), ["window_start"])
+    """The longest word of each tumbling window: that of each record first, then the longest of those.
+
+    Copies of a record can't change a maximum, so none are dropped.
+    """
+    words = select_topic(_records(spark, root), TOPIC).select(window_start("timestamp", seconds).alias("window_start"), word_array(line_column()).alias("words"))
+    best = words.groupBy("window_start").agg(F.min(longest_word_of("words")).alias("best")).filter("best is not null")
+    return best.select("window_start", F.col("best.word").alias("word"), (-F.col("best.neg_length")).alias("length"))
 
 
 def avg_word_length_per_window(spark: SparkSession, root: str, seconds: int = 5) -> DataFrame:
