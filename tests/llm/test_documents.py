@@ -196,6 +196,27 @@ def test_mix_meets_targets_and_reruns_agree(docs):
     assert abs(sum({r.source: r.target for r in rows}.values()) - 1.5 * sum(r["size"] for r in rows)) < 1
 
 
+def test_targets_match_a_plain_allocation(spark):
+    pick = random.Random(6)
+    for _ in range(4):
+        sizes = {name: pick.choice([0, 3, 50, 1000, 40_000]) for name in [*"abcdefg"[: pick.randint(1, 7)], None]}
+        weight = dict(zip(sizes, [5, 2, 1] * 3, strict=False))
+        left, want, others = 1.5 * sum(sizes.values()), {}, set(sizes)
+        while others:
+            share = left / sum(weight[s] for s in others)
+            full = {s for s in others if 2 * sizes[s] <= share * weight[s]}
+            want |= {s: 2 * sizes[s] if full else share * weight[s] for s in full or others}
+            left, others = left - sum(2 * sizes[s] for s in full), others - full if full else set()
+        found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()
+        assert {r.source: r.target for r in found} == pytest.approx(want)
+
+
+def test_columns_with_names_of_the_mix_stay(docs):
+    named = docs.withColumns({"_id": F.lit(7), "_row": F.lit("x"), "_copy": F.lit(1), "size": F.lit(2)})
+    found = mixing.mixed_documents(named)
+    assert found.columns == named.columns and found.select("_id", "_row", "_copy", "size").distinct().collect() == [(7, "x", 1, 2)]
+
+
 def test_repeated_rows_are_mixed_as_often_as_asked(docs):
     twice = docs.union(docs)
     asked = {r.doc_id: r.copies for r in mixing.mix(twice).groupBy("doc_id").agg(F.sum(F.size("shards")).alias("copies")).collect()}
@@ -244,6 +265,7 @@ def test_empty_tables_give_empty_results(docs, scratch):
     for found in (
         shingle_join.similar_documents(none), substring_dedup.without_repeats(none), mixing.mix(none), mixing.mixed_documents(none),
         quality.scored(none, none.select("text", F.lit(1).alias("good"))), token_files.read_token_files(token_files.write_token_files(none, tokens, 1, f"{scratch}/none")),
+        sentencepiece.encoded(none, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")),
     ):
         assert found.count() == 0
 

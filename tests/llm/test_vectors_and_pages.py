@@ -96,6 +96,23 @@ def test_longest_fitting_rule_decides(spark):
     ]
 
 
+def test_the_model_judges_addresses_that_it_has_not_seen(spark):
+    # Made up: addresses to block have a marked host or a marked path.
+    random = np.random.default_rng(9)
+    rows = []
+
+    def word() -> str:
+        return "".join(random.choice(list("abcdefghijklmnop"), 7))
+
+    for i in range(600):
+        host, path = [(f"{word()}.net", f"/{word()}/{word()}"), (f"adserve{i}.{word()}.net", f"/{word()}"), (f"{word()}.net", f"/{word()}"), (f"{word()}.net", f"/casino/{word()}")][i % 4]
+        rows.append((i, f"http://{host}{path}", "block" if i % 2 else "allow"))
+    table = spark.createDataFrame(rows, "id int, url string, label string")
+    found = url_filter.judged(table.where("id >= 400"), table.where("id < 400").selectExpr("url", "label as verdict"), {}).collect()
+    assert len(found) == 200 and sum(r.verdict == r.label for r in found) >= 194
+    assert url_filter.judged(table.limit(0), table.limit(0).selectExpr("url", "label as verdict"), {}).count() == 0
+
+
 def test_repeated_pages_stay_as_many_and_keep_their_own_html(spark, scratch):
     # Made up: page 1 comes three times, page 2 has two texts, and page 3 equals page 1.
     rows = [(1, "u", "a" * 1200)] * 3 + [(2, "u", "b" * 1200), (2, "v", "c" * 1200), (3, "u", "a" * 1200), (4, "u", "b" * 1200)]

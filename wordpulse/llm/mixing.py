@@ -120,9 +120,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """
     key = F.coalesce("doc_id", F.lit(0)).alias("_id")
     shards = mix(docs).where(F.size("shards") > 0).groupBy(key, F.col("row").alias("_row")).agg(F.array_sort(F.flatten(F.collect_list("shards"))).alias("_shards"))
-    rows = docs.select("*", key, F.xxhash64(*docs.columns).alias("_row")).dropDuplicates(["_id", "_row"])
+    rows = docs.select(F.struct(*docs.columns).alias("_doc"), key, F.xxhash64(*docs.columns).alias("_row")).dropDuplicates(["_id", "_row"])
     copies = rows.join(shards, ["_id", "_row"]).select("*", F.posexplode("_shards").alias("_copy", "_shard"))
-    return copies.repartition("_shard", "_id", "_row").sortWithinPartitions("_shard", F.xxhash64(F.lit(SEED), "_id", "_row", "_copy")).select(*docs.columns)
+    return copies.repartition("_shard", "_id", "_row").sortWithinPartitions("_shard", F.xxhash64(F.lit(SEED), "_id", "_row", "_copy")).select("_doc.*")
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
