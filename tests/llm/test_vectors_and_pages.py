@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import io
 import zipfile
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
 from wordpulse.llm import archive, embedding_dedup, topk, url_filter
+from wordpulse.session import run_dir
 
 
 def test_near_vectors_match_all_pairs(spark):
@@ -29,6 +31,21 @@ def test_near_vectors_match_all_pairs(spark):
     assert embedding_dedup.near_vectors(table.where("vec_id < 0")).count() == 0
 
 
+def test_each_vector_is_stored_once_for_all_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 16)
+    folders = []
+    monkeypatch.setattr(embedding_dedup, "run_dir", lambda *a: folders.append(run_dir(*a)) or folders[-1])
+    random = np.random.default_rng(4)
+    base = random.normal(size=(150, 12))
+    rows = [*base, *(base[:90] + random.normal(0, 0.05, (90, 12))), *base[:40]]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    units = np.array([v / np.linalg.norm(v) for v in rows])
+    near = (units @ units.T >= 0.95).sum(1) - 1
+    assert {r.vec_id: r.n_links for r in embedding_dedup.near_vectors(table).collect()} == dict(enumerate(near.tolist()))
+    files = list(Path(folders[0].removeprefix("file:")).glob("*.vectors"))
+    assert len(files) >= 240 / 16 and sum(f.stat().st_size for f in files) == 240 * (16 + 8 * 12)
+
+
 def test_top_k_matches_full_scores(spark):
     values = np.random.default_rng(5).integers(-9, 9, (300, 6))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)] + [(300, None)], "vec_id long, v array<long>")
