@@ -223,3 +223,17 @@ def test_streams_read_tables_stored_as_folders(spark, scratch):
     spark.createDataFrame(rows, TOPIC_RECORD).repartition(4).write.parquet(f"{scratch}/tables/topic_records.parquet")
     spark.range(3).write.parquet(f"{scratch}/tables/other.parquet")
     assert streams.running_word_count_table(spark, f"{scratch}/tables").where("word = 'x'").first()["count"] == 20
+
+
+def test_open_windows_wait_in_the_shared_folder(spark, scratch):
+    replay = Replay(spark, scratch)
+    sink = TopicSink(topic="topK", folder=f"{scratch}/out")
+    for batch, (rows, waiting) in enumerate([([("a b", 1), ("c", 6)], ["c"]), ([("c d", 7)], ["c", "c d"]), ([("e", 11)], ["e"])]):
+        replay.add(rows)
+        query = jobs.top_k_words_job(replay.stream(), sink, f"{scratch}/c", include_key=False, available_now=True)
+        run(query)
+        assert not query.lastProgress["stateOperators"]
+        kept = spark.read.parquet(f"{scratch}/c/kept/waiting/batch={batch}").collect()
+        assert sorted(bytes(r.value).decode() for r in kept) == waiting
+    got = sorted((r.window_start.second, r.word, r["count"]) for r in read_published(spark, sink.folder).collect())
+    assert got == [(0, "a", 1), (0, "b", 1), (5, "c", 2), (5, "d", 1)]

@@ -25,6 +25,7 @@ from wordpulse.operators.topk import rank_top_k
 from wordpulse.operators.windows import seconds_interval
 from wordpulse.sources.topics import TopicSink
 from wordpulse.streaming.changes import append, append_counts, folded
+from wordpulse.streaming.closing import closing_windows
 from wordpulse.streaming.state import BatchState
 from wordpulse.streaming.tables import insert_new, table_exists
 from wordpulse.streaming.words import timed_lines, timed_records, timed_words
@@ -114,7 +115,8 @@ def top_k_words_job(
     """Topic in, k most frequent words per tumbling window out.
 
     Windows close when the watermark (latest record time minus the delay)
-    passes their end; records arriving after that are dropped. Each message
+    passes their end; records arriving after that are dropped. Records of open windows
+    wait in the shared folder, and a closed window is counted as a table. Each message
     is keyed by the word's UTF-8 bytes with the count as an 8-byte long.
 
     `heartbeat`, a stream of (ts) rows such as a `rate` source stamped with
@@ -122,6 +124,13 @@ def top_k_words_job(
     processing-time basis only, or a replayed backlog turns late. `records` must
     then hold each record once, as those of brokers or of `read_once_job` do.
     """
+    if heartbeat is None and time_basis == "event":
+
+        def publish(closed: DataFrame, batch_id: int) -> None:
+            sink.publish(rank_closed_windows(windowed_counts(timed_words(timed_lines(closed, include_key)), seconds), k), batch_id)
+
+        add = closing_windows(f"{checkpoint.rstrip('/')}/kept", seconds, watermark_delay, deduplicate, publish)
+        return _start(timed_records(records, topic).writeStream.foreachBatch(add), checkpoint, available_now, processing_time)
     if heartbeat is None:
         recs = timed_records(records, topic, time_basis, watermark_delay, deduplicate, seconds)
         lines = timed_lines(recs, include_key)
@@ -147,17 +156,15 @@ def window_counts_job(
     Records arriving after their window closed are dropped (find them with
     `plans.records.late_by_arrival`).
     """
-    recs = timed_records(records, topic, "event", watermark_delay, window_seconds=seconds)
-    counts = windowed_counts(timed_words(timed_lines(recs)), seconds)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
+    def publish(closed: DataFrame, batch_id: int) -> None:
+        rows = windowed_counts(timed_words(timed_lines(closed)), seconds).select(
             F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count"
         )
         sink.publish(rows.select("*", text_to_bytes("word").alias("key"), long_to_bytes("count").alias("value")), batch_id)
 
-    writer = counts.writeStream.outputMode("append").foreachBatch(publish)
-    return _start(writer, checkpoint, available_now, processing_time)
+    add = closing_windows(f"{checkpoint.rstrip('/')}/kept", seconds, watermark_delay, True, publish)
+    return _start(timed_records(records, topic).writeStream.foreachBatch(add), checkpoint, available_now, processing_time)
 
 
 # ------------------------------------------------------------- running results
@@ -469,11 +476,8 @@ def topic_ingest_job(
 # ------------------------------------------------------------ landing folders
 
 
-def file_words(files: DataFrame, watermark_delay: str | None = None) -> DataFrame:
-    """(ts, word) for every word of every data file, stamped with its modification time."""
-    stamped = data_files(files).select(F.col("modificationTime").alias("ts"), "content")
-    if watermark_delay is not None:
-        stamped = stamped.withWatermark("ts", watermark_delay)
+def file_words(stamped: DataFrame) -> DataFrame:
+    """(ts, word) for every word of files given as (ts, content)."""
     lines = stamped.select("ts", F.explode(split_lines(decode_utf8("content"))).alias("line"))
     return timed_words(lines)
 
@@ -489,8 +493,13 @@ def file_top_k_words_job(
     oldest first, skips marker and hidden files, and its checkpoint lists
     the files already done.
     """
-    words = file_words(files, watermark_delay)
-    return top_k_words_query(words, sink, checkpoint, k, seconds, available_now, processing_time)
+
+    def publish(closed: DataFrame, batch_id: int) -> None:
+        sink.publish(rank_closed_windows(windowed_counts(file_words(closed), seconds), k), batch_id)
+
+    stamped = data_files(files).select(F.col("modificationTime").alias("ts"), "content")
+    add = closing_windows(f"{checkpoint.rstrip('/')}/kept", seconds, watermark_delay, False, publish)
+    return _start(stamped.writeStream.foreachBatch(add), checkpoint, available_now, processing_time)
 
 
 def landed_lines_job(
