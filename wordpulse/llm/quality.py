@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordpulse.llm.files import text_slices
 from wordpulse.llm.hashing import texts
 from wordpulse.llm.tables import read
 
@@ -134,7 +135,7 @@ def scored(docs: DataFrame, labelled: DataFrame, most_labelled: int = 3000) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = net.pair_tables()
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole)):
             scores = [net.score(t, tables) for t in texts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "score"])
 
