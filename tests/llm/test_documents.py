@@ -186,6 +186,22 @@ def test_pieces_that_reach_across_spaces_are_found():
     assert 7 in codec.encode(["a a b"])[0]
 
 
+def test_many_new_words_are_encoded_in_small_lots():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        codec = sentencepiece.Codec(file.read())
+    library, lots = codec.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, words, **options):
+            lots.append(len(words))
+            return library.encode_batch_fast(words, **options)
+
+    codec.tokenizer = Counted()
+    text = " ".join(f"word{i}" for i in range(3000))
+    assert codec.encode([text])[0].tolist() == library.encode(" " + text, add_special_tokens=False).ids
+    assert sum(lots) == 3000 and max(lots) <= 500
+
+
 def test_mix_meets_targets_and_reruns_agree(docs):
     rows = mixing.mix(docs).collect()
     assert {r.doc_id: r.taken for r in rows} == {r.doc_id: r.taken for r in mixing.mix(docs).collect()}

@@ -1,9 +1,9 @@
 """SentencePiece models run by the tokenizers library.
 
 The model file is a protocol buffer. Its pieces, scores and settings are read
-here and rebuilt as a pipeline of the tokenizers library, which encodes batches
-on several threads: spaces become the marker U+2581, one marker goes before the
-text, and characters outside the vocabulary fall back to their bytes.
+here and rebuilt as a pipeline of the tokenizers library: spaces become the
+marker U+2581, one marker goes before the text, and characters outside the
+vocabulary fall back to their bytes.
 
 Where pieces hold the marker at their start only, a text's ids are those of its
 words in turn, each with the spaces before it, and distinct words are encoded once.
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, normalizers
 from tokenizers.models import BPE, Unigram
 
+from wordpulse.llm.files import text_slices
 from wordpulse.llm.tables import read
 
 MARKER = "▁"
@@ -116,7 +117,8 @@ class Model:
 class Codec:
     """Encodes and decodes texts; words seen lately are kept."""
 
-    MOST = 300_000
+    MOST = 150_000
+    LOT = 500  # new words encoded at once; the library holds far more for each than its ids
     WORDS = re.compile(" +[^ ]*|[^ ]+")
 
     def __init__(self, data: bytes) -> None:
@@ -150,8 +152,10 @@ class Codec:
         new = set().union(*parts) - self.known.keys()
         self.known.update((w, self.old[w]) for w in new & self.old.keys())
         new = list(new - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<i4").tobytes()
+        for at in range(0, len(new), self.LOT):
+            lot = new[at : at + self.LOT]
+            for word, found in zip(lot, self.tokenizer.encode_batch_fast(lot, add_special_tokens=False), strict=True):
+                self.known[word] = np.array(found.ids, "<i4").tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), "<i4") for p in parts]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
@@ -185,16 +189,14 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
     docs = docs.drop("ids", "n_tokens", "decoded_text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "true"
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core, and threads keep memory of their own
         codec = codec_of(data)
-        for whole in batches:
-            for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
-                ids = codec.encode(batch.column("text").to_pylist())
-                lengths = np.array([len(x) for x in ids], np.int32)
-                flat = np.concatenate(ids) if len(ids) else np.empty(0, np.int32)
-                column = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(flat, pa.int32()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, column, pa.array(lengths), pa.array(codec.decode(ids), pa.string())], [*batch.schema.names, "ids", "n_tokens", "decoded_text"])
+        for batch in (part for whole in batches for part in text_slices(whole, 1_000_000)):
+            ids = codec.encode(batch.column("text").to_pylist())
+            lengths = np.array([len(x) for x in ids], np.int32)
+            flat = np.concatenate(ids) if len(ids) else np.empty(0, np.int32)
+            column = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(flat, pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, column, pa.array(lengths), pa.array(codec.decode(ids), pa.string())], [*batch.schema.names, "ids", "n_tokens", "decoded_text"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(run, f"{kinds}, ids array<int>, n_tokens int, decoded_text string")

@@ -99,7 +99,7 @@ def _shared_starts(docs: DataFrame, words: int, percent: int, buckets: int) -> D
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in (part for whole in batches for part in text_slices(whole, 4 * CHUNK_TEXT)):
+        for batch in (part for whole in batches for part in text_slices(whole, 2 * CHUNK_TEXT)):
             ids, keys, sizes, first, sent = batch.column("doc_id").to_pylist(), [], [], [], set()
             for doc_id, text in zip(ids, texts(batch.column("text")), strict=True):
                 members = shingle_set(text, words, known)

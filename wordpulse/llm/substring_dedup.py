@@ -31,7 +31,7 @@ from wordpulse.llm.tables import partitions, read, saved
 
 INNER = 4
 MOST_EDGES = 250
-SLICE = 10_000_000  # bytes of text whose edges a task holds at once
+SLICE = 4_000_000  # bytes of text whose edges a task holds at once
 
 
 def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
